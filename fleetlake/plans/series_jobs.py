@@ -121,3 +121,107 @@ def attach_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sited.select(
         "device_mac_addr", "time", "site_ref", F.coalesce(F.col("site_ref"), F.lit("UNKNOWN")).alias("site_label")
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) stating what the
+# jobs above return.  Instants are in microseconds since the epoch; the snapshot instant
+# is midnight UTC of the feed's first arrival, as in fleetlake.plans.inputs.
+SNAPSHOT_US_SQL = """(SELECT m - (((m % 86400000000) + 86400000000) % 86400000000)
+   FROM (SELECT epoch_us(min(received_at)) AS m FROM messages))"""
+
+DISTINCT_READINGS_SQL = """(SELECT DISTINCT time, device_mac_addr, temperature, humidity, reception_time
+   FROM sensor_data)"""
+
+DISTINCT_HEARTBEATS_SQL = """(SELECT DISTINCT time, device_mac_addr, rssi, free_heap, uptime, min_heap, ntp_sync,
+          reception_time FROM device_heartbeats)"""
+
+LATEST_READINGS_SQL = f"""
+SELECT device_mac_addr, time, temperature, humidity, reception_time
+FROM (SELECT *, row_number() OVER (PARTITION BY device_mac_addr ORDER BY time DESC) AS rn
+      FROM {DISTINCT_READINGS_SQL})
+WHERE rn = 1
+"""
+
+DEVICE_HEALTH_SQL = f"""
+SELECT device_mac_addr, time AS last_heartbeat, rssi, free_heap, uptime, min_heap, ntp_sync,
+       CASE WHEN epoch_us(time) > {SNAPSHOT_US_SQL} - 300000000 THEN 'online'
+            WHEN epoch_us(time) > {SNAPSHOT_US_SQL} - 1800000000 THEN 'warning'
+            ELSE 'offline' END AS health_status
+FROM (SELECT *, row_number() OVER (PARTITION BY device_mac_addr ORDER BY time DESC) AS rn
+      FROM {DISTINCT_HEARTBEATS_SQL})
+WHERE rn = 1
+"""
+
+HEALTH_STATUS_SQL = f"""
+SELECT DISTINCT device_mac_addr, time,
+       CASE WHEN epoch_us(time) > {SNAPSHOT_US_SQL} - 300000000 THEN 'online'
+            WHEN epoch_us(time) > {SNAPSHOT_US_SQL} - 1800000000 THEN 'warning'
+            ELSE 'offline' END AS health_status
+FROM device_heartbeats
+"""
+
+HEALTH_STATUS_COUNTS_SQL = f"""
+SELECT health_status, count(*) AS devices FROM ({DEVICE_HEALTH_SQL}) GROUP BY health_status
+"""
+
+DEVICE_COUNTS_24H_SQL = f"""
+SELECT device_mac_addr, count(DISTINCT time) AS nb_measurements
+FROM sensor_data
+WHERE epoch_us(time) > {SNAPSHOT_US_SQL} - 86400000000
+GROUP BY device_mac_addr
+"""
+
+
+def _rollup_sql(width_seconds: int, count_expr: str, count_last: bool) -> str:
+    count = f"{count_expr} AS measurement_count"
+    stats = """avg(temperature) AS avg_temperature, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature, avg(humidity) AS avg_humidity,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity"""
+    body = f"{stats}, {count}" if count_last else f"{count}, {stats}"
+    return f"""
+SELECT device_mac_addr, to_timestamp(b * {width_seconds}) AS bucket_start,
+       to_timestamp((b + 1) * {width_seconds}) AS bucket_end, {body}
+FROM (SELECT *, CAST(floor(epoch_us(time) / {width_seconds * 1_000_000}) AS BIGINT) AS b
+      FROM {DISTINCT_READINGS_SQL})
+GROUP BY device_mac_addr, b
+"""
+
+
+ROLLUP_30MIN_SQL = _rollup_sql(30 * 60, "count(temperature)", count_last=False)
+ROLLUP_HOURLY_SQL = _rollup_sql(60 * 60, "count(*)", count_last=True)
+
+RECENT_HOURLY_SQL = f"""
+SELECT * FROM ({ROLLUP_HOURLY_SQL})
+WHERE epoch_us(bucket_start) > {SNAPSHOT_US_SQL} - 86400000000
+ORDER BY bucket_start DESC
+"""
+
+TIME_BUCKET_SQL = """
+SELECT DISTINCT device_mac_addr, time,
+       to_timestamp(floor(epoch_us(time) / 1800000000) * 1800) AS start_30min,
+       to_timestamp((floor(epoch_us(time) / 1800000000) + 1) * 1800) AS end_30min,
+       to_timestamp(floor(epoch_us(time) / 3600000000) * 3600) AS start_hour,
+       to_timestamp((floor(epoch_us(time) / 3600000000) + 1) * 3600) AS end_hour
+FROM sensor_data
+"""
+
+LATEST_READINGS_BY_SITE_SQL = f"""
+SELECT d.site_ref, s.site_name, l.device_mac_addr, l.time, l.temperature, l.humidity
+FROM ({LATEST_READINGS_SQL}) l
+LEFT JOIN (SELECT DISTINCT device_mac_addr, site_ref FROM devices) d USING (device_mac_addr)
+LEFT JOIN (SELECT site_ref, any_value(site_name) AS site_name FROM sites GROUP BY site_ref) s
+       ON s.site_ref = d.site_ref
+"""
+
+DEVICE_HEALTH_BY_SITE_SQL = f"""
+SELECT d.site_ref, h.health_status, count(*) AS devices
+FROM ({DEVICE_HEALTH_SQL}) h
+LEFT JOIN (SELECT DISTINCT device_mac_addr, site_ref FROM devices) d USING (device_mac_addr)
+GROUP BY d.site_ref, h.health_status
+"""
+
+ATTACH_SITE_SQL = """
+SELECT h.device_mac_addr, h.time, d.site_ref, coalesce(d.site_ref, 'UNKNOWN') AS site_label
+FROM (SELECT DISTINCT device_mac_addr, time FROM device_heartbeats) h
+LEFT JOIN (SELECT DISTINCT device_mac_addr, site_ref FROM devices) d USING (device_mac_addr)
+"""

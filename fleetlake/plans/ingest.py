@@ -62,18 +62,24 @@ def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
     store.write_days(store.with_day(data), st.path(series), SERIES_KEYS)
 
 
-def merged_days(stored: DataFrame, accepted: DataFrame, series: str) -> DataFrame:
+def touched_days(rows: DataFrame, time_col: str = "time") -> list:
+    """The distinct UTC days of ``rows``: at most one value per calendar day."""
+    days = rows.select(utc_day(F.col(time_col)).alias(store.DAY)).distinct()
+    return sorted(r[0] for r in days.collect() if r[0] is not None)
+
+
+def merged_days(stored: DataFrame, accepted: DataFrame, series: str, days: list | None = None) -> DataFrame:
     """Merge accepted messages into the stored rows of the days they touch.
 
-    The touched days are a small broadcast relation; the semi-join on the partition column
-    lets dynamic partition pruning skip every other day of the stored table.  Rows are
-    range partitioned once on (day, device, time): the last-write-wins window and the
-    clustered day write share that shuffle.
+    Only the touched day partitions of the stored table are listed and read (a literal
+    partition filter).  Rows are range partitioned once on (day, device, time): the
+    last-write-wins window and the clustered day write share that shuffle, and a busy
+    device's day is split across tasks.
     """
     values = schemas.SERIES_VALUES[series]
+    days = touched_days(accepted) if days is None else days
     new = store.with_day(accepted)
-    touched = new.select(store.DAY).distinct()
-    old = stored.join(F.broadcast(touched), store.DAY, "left_semi").drop(store.DAY)
+    old = stored.where(F.col(store.DAY).isin(days)).drop(store.DAY)
     return merge_series(
         old,
         new.drop(store.DAY),
@@ -85,7 +91,10 @@ def merged_days(stored: DataFrame, accepted: DataFrame, series: str) -> DataFram
 
 def merge_into_store(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
     """Rewrite the touched days of a stored series with the accepted messages merged in."""
-    merged = merged_days(read_series(spark, st, series), accepted, series)
+    days = touched_days(accepted)
+    if not days:
+        return
+    merged = merged_days(read_series(spark, st, series), accepted, series, days)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -100,9 +109,11 @@ def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:
     A redelivered envelope is identical to the first copy, arrival time included, so it
     lands in the same arrival day; only the touched days are read and rewritten.
     """
+    days = touched_days(rejects, "received_at")
+    if not days:
+        return
     new = rejects.withColumn(store.DAY, utc_day(F.col("received_at")))
-    touched = new.select(store.DAY).distinct()
-    old = read_rejects(spark, st).join(F.broadcast(touched), store.DAY, "left_semi")
+    old = read_rejects(spark, st).where(F.col(store.DAY).isin(days))
     combined = old.unionByName(new).dropDuplicates(["seq"])
     (
         combined.repartition(store.DAY)
@@ -144,8 +155,10 @@ def record_outcomes(spark: SparkSession, st: Store, judged: DataFrame) -> None:
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
         utc_day(F.col("received_at")).alias(store.DAY),
     )
-    touched = new.select(store.DAY).distinct()
-    old = read_outcomes(spark, st).join(F.broadcast(touched), store.DAY, "left_semi")
+    days = touched_days(judged, "received_at")
+    if not days:
+        return
+    old = read_outcomes(spark, st).where(F.col(store.DAY).isin(days))
     combined = old.unionByName(new).dropDuplicates(["seq"])
     (
         combined.repartition(store.DAY)

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake import configure
-from fleetlake.functions.timestamps import utc_day
 from fleetlake.operators import views as V
 from fleetlake.plans import store
-from fleetlake.plans.ingest import Store, ingest_batch, read_series
+from fleetlake.plans.ingest import Store, ingest_batch, read_series, touched_days
 from fleetlake.sources import stream_messages
 
 BATCH = "batch_id"
@@ -87,8 +86,7 @@ def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame
     earlier = [v for v in _versions(spark, path) if v < batch_id]
     base = _read_version(spark, path, earlier[-1])
     keys = accepted.select("device_mac_addr", "time").distinct()
-    days = keys.select(utc_day(F.col("time")).alias(store.DAY)).distinct()
-    stored = read_series(spark, st, series).join(F.broadcast(days), store.DAY, "left_semi")
+    stored = read_series(spark, st, series).where(F.col(store.DAY).isin(touched_days(accepted)))
     touched = store.select_series(stored.join(keys, ["device_mac_addr", "time"], "left_semi"), series)
     candidates = base.withColumn("_fresh", F.lit(0)).unionByName(touched.withColumn("_fresh", F.lit(1)))
     order = Window.partitionBy("device_mac_addr").orderBy(F.col("time").desc(), F.col("_fresh").desc())

@@ -95,70 +95,99 @@ def present(value_kind: Column) -> Column:
     return ~value_kind.isin("absent", "null")
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    for char, code in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"), ("\x0b", "\\u000B"), ("\x0c", "\\u000C")):
+        escaped = escaped.replace(char, code)
+    return f"'{escaped}'"
+
+
+def kind_sql(value: str, schema: str) -> str:
+    """SQL for the JSON kind of VARIANT column ``value`` whose ``schema_of_variant`` is ``schema``."""
+    return f"""CASE WHEN {value} IS NULL THEN 'absent'
+        WHEN {schema} = 'VOID' THEN 'null'
+        WHEN {schema} = 'STRING' THEN 'string'
+        WHEN {schema} = 'BOOLEAN' THEN 'boolean'
+        WHEN {schema} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') THEN 'integer'
+        WHEN {schema} LIKE 'DECIMAL%' OR {schema} IN ('DOUBLE', 'FLOAT') THEN 'fraction'
+        WHEN {schema} LIKE 'ARRAY%' THEN 'array'
+        WHEN {schema} LIKE 'OBJECT%' THEN 'object' END"""
+
+
 def with_fields(df: DataFrame, obj: str, names: list[str]) -> DataFrame:
     """Add, for each top-level field ``n`` of the object column ``obj``: ``f_n`` (VARIANT,
     null when absent), ``k_n`` (its JSON kind), ``s_n`` (the text of a string, trimmed)
-    and ``n_n`` (the value of a number or boolean as a double)."""
-    df = df.withColumns({f"f_{n}": field(F.col(obj), n) for n in names})
-    df = df.withColumns({f"k_{n}": kind(F.col(f"f_{n}")) for n in names})
-    columns = {}
+    and ``n_n`` (the value of a number or boolean as a double).
+
+    Built as SQL expressions, a few stages in all, so planning stays cheap however many
+    fields are read.
+    """
+    df = df.selectExpr("*", *[f"variant_get({obj}, '$.{n}', 'variant') AS f_{n}" for n in names])
+    df = df.selectExpr("*", *[f"schema_of_variant(f_{n}) AS t_{n}" for n in names])
+    df = df.selectExpr("*", *[f"{kind_sql(f'f_{n}', f't_{n}')} AS k_{n}" for n in names]).drop(
+        *[f"t_{n}" for n in names]
+    )
+    trim = sql_string(TEXT_WHITESPACE)
+    exprs = []
     for n in names:
-        value, value_kind = F.col(f"f_{n}"), F.col(f"k_{n}")
-        columns[f"s_{n}"] = F.when(value_kind == "string", F.btrim(as_string(value), F.lit(TEXT_WHITESPACE)))
-        columns[f"n_{n}"] = F.when(value_kind.isin("integer", "fraction", "boolean"), as_double(value))
-    return df.withColumns(columns)
+        exprs.append(f"CASE WHEN k_{n} = 'string' THEN btrim(try_variant_get(f_{n}, '$', 'string'), {trim}) END AS s_{n}")
+        exprs.append(
+            f"CASE WHEN k_{n} IN ('integer', 'fraction', 'boolean') THEN try_variant_get(f_{n}, '$', 'double') END AS n_{n}"
+        )
+    return df.selectExpr("*", *exprs)
 
 
-def with_measure(df: DataFrame, name: str, out: str) -> DataFrame:
-    """Add ``out = struct(outcome, value)``: field ``name`` cast to a 32-bit float.
+def with_measures(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add ``out = struct(outcome, value)`` for each field ``name`` -> ``out``: the field cast
+    to a 32-bit float.
 
     Numbers, booleans (1.0 and 0.0) and decimal text are accepted; anything else is
     ``bad_measure``.  A value beyond the float range, or nonzero but rounding to zero, is
     ``bad_value``.  Needs the columns of :func:`with_fields`.
     """
-    value_kind, text, number = F.col(f"k_{name}"), F.col(f"s_{name}"), F.col(f"n_{name}")
-    wide = f"_{out}_wide"
-    df = df.withColumn(
-        wide,
-        F.when(value_kind.isin("integer", "fraction", "boolean"), number).when(
-            text.rlike(DECIMAL_TEXT), text.try_cast("double")
-        ),
-    )
-    wide_col = F.col(wide)
-    narrow = wide_col.cast("float")
-    outcome = (
-        F.when(wide_col.isNull(), F.lit("bad_measure"))
-        .when(F.isnan(narrow) | (F.abs(narrow) == float("inf")), F.lit("bad_value"))
-        .when((narrow == 0) & (wide_col != 0), F.lit("bad_value"))
-        .otherwise(F.lit("ok"))
-    )
-    result = F.struct(outcome.alias("outcome"), F.when(outcome == "ok", narrow).alias("value"))
-    return df.withColumn(out, result).drop(wide)
-
-
-def with_int32(df: DataFrame, name: str, out: str) -> DataFrame:
-    """Add ``out``: field ``name`` as a 32-bit integer, null when it cannot be one.
+    pattern = sql_string(DECIMAL_TEXT)
+    wide = [
+        f"""CASE WHEN k_{n} IN ('integer', 'fraction', 'boolean') THEN n_{n}
+                 WHEN s_{n} RLIKE {pattern} THEN try_cast(s_{n} AS DOUBLE) END AS _w_{out}"""
+        for n, out in names.items()
+    ]
+    df = df.selectExpr("*", *wide)
+    df = df.selectExpr("*", *[f"CAST(_w_{out} AS FLOAT) AS _f_{out}" for out in names.values()])
+    result = []
+    for out in names.values():
+        w, f = f"_w_{out}", f"_f_{out}"
+        outcome = f"""CASE WHEN {w} IS NULL THEN 'bad_measure'
+            WHEN isnan({f}) OR {f} IN (CAST('Infinity' AS FLOAT), CAST('-Infinity' AS FLOAT)) THEN 'bad_value'
+            WHEN {f} = 0 AND {w} != 0 THEN 'bad_value' ELSE 'ok' END"""
+        result.append(f"named_struct('outcome', {outcome}, 'value', CASE WHEN ({outcome}) = 'ok' THEN {f} END) AS {out}")
+    temporary = [c for out in names.values() for c in (f"_w_{out}", f"_f_{out}")]
+    return df.selectExpr("*", *result).drop(*temporary)
+
+
+def with_int32s(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add ``out`` for each field ``name`` -> ``out``: the field as a 32-bit integer, null
+    when it cannot be one.
 
     Integers are kept, fractions are rounded half away from zero, integer text is read,
     and booleans, other text, containers and values outside the signed 32-bit range are
     refused.  Needs the columns of :func:`with_fields`.
     """
-    value, value_kind, text = F.col(f"f_{name}"), F.col(f"k_{name}"), F.col(f"s_{name}")
-    whole = (
-        F.when(value_kind == "integer", F.try_variant_get(value, "$", "decimal(38,0)"))
-        .when(
-            value_kind == "fraction",
-            F.coalesce(
-                F.round(F.try_variant_get(value, "$", "decimal(38,18)"), 0),
-                F.round(as_double(value), 0).try_cast("decimal(38,0)"),
-            ),
-        )
-        .when(text.rlike(INTEGER_TEXT), text.try_cast("decimal(38,0)"))
-    )
-    wide = f"_{out}_wide"
-    df = df.withColumn(wide, whole)
-    wide_col = F.col(wide)
-    return df.withColumn(out, F.when(wide_col.between(INT32_MIN, INT32_MAX), wide_col.cast("int"))).drop(wide)
+    pattern = sql_string(INTEGER_TEXT)
+    wide = [
+        f"""CASE WHEN k_{n} = 'integer' THEN try_variant_get(f_{n}, '$', 'decimal(38,0)')
+                 WHEN k_{n} = 'fraction' THEN coalesce(
+                     CAST(round(try_variant_get(f_{n}, '$', 'decimal(38,18)'), 0) AS DECIMAL(38,0)),
+                     try_cast(round(try_variant_get(f_{n}, '$', 'double'), 0) AS DECIMAL(38,0)))
+                 WHEN s_{n} RLIKE {pattern} THEN try_cast(s_{n} AS DECIMAL(38,0)) END AS _w_{out}"""
+        for n, out in names.items()
+    ]
+    df = df.selectExpr("*", *wide)
+    narrow = [
+        f"CASE WHEN _w_{out} BETWEEN {INT32_MIN} AND {INT32_MAX} THEN CAST(_w_{out} AS INT) END AS {out}"
+        for out in names.values()
+    ]
+    return df.selectExpr("*", *narrow).drop(*[f"_w_{out}" for out in names.values()])
 
 
 def boolean(value_kind: Column, text: Column, number: Column) -> Column:

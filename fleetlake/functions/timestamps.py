@@ -26,40 +26,8 @@ EXTENDED_FORM = (
 )
 
 
-def _groups(text: Column, pattern: str, count: int) -> Column:
-    """Capture groups 1..count of ``pattern`` in ``text`` as an array; unmatched groups are empty."""
-    template = ",".join(f"${i}" for i in range(1, count + 1))
-    return F.split(F.regexp_replace(text, pattern, template), ",", -1)
-
-
-def _int(part: Column, default: int | None = None) -> Column:
-    value = F.when(part != "", part.try_cast("int"))
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
-def _instant(groups: Column, discard_negative_offset: bool) -> Column:
-    """UTC instant from captured date-time fields; null when the fields are impossible.
-
-    Groups 1-7 are year, month, day, hour, minute, second and fraction digits, and the
-    optional groups 8-10 the offset sign, hours and minutes.  The fraction is cut to
-    microseconds.
-    """
-
-    def part(i: int) -> Column:
-        return F.get(groups, i - 1)
-
-    year, month, day = (_int(part(i)) for i in (1, 2, 3))
-    hour, minute, second = (_int(part(i), 0) for i in (4, 5, 6))
-    fraction = F.coalesce(F.rpad(F.substring(part(7), 1, 6), 6, "0").try_cast("long"), F.lit(0).cast("long"))
-    offset_hours, offset_minutes = _int(part(9), 0), _int(part(10), 0)
-    negative = F.coalesce(part(8) == "-", F.lit(False))
-    sign = F.when(negative, F.lit(-1)).otherwise(F.lit(1)).cast("long")
-    if discard_negative_offset:
-        sign = F.when(negative, F.lit(0)).otherwise(sign).cast("long")
-    valid = (hour <= 23) & (minute <= 59) & (second <= 59) & (offset_hours <= 23) & (offset_minutes <= 59)
-    base = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    offset = sign * (offset_hours * 3600 + offset_minutes * 60).cast("long") * F.lit(1_000_000)
-    return F.when(valid, F.timestamp_micros(F.unix_micros(base) + fraction - offset))
+def _template(count: int) -> str:
+    return ",".join(f"${i}" for i in range(1, count + 1))
 
 
 def with_normalized_timestamp(
@@ -81,35 +49,75 @@ def with_normalized_timestamp(
        applied; unreadable text falls back to ``received_at``.
     4. A non-text value falls back to ``received_at``.
 
-    With ``discard_negative_offset`` a negative offset in rule 3 is dropped and the clock
-    time is labelled UTC, as older ingestion code did.  Each rule is tested with one
-    pattern match, and the date-time fields are captured once.
+    Fractions are cut to microseconds.  With ``discard_negative_offset`` a negative offset
+    in rule 3 is dropped and the clock time is labelled UTC, as older ingestion code did.
+    Each rule is tested with one pattern match and the date-time fields are captured once;
+    the stages are SQL expressions, so planning stays cheap.
     """
-    v = F.col(value)
-    text_col, rule_col, groups_col = f"_{out}_text", f"_{out}_rule", f"_{out}_groups"
-    df = df.withColumn(text_col, F.when(P.kind(v) == "string", P.as_string(v)))
-    text = F.col(text_col)
-    utc_marked = text.endswith("Z") | text.endswith("+00:00")
-    basic = text.contains("T") & ~text.contains("+") & ~text.contains("-") & ~text.contains("Z")
-    rule = F.when(text.isNull(), F.lit("none")).when(utc_marked, F.lit("utc")).when(basic, F.lit("basic")).otherwise(
-        F.lit("extended")
+    q = P.sql_string
+    t, rule, g = f"_{out}_text", f"_{out}_rule", f"_{out}_g"
+    df = df.selectExpr(
+        "*",
+        f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_variant_get({value}, '$', 'string') END AS {t}",
+    )
+    df = df.selectExpr(
+        "*",
+        f"""CASE WHEN {t} IS NULL THEN 'none'
+                 WHEN endswith({t}, 'Z') OR endswith({t}, '+00:00') THEN 'utc'
+                 WHEN contains({t}, 'T') AND NOT contains({t}, '+') AND NOT contains({t}, '-')
+                      AND NOT contains({t}, 'Z') THEN 'basic'
+                 ELSE 'extended' END AS {rule}""",
+    )
+    df = df.selectExpr(
+        "*",
+        f"""CASE WHEN {rule} = 'utc' AND {t} RLIKE {q(UTC_FORM)}
+                   THEN split(regexp_replace({t}, {q(UTC_FORM)}, '{_template(7)}'), ',', -1)
+                 WHEN {rule} = 'basic' AND {t} RLIKE {q(BASIC_FORM)}
+                   THEN split(regexp_replace({t}, {q(BASIC_FORM)}, '{_template(7)}'), ',', -1)
+                 WHEN {rule} = 'extended' AND {t} RLIKE {q(EXTENDED_FORM)}
+                   THEN split(regexp_replace({t}, {q(EXTENDED_FORM)}, '{_template(10)}'), ',', -1)
+            END AS {g}""",
+    )
+    parts = ["year", "month", "day", "hour", "minute", "second"]
+    number = [
+        f"CASE WHEN coalesce(get({g}, {i}), '') != '' THEN try_cast(get({g}, {i}) AS INT) END AS _{out}_{name}"
+        for i, name in enumerate(parts)
+    ]
+    number += [
+        f"CASE WHEN coalesce(get({g}, 8), '') != '' THEN try_cast(get({g}, 8) AS INT) ELSE 0 END AS _{out}_oh",
+        f"CASE WHEN coalesce(get({g}, 9), '') != '' THEN try_cast(get({g}, 9) AS INT) ELSE 0 END AS _{out}_om",
+        f"coalesce(try_cast(rpad(substring(get({g}, 6), 1, 6), 6, '0') AS BIGINT), 0) AS _{out}_micros",
+        f"coalesce(get({g}, 7), '') = '-' AS _{out}_negative",
+    ]
+    df = df.selectExpr("*", *number)
+    y, mo, d, h, mi, sec, oh, om, micros, neg = (
+        f"_{out}_{n}" for n in ("year", "month", "day", "hour", "minute", "second", "oh", "om", "micros", "negative")
+    )
+    sign = f"CASE WHEN {neg} THEN {0 if discard_negative_offset else -1} ELSE 1 END"
+    valid = (
+        f"coalesce({h}, 0) <= 23 AND coalesce({mi}, 0) <= 59 AND coalesce({sec}, 0) <= 59"
+        f" AND {oh} <= 23 AND {om} <= 59"
+    )
+    base = (
+        f"try_make_timestamp({y}, {mo}, {d}, coalesce({h}, 0), coalesce({mi}, 0),"
+        f" CAST(coalesce({sec}, 0) AS DECIMAL(8,6)), 'UTC')"
+    )
+    offset = f"CAST({sign} AS BIGINT) * CAST({oh} * 3600 + {om} * 60 AS BIGINT) * 1000000"
+    parsed = f"_{out}_parsed"
+    df = df.selectExpr(
+        "*",
+        f"CASE WHEN {g} IS NOT NULL AND {valid} THEN timestamp_micros(unix_micros({base}) + {micros} - {offset}) END"
+        f" AS {parsed}",
     )
-    df = df.withColumn(rule_col, rule)
-    rule = F.col(rule_col)
-    groups = (
-        F.when((rule == "utc") & text.rlike(UTC_FORM), _groups(text, UTC_FORM, 7))
-        .when((rule == "basic") & text.rlike(BASIC_FORM), _groups(text, BASIC_FORM, 7))
-        .when((rule == "extended") & text.rlike(EXTENDED_FORM), _groups(text, EXTENDED_FORM, 10))
+    strict = f"{rule} IN ('utc', 'basic')"
+    df = df.selectExpr(
+        "*",
+        f"""named_struct(
+                'time', CASE WHEN NOT {strict} AND {parsed} IS NULL THEN {received_at} ELSE {parsed} END,
+                'fell_back', NOT {strict} AND {parsed} IS NULL,
+                'bad', {strict} AND {parsed} IS NULL) AS {out}""",
     )
-    df = df.withColumn(groups_col, groups)
-    parsed = F.when(F.col(groups_col).isNotNull(), _instant(F.col(groups_col), discard_negative_offset))
-    strict = rule.isin("utc", "basic")
-    bad = strict & parsed.isNull()
-    fell_back = ~strict & parsed.isNull()
-    time = F.when(fell_back, F.col(received_at)).otherwise(parsed)
-    return df.withColumn(
-        out, F.struct(time.alias("time"), fell_back.alias("fell_back"), bad.alias("bad"))
-    ).drop(text_col, rule_col, groups_col)
+    return df.drop(t, rule, g, parsed, y, mo, d, h, mi, sec, oh, om, micros, neg)
 
 
 def is_boot_clock(value: Column) -> Column:

@@ -10,11 +10,11 @@ topic's device.  Every message gets either a typed row or the first failing reas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import payload as P
-from fleetlake.functions.timestamps import is_boot_clock, with_normalized_timestamp
+from fleetlake.functions.timestamps import BOOT_CLOCK_TEXT, with_normalized_timestamp
 
 DEFAULT_ROOT = "fleet"
 MESSAGE_TYPES = ("data", "heartbeat")
@@ -94,92 +94,77 @@ def classify(
     """
     names = ["device_id", "temperature", "humidity", "timestamp", *HEARTBEAT_DEFAULTS, "ntp_sync"]
     df = P.with_fields(decode(messages, root), "obj", names)
-    col = F.col
-    is_data = col("topic_type") == "data"
-    is_heartbeat = col("topic_type") == "heartbeat"
-    device = col("topic_device")
-
-    id_ok = (col("k_device_id") == "string") & (P.as_string(col("f_device_id")) == device)
-    reading_valid = (
-        (device != "")
-        & P.present(col("k_temperature"))
-        & P.present(col("k_humidity"))
-        & P.truthy(col("f_timestamp"), col("k_timestamp"), col("n_timestamp"))
+    truthy = """CASE WHEN k_timestamp = 'string' THEN length(try_variant_get(f_timestamp, '$', 'string')) > 0
+                     WHEN k_timestamp IN ('integer', 'fraction', 'boolean') THEN n_timestamp != 0
+                     WHEN k_timestamp = 'array' THEN array_size(try_cast(f_timestamp AS ARRAY<VARIANT>)) > 0
+                     WHEN k_timestamp = 'object' THEN size(map_keys(try_cast(f_timestamp AS MAP<STRING, VARIANT>))) > 0
+                     ELSE false END"""
+    df = df.selectExpr(
+        "*",
+        "k_device_id = 'string' AND try_variant_get(f_device_id, '$', 'string') = topic_device AS id_ok",
+        f"""topic_device != '' AND k_temperature NOT IN ('absent', 'null')
+            AND k_humidity NOT IN ('absent', 'null') AND ({truthy}) AS reading_valid""",
+        f"""topic_type = 'data' AND k_timestamp = 'string'
+            AND try_variant_get(f_timestamp, '$', 'string') = {P.sql_string(BOOT_CLOCK_TEXT)} AS repaired""",
     )
-    df = df.withColumns(
-        {"id_ok": id_ok, "reading_valid": reading_valid, "repaired": is_data & is_boot_clock(col("f_timestamp"))}
-    )
-    df = P.with_measure(df, "temperature", "t_cast")
-    df = P.with_measure(df, "humidity", "h_cast")
+    df = P.with_measures(df, {"temperature": "t_cast", "humidity": "h_cast"})
+    df = P.with_int32s(df, {n: f"i_{n}" for n in HEARTBEAT_DEFAULTS})
     df = with_normalized_timestamp(df, "f_timestamp", "received_at", "norm", discard_negative_offset)
-    outcomes = [col("t_cast.outcome"), col("h_cast.outcome")]
-    measure_outcome = (
-        F.when((outcomes[0] == "bad_measure") | (outcomes[1] == "bad_measure"), F.lit("bad_measure"))
-        .when((outcomes[0] == "bad_value") | (outcomes[1] == "bad_value"), F.lit("bad_value"))
-        .otherwise(F.lit("ok"))
-    )
 
     # Heartbeat metrics: defaults for absent or null, strict coercion for the rest.
-    for name in HEARTBEAT_DEFAULTS:
-        df = P.with_int32(df, name, f"i_{name}")
-    hb_values: dict[str, Column] = {}
-    hb_bad: list[Column] = []
+    hb = []
+    bad = []
     for name, default in HEARTBEAT_DEFAULTS.items():
-        value_kind, cast = col(f"k_{name}"), col(f"i_{name}")
-        hb_values[f"hb_{name}"] = F.when(P.present(value_kind), cast).otherwise(F.lit(default))
-        hb_bad.append(P.present(value_kind) & cast.isNull())
-    ntp_kind = col("k_ntp_sync")
-    ntp_cast = P.boolean(ntp_kind, col("s_ntp_sync"), col("n_ntp_sync"))
-    hb_values["hb_ntp_sync"] = (
-        F.when(ntp_kind == "absent", F.lit(False)).when(ntp_kind == "null", F.lit(None)).otherwise(ntp_cast)
+        hb.append(f"CASE WHEN k_{name} IN ('absent', 'null') THEN {default} ELSE i_{name} END AS hb_{name}")
+        bad.append(f"(k_{name} NOT IN ('absent', 'null') AND i_{name} IS NULL)")
+    ntp = f"""CASE WHEN k_ntp_sync = 'boolean' THEN n_ntp_sync != 0
+                   WHEN lower(s_ntp_sync) IN ({", ".join(P.sql_string(w) for w in P.TRUE_WORDS)}) THEN true
+                   WHEN lower(s_ntp_sync) IN ({", ".join(P.sql_string(w) for w in P.FALSE_WORDS)}) THEN false END"""
+    hb.append(f"CASE WHEN k_ntp_sync = 'absent' THEN false WHEN k_ntp_sync = 'null' THEN NULL ELSE {ntp} END AS hb_ntp_sync")
+    bad.append(f"(k_ntp_sync NOT IN ('absent', 'null') AND ({ntp}) IS NULL)")
+    df = df.selectExpr(
+        "*",
+        *hb,
+        f"{' OR '.join(bad)} AS hb_bad",
+        """CASE WHEN t_cast.outcome = 'bad_measure' OR h_cast.outcome = 'bad_measure' THEN 'bad_measure'
+                WHEN t_cast.outcome = 'bad_value' OR h_cast.outcome = 'bad_value' THEN 'bad_value'
+                ELSE 'ok' END AS measure_outcome""",
     )
-    hb_bad.append(P.present(ntp_kind) & ntp_cast.isNull())
-    any_hb_bad = hb_bad[0]
-    for flag in hb_bad[1:]:
-        any_hb_bad = any_hb_bad | flag
-    df = df.withColumns({**hb_values, "measure_outcome": measure_outcome, "hb_bad": any_hb_bad})
 
     registry = registry_keys(devices)
     df = df.join(registry, df["topic_device"] == registry["reg_mac"], "left")
-    registered = col("registered_since").isNotNull()
+    registered = "registered_since IS NOT NULL"
     if registry_by_arrival:
-        registered = registered & (col("registered_since") <= col("received_at"))
-
-    ts_absent = col("k_timestamp") == "absent"
-    time = (
-        F.when(is_data & col("repaired"), col("received_at"))
-        .when(is_heartbeat & ts_absent, col("received_at"))
-        .otherwise(col("norm.time"))
+        registered += " AND registered_since <= received_at"
+    df = df.selectExpr("*", f"{registered} AS registered")
+    reason = """CASE WHEN NOT topic_valid THEN 'bad_topic'
+        WHEN NOT routed THEN 'unsupported_type'
+        WHEN NOT json_ok THEN 'bad_json'
+        WHEN NOT id_ok THEN 'id_mismatch'
+        WHEN topic_device = '' OR (topic_type = 'data' AND NOT reading_valid) THEN 'missing_field'
+        WHEN topic_type = 'data' AND measure_outcome = 'bad_measure' THEN 'bad_measure'
+        WHEN NOT registered THEN 'unknown_device'
+        WHEN topic_type = 'data' AND NOT repaired AND norm.bad THEN 'bad_timestamp'
+        WHEN topic_type = 'heartbeat' AND k_timestamp != 'absent' AND norm.bad THEN 'bad_timestamp'
+        WHEN topic_type = 'data' AND measure_outcome = 'bad_value' THEN 'bad_value'
+        WHEN topic_type = 'heartbeat' AND hb_bad THEN 'bad_value' END"""
+    time = """CASE WHEN topic_type = 'data' AND repaired THEN received_at
+        WHEN topic_type = 'heartbeat' AND k_timestamp = 'absent' THEN received_at
+        ELSE norm.time END"""
+    df = df.selectExpr(
+        "*",
+        f"{reason} AS reason",
+        "topic_device AS device_mac_addr",
+        "CASE topic_type WHEN 'data' THEN 'reading' WHEN 'heartbeat' THEN 'heartbeat' END AS branch",
     )
-    ts_bad = F.when(is_data & col("repaired"), F.lit(False)).when(
-        is_heartbeat & ts_absent, F.lit(False)
-    ).otherwise(col("norm.bad"))
-
-    reason = (
-        F.when(~col("topic_valid"), F.lit("bad_topic"))
-        .when(~col("routed"), F.lit("unsupported_type"))
-        .when(~col("json_ok"), F.lit("bad_json"))
-        .when(~col("id_ok"), F.lit("id_mismatch"))
-        .when((device == "") | (is_data & ~col("reading_valid")), F.lit("missing_field"))
-        .when(is_data & (col("measure_outcome") == "bad_measure"), F.lit("bad_measure"))
-        .when(~registered, F.lit("unknown_device"))
-        .when(ts_bad, F.lit("bad_timestamp"))
-        .when(is_data & (col("measure_outcome") == "bad_value"), F.lit("bad_value"))
-        .when(is_heartbeat & col("hb_bad"), F.lit("bad_value"))
-    )
-    accepted = reason.isNull()
-    return df.withColumns(
-        {
-            "device_mac_addr": device,
-            "branch": F.when(is_data, F.lit("reading")).when(is_heartbeat, F.lit("heartbeat")),
-            "registered": registered,
-            "reason": reason,
-            "time": F.when(accepted, time),
-            "temperature": F.when(accepted & is_data, col("t_cast.value")),
-            "humidity": F.when(accepted & is_data, col("h_cast.value")),
-            **{n: F.when(accepted & is_heartbeat, col(f"hb_{n}")) for n in HEARTBEAT_DEFAULTS},
-            "ntp_sync": F.when(accepted & is_heartbeat, col("hb_ntp_sync")),
-        }
+    accepted_data = "reason IS NULL AND topic_type = 'data'"
+    accepted_hb = "reason IS NULL AND topic_type = 'heartbeat'"
+    return df.selectExpr(
+        "*",
+        f"CASE WHEN reason IS NULL THEN {time} END AS time",
+        f"CASE WHEN {accepted_data} THEN t_cast.value END AS temperature",
+        f"CASE WHEN {accepted_data} THEN h_cast.value END AS humidity",
+        *[f"CASE WHEN {accepted_hb} THEN hb_{n} END AS {n}" for n in [*HEARTBEAT_DEFAULTS, "ntp_sync"]],
     )
 
 

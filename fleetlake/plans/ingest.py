@@ -85,7 +85,7 @@ def merged_days(stored: DataFrame, accepted: DataFrame, series: str, days: list
         new.drop(store.DAY),
         values,
         align={store.DAY: utc_day(F.col("time"))},
-        partition=lambda rows: rows.repartitionByRange(F.col(store.DAY), *[F.col(k) for k in SERIES_KEYS]),
+        partition=lambda rows: store.by_day_range(rows, SERIES_KEYS),
     )
 
 
@@ -116,8 +116,7 @@ def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:
     old = read_rejects(spark, st).where(F.col(store.DAY).isin(days))
     combined = old.unionByName(new).dropDuplicates(["seq"])
     (
-        combined.repartition(store.DAY)
-        .sortWithinPartitions(store.DAY, "seq")
+        store.clustered(combined, ["seq"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.DAY)
@@ -161,8 +160,7 @@ def record_outcomes(spark: SparkSession, st: Store, judged: DataFrame) -> None:
     old = read_outcomes(spark, st).where(F.col(store.DAY).isin(days))
     combined = old.unionByName(new).dropDuplicates(["seq"])
     (
-        combined.repartition(store.DAY)
-        .sortWithinPartitions(store.DAY, "seq")
+        store.clustered(combined, ["seq"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.DAY)

@@ -31,9 +31,25 @@ def with_day(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn(DAY, utc_day(F.col(time_col)))
 
 
+def write_width(spark: SparkSession) -> int:
+    """Number of write tasks: the session's shuffle width, at least one per core.
+
+    Day writes produce a file per (task, day), so the width is fixed rather than left to
+    adaptive coalescing, which would funnel a small batch spread over many days into one
+    task writing every file in turn.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, spark.sparkContext.defaultParallelism)
+
+
+def by_day_range(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Range partition on (day, *keys): days stay contiguous and a busy key is split."""
+    return df.repartitionByRange(write_width(df.sparkSession), F.col(DAY), *[F.col(k) for k in keys])
+
+
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     """Range partition on (day, *keys) and sort within partitions, ready for a day write."""
-    return df.repartitionByRange(F.col(DAY), *[F.col(k) for k in keys]).sortWithinPartitions(DAY, *keys)
+    return by_day_range(df, keys).sortWithinPartitions(DAY, *keys)
 
 
 def write_days(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:

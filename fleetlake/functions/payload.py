@@ -47,54 +47,6 @@ def decode_object(text: Column) -> Column:
     return F.when(is_object, parsed)
 
 
-def field(obj: Column, name: str) -> Column:
-    """Top-level field ``name`` of a decoded object as a VARIANT; SQL null when absent."""
-    return F.variant_get(obj, f"$.{name}", "variant")
-
-
-def kind(value: Column) -> Column:
-    """JSON kind of a variant value.
-
-    One of ``absent``, ``null``, ``string``, ``boolean``, ``integer``, ``fraction`` (a
-    decimal or floating number), ``array`` or ``object``.
-    """
-    t = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit("absent"))
-        .when(t == "VOID", F.lit("null"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
-    )
-
-
-def as_string(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
-def as_double(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "double")
-
-
-def truthy(value: Column, value_kind: Column, number: Column) -> Column:
-    """Whether a JSON value is truthy: non-empty text, containers and nonzero numbers."""
-    return (
-        F.when(value_kind == "string", F.length(as_string(value)) > 0)
-        .when(value_kind.isin("integer", "fraction", "boolean"), number != 0)
-        .when(value_kind == "array", F.array_size(value.try_cast("array<variant>")) > 0)
-        .when(value_kind == "object", F.size(F.map_keys(value.try_cast("map<string,variant>"))) > 0)
-        .otherwise(F.lit(False))
-    )
-
-
-def present(value_kind: Column) -> Column:
-    """Present and not JSON null."""
-    return ~value_kind.isin("absent", "null")
-
-
 def sql_string(text: str) -> str:
     """``text`` as a Spark SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
@@ -190,16 +142,6 @@ def with_int32s(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.selectExpr("*", *narrow).drop(*[f"_w_{out}" for out in names.values()])
 
 
-def boolean(value_kind: Column, text: Column, number: Column) -> Column:
-    """Coerce ntp_sync to a boolean; null when it cannot be one (JSON null is handled apart)."""
-    word = F.lower(text)
-    return (
-        F.when(value_kind == "boolean", number != 0)
-        .when(word.isin(TRUE_WORDS), F.lit(True))
-        .when(word.isin(FALSE_WORDS), F.lit(False))
-    )
-
-
 def sorted_keys(obj: Column) -> Column:
     """Sorted distinct top-level key names of a decoded object."""
     return F.array_sort(F.map_keys(obj.try_cast("map<string,variant>")))

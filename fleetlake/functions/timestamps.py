@@ -120,11 +120,6 @@ def with_normalized_timestamp(
     return df.drop(t, rule, g, parsed, y, mo, d, h, mi, sec, oh, om, micros, neg)
 
 
-def is_boot_clock(value: Column) -> Column:
-    """True when a timestamp field is exactly the boot-clock text."""
-    return (P.kind(value) == "string") & (P.as_string(value) == BOOT_CLOCK_TEXT)
-
-
 def bucket_start(ts: Column, width_seconds: int) -> Column:
     """Floor ``ts`` to a whole multiple of ``width_seconds`` since 1970-01-01 00:00 UTC."""
     width = width_seconds * 1_000_000

@@ -61,19 +61,30 @@ def pretty_size(size: Column) -> Column:
     return out
 
 
+def data_file_bytes(spark: SparkSession, path: str) -> int:
+    """Summed size of the data files of a table: a metadata listing, no data is read.
+
+    Files and folders whose names start with ``_`` or ``.`` (commit markers, checksums)
+    are not data, as for Spark's own file index.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    total = 0
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        relative = status.getPath().toUri().getPath()[len(root.toUri().getPath()) :]
+        if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
+            total += status.getLen()
+    return total
+
+
 def table_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of the data files of each stored table and of all four, with readable sizes."""
     configure(spark)
-    files = None
-    for name in STORED_TABLES:
-        one = (
-            spark.read.parquet(table_path(tables_dir, name))
-            .select(F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("path"),
-                    F.col("_metadata.file_size").alias("size"))
-            .dropDuplicates(["path"])
-        )
-        files = one if files is None else files.unionByName(one)
-    per_table = files.groupBy("table_name").agg(F.sum("size").cast("long").alias("bytes"))
-    total = per_table.agg(F.lit("total").alias("table_name"), F.sum("bytes").cast("long").alias("bytes"))
-    out = per_table.unionByName(total)
+    sizes = [(name, data_file_bytes(spark, table_path(tables_dir, name))) for name in STORED_TABLES]
+    sizes.append(("total", sum(size for _, size in sizes)))
+    out = spark.createDataFrame(sizes, "table_name string, bytes bigint")
     return out.select("table_name", "bytes", pretty_size(F.col("bytes")).alias("pretty"))

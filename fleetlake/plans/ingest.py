@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from fleetlake import schemas
 from fleetlake.functions.timestamps import utc_day
 from fleetlake.operators import messages as M
-from fleetlake.operators.merge import distinct_rows, merge_series
+from fleetlake.operators.merge import merge_series
 from fleetlake.plans import store
 
 SERIES_KEYS = ["device_mac_addr", "time"]
@@ -55,11 +55,22 @@ def read_rejects(spark: SparkSession, st: Store) -> DataFrame:
 
 
 def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
-    """Lay an existing series out in the store, identical repeated rows once."""
-    data = distinct_rows(rows).select(
-        *[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq")
+    """Lay an existing series out in the store, identical repeated rows once.
+
+    One range shuffle on (day, device, time) serves both the removal of repeats and the
+    clustered day write.
+    """
+    data = store.with_day(
+        rows.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq"))
+    )
+    distinct = store.by_day_range(data, SERIES_KEYS).dropDuplicates([store.DAY, *SERIES_KEYS])
+    (
+        distinct.sortWithinPartitions(store.DAY, *SERIES_KEYS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(store.DAY)
+        .parquet(st.path(series))
     )
-    store.write_days(store.with_day(data), st.path(series), SERIES_KEYS)
 
 
 def touched_days(rows: DataFrame, time_col: str = "time") -> list:

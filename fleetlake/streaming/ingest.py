@@ -85,8 +85,17 @@ def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame
     series, path = LATEST_TABLES[name], st.path(name)
     earlier = [v for v in _versions(spark, path) if v < batch_id]
     base = _read_version(spark, path, earlier[-1])
-    keys = accepted.select("device_mac_addr", "time").distinct()
-    stored = read_series(spark, st, series).where(F.col(store.DAY).isin(touched_days(accepted)))
+    # Only a key at or after its device's current latest time can become the latest row, so
+    # late arrivals and old corrections never make the job read their days.
+    current = base.select("device_mac_addr", F.col("time").alias("_latest_time"))
+    keys = (
+        accepted.select("device_mac_addr", "time")
+        .distinct()
+        .join(current, "device_mac_addr", "left")
+        .where(F.col("_latest_time").isNull() | (F.col("time") >= F.col("_latest_time")))
+        .select("device_mac_addr", "time")
+    )
+    stored = read_series(spark, st, series).where(F.col(store.DAY).isin(touched_days(keys)))
     touched = store.select_series(stored.join(keys, ["device_mac_addr", "time"], "left_semi"), series)
     candidates = base.withColumn("_fresh", F.lit(0)).unionByName(touched.withColumn("_fresh", F.lit(1)))
     order = Window.partitionBy("device_mac_addr").orderBy(F.col("time").desc(), F.col("_fresh").desc())

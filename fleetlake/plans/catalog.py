@@ -88,3 +88,18 @@ def table_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes.append(("total", sum(size for _, size in sizes)))
     out = spark.createDataFrame(sizes, "table_name string, bytes bigint")
     return out.select("table_name", "bytes", pretty_size(F.col("bytes")).alias("pretty"))
+
+
+# Reference SQL (DuckDB dialect) for the row counts SQL sees under each registered name.
+SQL_VIEWS_SQL = """
+SELECT 'sites' AS name, count(*) AS row_count FROM sites
+UNION ALL SELECT 'devices', count(*) FROM devices
+UNION ALL SELECT 'sensor_data', count(*) FROM sensor_data
+UNION ALL SELECT 'device_heartbeats', count(*) FROM device_heartbeats
+UNION ALL SELECT 'latest_sensor_readings', count(DISTINCT device_mac_addr) FROM sensor_data
+UNION ALL SELECT 'device_health', count(DISTINCT device_mac_addr) FROM device_heartbeats
+UNION ALL SELECT 'sensor_data_semi_hourly', count(*) FROM
+    (SELECT DISTINCT device_mac_addr, floor(epoch_us(time) / 1800000000) FROM sensor_data)
+UNION ALL SELECT 'sensor_data_hourly', count(*) FROM
+    (SELECT DISTINCT device_mac_addr, floor(epoch_us(time) / 3600000000) FROM sensor_data)
+"""

@@ -197,8 +197,12 @@ def ingest_batch(
     once; lost blocks are recomputed from the batch's own files.
     """
     judged = M.classify(messages, devices, root=root, registry_by_arrival=registry_by_arrival)
+    # Envelope bytes are kept only for rejects, the one output that needs them.
+    rejected_only = F.col("reason").isNotNull()
     judged = judged.select(
-        "topic", "payload", "received_at", "seq", "message_type", "device_mac_addr", "branch",
+        F.when(rejected_only, F.col("topic")).alias("topic"),
+        F.when(rejected_only, F.col("payload")).alias("payload"),
+        "received_at", "seq", "message_type", "device_mac_addr", "branch",
         "registered", "reason", "time", "temperature", "humidity", "rssi", "free_heap", "uptime",
         "min_heap", "ntp_sync",
     ).persist(StorageLevel.MEMORY_AND_DISK)

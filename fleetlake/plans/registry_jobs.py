@@ -77,3 +77,42 @@ def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.integrity_summary(spark.read.parquet(f"{root}/violations")).select(
         "table_name", "rule", "column_name", "n_rows"
     )
+
+
+# Reference SQL (DuckDB dialect) for the registry scan and the integrity summary.
+REGISTRY_SCAN_SQL = "SELECT device_mac_addr, site_ref FROM devices"
+
+
+def _duplicate_sql(table: str, keys: str, label: str) -> str:
+    return f"""SELECT '{table}', 'duplicate_key', '{label}', count(*) FROM {table}
+       WHERE ({keys}) IN (SELECT ({keys}) FROM {table} GROUP BY {keys} HAVING count(*) > 1)"""
+
+
+CHECK_INTEGRITY_SQL = "SELECT * FROM (\n" + "\nUNION ALL ".join(
+    [
+        "SELECT 'sites', 'not_null', 'site_ref', count(*) FROM sites WHERE site_ref IS NULL",
+        "SELECT 'sites', 'too_long', 'site_ref', count(*) FROM sites WHERE length(site_ref) > 50",
+        "SELECT 'sites', 'too_long', 'site_name', count(*) FROM sites WHERE length(site_name) > 255",
+        _duplicate_sql("sites", "id", "id"),
+        _duplicate_sql("sites", "site_ref", "site_ref"),
+        "SELECT 'devices', 'not_null', 'device_mac_addr', count(*) FROM devices WHERE device_mac_addr IS NULL",
+        "SELECT 'devices', 'too_long', 'device_mac_addr', count(*) FROM devices WHERE length(device_mac_addr) > 17",
+        _duplicate_sql("devices", "id", "id"),
+        _duplicate_sql("devices", "device_mac_addr", "device_mac_addr"),
+        """SELECT 'devices', 'unknown_parent', 'site_ref', count(*) FROM devices
+           WHERE site_ref IS NOT NULL AND site_ref NOT IN (SELECT site_ref FROM sites WHERE site_ref IS NOT NULL)""",
+    ]
+    + [
+        part
+        for series in ("sensor_data", "device_heartbeats")
+        for part in (
+            f"SELECT '{series}', 'not_null', 'time', count(*) FROM {series} WHERE time IS NULL",
+            f"SELECT '{series}', 'not_null', 'device_mac_addr', count(*) FROM {series} WHERE device_mac_addr IS NULL",
+            f"SELECT '{series}', 'too_long', 'device_mac_addr', count(*) FROM {series} WHERE length(device_mac_addr) > 17",
+            _duplicate_sql(series, "device_mac_addr, time", "device_mac_addr,time"),
+            f"""SELECT '{series}', 'unknown_parent', 'device_mac_addr', count(*) FROM {series}
+                WHERE device_mac_addr IS NOT NULL AND device_mac_addr NOT IN
+                      (SELECT device_mac_addr FROM devices WHERE device_mac_addr IS NOT NULL)""",
+        )
+    ]
+) + "\n) AS t(table_name, rule, column_name, n_rows) WHERE n_rows > 0"

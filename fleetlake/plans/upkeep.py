@@ -191,3 +191,41 @@ def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     for more in counts[1:]:
         rows = rows.unionByName(more)
     return rows.groupBy("target").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Reference SQL (DuckDB dialect) for the day layout, range reads and retention.  Instants
+# are microseconds since the epoch; defaults follow fleetlake.plans.inputs.
+FEED_DAYS_US_SQL = """(SELECT first - (((first % 86400000000) + 86400000000) % 86400000000) AS snapshot_us,
+          last - (((last % 86400000000) + 86400000000) % 86400000000) + 86400000000 AS feed_end_us
+   FROM (SELECT epoch_us(min(received_at)) AS first, epoch_us(max(received_at)) AS last FROM messages))"""
+
+UTC_DAY_SQL = "CAST(make_timestamp(epoch_us(time)) AS DATE)"
+
+WRITE_BY_DAY_SQL = f"""
+SELECT DISTINCT {UTC_DAY_SQL} AS day, time, device_mac_addr, temperature, humidity, reception_time
+FROM sensor_data
+"""
+
+
+def _range_sql(series: str, columns: str) -> str:
+    return f"""
+SELECT DISTINCT {columns}
+FROM {series}, {FEED_DAYS_US_SQL} AS f
+WHERE epoch_us(time) >= f.snapshot_us - 7 * 86400000000 AND epoch_us(time) < f.snapshot_us
+"""
+
+
+def _retain_sql(series: str, columns: str, months: int) -> str:
+    return f"""
+SELECT DISTINCT {columns}
+FROM {series}, {FEED_DAYS_US_SQL} AS f
+WHERE {UTC_DAY_SQL} >= CAST(make_timestamp(f.feed_end_us) - INTERVAL {months} MONTH AS DATE)
+"""
+
+
+READING_COLUMNS_SQL = "time, device_mac_addr, temperature, humidity, reception_time"
+HEARTBEAT_COLUMNS_SQL = "time, device_mac_addr, rssi, free_heap, uptime, min_heap, ntp_sync, reception_time"
+READINGS_IN_RANGE_SQL = _range_sql("sensor_data", READING_COLUMNS_SQL)
+HEARTBEATS_IN_RANGE_SQL = _range_sql("device_heartbeats", HEARTBEAT_COLUMNS_SQL)
+RETAIN_READINGS_SQL = _retain_sql("sensor_data", READING_COLUMNS_SQL, READING_RETENTION_MONTHS)
+RETAIN_HEARTBEATS_SQL = _retain_sql("device_heartbeats", HEARTBEAT_COLUMNS_SQL, HEARTBEAT_RETENTION_MONTHS)

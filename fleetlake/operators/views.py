@@ -73,11 +73,10 @@ def health_status_counts(health: DataFrame) -> DataFrame:
 def device_counts_since(readings: DataFrame, as_of, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
     """Distinct readings per device with time strictly after ``as_of - window``, no upper bound."""
     cutoff = utc_instant(as_of) - window
-    return (
-        readings.where(F.col("time") > F.lit(cutoff))
-        .groupBy("device_mac_addr")
-        .agg(F.count_distinct("time").alias("nb_measurements"))
-    )
+    # Repeats are removed on (device, time) first, which spreads a busy device over many
+    # tasks; the per-device count is then combined map-side.
+    distinct = readings.where(F.col("time") > F.lit(cutoff)).select("device_mac_addr", "time").distinct()
+    return distinct.groupBy("device_mac_addr").agg(F.count(F.lit(1)).alias("nb_measurements"))
 
 
 def with_site(rows: DataFrame, devices: DataFrame, sites: DataFrame | None = None) -> DataFrame:

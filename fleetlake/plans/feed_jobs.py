@@ -94,7 +94,8 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason and message type."""
     judged = _judged(spark, tables_dir).where(F.col("reason").isNotNull())
-    return judged.groupBy("reason", "message_type").agg(F.count_distinct("seq").alias("messages"))
+    distinct = judged.select("seq", "reason", "message_type").dropDuplicates(["seq"])
+    return distinct.groupBy("reason", "message_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +107,8 @@ def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = _judged(spark, tables_dir)
     accepted = F.col("reason").isNull()
     arrival = F.struct("received_at", "seq")
-    key = Window.partitionBy("branch", "device_mac_addr", "time")
+    # Rejected messages have no key; each gets its own window group so they never pile up.
+    key = Window.partitionBy("branch", "device_mac_addr", "time", F.when(~accepted, F.col("seq")))
     winner = F.max(F.when(accepted, arrival)).over(key)
     out = judged.select(
         "seq",

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake import configure
+from fleetlake import configure, schemas
 from fleetlake.operators import views as V
 from fleetlake.plans import store
 from fleetlake.plans.ingest import Store, ingest_batch, read_series, touched_days
@@ -60,10 +60,17 @@ def _drop_version(spark: SparkSession, path: str, version: int) -> None:
     target.getFileSystem(conf).delete(target, True)
 
 
+def _empty(spark: SparkSession, series: str) -> DataFrame:
+    return spark.createDataFrame([], schemas.SERIES_SCHEMAS[series])
+
+
 def read_latest(spark: SparkSession, st: Store, name: str) -> DataFrame:
-    """The current version of a per-device latest table."""
+    """The current version of a per-device latest table (empty before any row arrived)."""
     path = st.path(name)
-    return _read_version(spark, path, _versions(spark, path)[-1])
+    versions = _versions(spark, path)
+    if not versions:
+        return _empty(spark, LATEST_TABLES[name])
+    return _read_version(spark, path, versions[-1])
 
 
 def init_latest(spark: SparkSession, st: Store) -> None:
@@ -84,7 +91,7 @@ def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame
     """
     series, path = LATEST_TABLES[name], st.path(name)
     earlier = [v for v in _versions(spark, path) if v < batch_id]
-    base = _read_version(spark, path, earlier[-1])
+    base = _read_version(spark, path, earlier[-1]) if earlier else _empty(spark, series)
     # Only a key at or after its device's current latest time can become the latest row, so
     # late arrivals and old corrections never make the job read their days.
     current = base.select("device_mac_addr", F.col("time").alias("_latest_time"))

@@ -17,6 +17,7 @@ from fleetlake.functions.timestamps import utc_instant
 from fleetlake.plans.feed_jobs import bootstrap_store
 from fleetlake.plans.ingest import Store, read_outcomes, read_rejects, store_counts
 from fleetlake.plans.inputs import feed_as_of, table
+from fleetlake.sources.tables import table_path
 from fleetlake.streaming.ingest import read_latest, run_stream_ingest
 
 MESSAGE_FILES = "messages.parquet"
@@ -25,18 +26,30 @@ MESSAGE_FILES = "messages.parquet"
 def streamed_store(spark: SparkSession, tables_dir: str, name: str, registry_by_arrival: bool = False) -> Store:
     """Stream the landed feed of ``tables_dir`` into a fresh store and return it."""
     st = bootstrap_store(spark, tables_dir, name)
+    landing, glob = _landing(spark, tables_dir)
     run_stream_ingest(
         spark,
         st,
-        tables_dir,
+        landing,
         lambda: table(spark, tables_dir, "devices"),
         checkpoint=st.path("_checkpoint"),
-        file_glob=MESSAGE_FILES,
+        file_glob=glob,
         registry_by_arrival=registry_by_arrival,
     )
     return st
 
 
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Where the message files are: a ``messages.parquet`` folder of files, or that one file."""
+    path = table_path(tables_dir, "messages")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return path, "*.parquet"
+    return tables_dir, MESSAGE_FILES
+
+
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both series and distinct rejects after streaming the whole feed."""
     return store_counts(spark, streamed_store(spark, tables_dir, "stream-ingest"))

@@ -133,7 +133,7 @@ def classify(
 
     registry = registry_keys(devices)
     df = df.join(registry, df["topic_device"] == registry["reg_mac"], "left")
-    registered = "registered_since IS NOT NULL"
+    registered = "registered_since IS NOT NULL AND topic_device != ''"
     if registry_by_arrival:
         registered += " AND registered_since <= received_at"
     df = df.selectExpr("*", f"{registered} AS registered")

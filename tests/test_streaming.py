@@ -101,3 +101,17 @@ def test_restart_and_replay_change_nothing(spark, tables_dir, batch_snapshot):
     # Replaying the whole feed as one more batch is harmless.
     ingest_batch(spark, st, read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "devices")).unpersist()
     assert _snapshot(spark, st) == batch_snapshot[1]
+
+
+def test_unreadable_registry_fails_the_batch_and_the_rerun_resumes(spark, tables_dir, batch_snapshot):
+    st = _store(spark, tables_dir)
+    landing = _landing(spark, tables_dir, 2)
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+
+    def broken():
+        raise OSError("registry unavailable")  # made up for the test
+
+    with pytest.raises(Exception):
+        run_stream_ingest(spark, st, f"{landing}/*", broken, checkpoint, file_glob="*.parquet")
+    _stream(spark, st, f"{landing}/*", tables_dir, checkpoint, max_files_per_trigger=1)
+    assert _snapshot(spark, st) == batch_snapshot[1]

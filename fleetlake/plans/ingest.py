@@ -25,6 +25,8 @@ from fleetlake.operators.merge import merge_series
 from fleetlake.plans import store
 
 SERIES_KEYS = ["device_mac_addr", "time"]
+# Clustering of a stored series inside a day: bucket, then device and time.
+SERIES_ORDER = [store.BUCKET, *SERIES_KEYS]
 REJECTS_SCHEMA = StructType(
     [*schemas.MESSAGES.fields, StructField("reason", StringType()), StructField(store.DAY, DateType())]
 )
@@ -57,18 +59,20 @@ def read_rejects(spark: SparkSession, st: Store) -> DataFrame:
 def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
     """Lay an existing series out in the store, identical repeated rows once.
 
-    One range shuffle on (day, device, time) serves both the removal of repeats and the
-    clustered day write.
+    One range shuffle on (day, bucket, device, time) serves both the removal of repeats and
+    the clustered write.
     """
-    data = store.with_day(
-        rows.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq"))
+    buckets = store.device_buckets(rows.sparkSession)
+    data = store.with_layout(
+        rows.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq")),
+        buckets,
     )
-    distinct = store.by_day_range(data, SERIES_KEYS).dropDuplicates([store.DAY, *SERIES_KEYS])
+    distinct = store.by_day_range(data, SERIES_ORDER).dropDuplicates([store.DAY, *SERIES_ORDER])
     (
-        distinct.sortWithinPartitions(store.DAY, *SERIES_KEYS)
+        distinct.sortWithinPartitions(store.DAY, *SERIES_ORDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY)
+        .partitionBy(store.DAY, store.BUCKET)
         .parquet(st.path(series))
     )
 
@@ -79,37 +83,43 @@ def touched_days(rows: DataFrame, time_col: str = "time") -> list:
     return sorted(r[0] for r in days.collect() if r[0] is not None)
 
 
-def merged_days(stored: DataFrame, accepted: DataFrame, series: str, days: list | None = None) -> DataFrame:
-    """Merge accepted messages into the stored rows of the days they touch.
+def touched_slices(rows: DataFrame, buckets: int) -> list:
+    """The distinct (day, bucket) partitions of series rows: at most days times buckets."""
+    laid = store.with_layout(rows.select("device_mac_addr", "time"), buckets)
+    return sorted((r[0], r[1]) for r in laid.select(store.DAY, store.BUCKET).distinct().collect() if r[0] is not None)
+
+
+def merged_days(stored: DataFrame, accepted: DataFrame, series: str, slices: list | None = None) -> DataFrame:
+    """Merge accepted messages into the stored rows of the (day, bucket) partitions they touch.
 
-    Only the touched day partitions of the stored table are listed and read (a literal
-    partition filter).  Rows are range partitioned once on (day, device, time): the
-    last-write-wins window and the clustered day write share that shuffle, and a busy
+    Only the touched partitions of the stored table are listed and read (a literal
+    partition filter).  Rows are range partitioned once on (day, bucket, device, time):
+    the last-write-wins window and the clustered write share that shuffle, and a busy
     device's day is split across tasks.
     """
     values = schemas.SERIES_VALUES[series]
-    days = touched_days(accepted) if days is None else days
-    new = store.with_day(accepted)
-    old = stored.where(F.col(store.DAY).isin(days)).drop(store.DAY)
+    buckets = store.device_buckets(accepted.sparkSession)
+    slices = touched_slices(accepted, buckets) if slices is None else slices
+    old = stored.where(store.slice_filter(slices) if slices else "false").drop(store.DAY, store.BUCKET)
     return merge_series(
         old,
-        new.drop(store.DAY),
+        accepted,
         values,
-        align={store.DAY: utc_day(F.col("time"))},
-        partition=lambda rows: store.by_day_range(rows, SERIES_KEYS),
+        align={store.DAY: utc_day(F.col("time")), store.BUCKET: store.bucket_of(F.col("device_mac_addr"), buckets)},
+        partition=lambda rows: store.by_day_range(rows, SERIES_ORDER),
     )
 
 
 def merge_into_store(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
-    """Rewrite the touched days of a stored series with the accepted messages merged in."""
-    days = touched_days(accepted)
-    if not days:
+    """Rewrite the touched (day, bucket) partitions of a stored series with the accepted messages merged in."""
+    slices = touched_slices(accepted, store.device_buckets(spark))
+    if not slices:
         return
-    merged = merged_days(read_series(spark, st, series), accepted, series, days)
+    merged = merged_days(read_series(spark, st, series), accepted, series, slices)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY)
+        .partitionBy(store.DAY, store.BUCKET)
         .parquet(st.path(series))
     )
 

@@ -13,18 +13,50 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from fleetlake import schemas
 from fleetlake.functions.timestamps import utc_day, utc_instant
 
 DAY = "day"
+BUCKET = "bucket"
+# Spark setting holding the number of device hash buckets inside each day of a series.
+BUCKETS_SETTING = "fleetlake.store.deviceBuckets"
 
 
 def stored_schema(series: str) -> StructType:
-    """Schema of a stored series: its columns, ``seq`` of the winning message, and ``day``."""
+    """Schema of a stored series: its columns, ``seq`` of the winning message, ``bucket`` and ``day``."""
     base = schemas.SERIES_SCHEMAS[series]
-    return StructType([*base.fields, StructField("seq", LongType()), StructField(DAY, DateType())])
+    return StructType(
+        [*base.fields, StructField("seq", LongType()), StructField(BUCKET, IntegerType()), StructField(DAY, DateType())]
+    )
+
+
+def device_buckets(spark: SparkSession) -> int:
+    """Device hash buckets per day of a stored series (setting ``fleetlake.store.deviceBuckets``).
+
+    A merge rewrites whole (day, bucket) folders, so more buckets mean fewer bytes
+    rewritten for a scattered correction, at the price of more, smaller files.  One bucket
+    suits small fleets; a store keeps the count it was created with.
+    """
+    return max(1, int(spark.conf.get(BUCKETS_SETTING, "1")))
+
+
+def bucket_of(device, buckets: int):
+    """The device hash bucket of a MAC column."""
+    return F.pmod(F.xxhash64(device), F.lit(buckets)).cast("int")
+
+
+def with_layout(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``day`` and ``bucket`` partition columns of a series row."""
+    return with_day(df).withColumn(BUCKET, bucket_of(F.col("device_mac_addr"), buckets))
+
+
+def slice_filter(slices: list[tuple[dt.date, int]]) -> str:
+    """SQL predicate selecting the given (day, bucket) partitions."""
+    days = ", ".join(sorted({f"DATE'{d.isoformat()}'" for d, _ in slices}))
+    pairs = ", ".join(f"(DATE'{d.isoformat()}', {b})" for d, b in slices)
+    return f"{DAY} IN ({days}) AND ({DAY}, {BUCKET}) IN ({pairs})"
 
 
 def with_day(df: DataFrame, time_col: str = "time") -> DataFrame:

@@ -51,7 +51,7 @@ def test_merge_uses_one_shuffle_for_window_and_write(spark, sf001):
     st = Store(tempfile.mkdtemp(prefix="fleetlake-plan-"))
     bootstrap_series(st, "sensor_data", read_table(spark, sf001, "sensor_data"))
     judged = classify(read_table(spark, sf001, "messages"), read_table(spark, sf001, "devices")).cache()
-    merged = merged_days(read_series(spark, st, "sensor_data"), accepted_readings(judged), "sensor_data", days=[])
+    merged = merged_days(read_series(spark, st, "sensor_data"), accepted_readings(judged), "sensor_data", slices=[])
     merge_part = plan(merged).split("InMemoryRelation")[0]
     assert exchanges(merge_part) == 1 and "rangepartitioning" in merge_part
     judged.unpersist()

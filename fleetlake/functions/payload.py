@@ -38,13 +38,12 @@ def decode_object(text: Column) -> Column:
     ``try_parse_json`` already refuses single quotes, bare NaN/Infinity, leading zeros and a
     byte-order mark, but it stops after the first value; the trimmed text must therefore
     start with ``{`` and end with ``}``, and wrapping it in brackets must give a one-element
-    array, which rules out trailing values and text.
+    array, which rules out trailing values and text.  The cheap edge test runs first.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    parsed = F.try_parse_json(text)
+    edges = trimmed.startswith("{") & trimmed.endswith("}")
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_object = trimmed.startswith("{") & trimmed.endswith("}") & one_value
-    return F.when(is_object, parsed)
+    return F.when(edges, F.when(one_value, F.try_parse_json(text)))
 
 
 def sql_string(text: str) -> str:

@@ -55,12 +55,17 @@ def parse_topic(messages: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
 
 
 def decode(messages: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Topic fields plus ``routed``, ``obj`` (the payload object as VARIANT) and ``json_ok``."""
+    """Topic fields plus ``routed``, ``obj`` (the payload object as VARIANT) and ``json_ok``.
+
+    The body text is validated once and kept as a column, so parsing and the strictness
+    checks of :func:`fleetlake.functions.payload.decode_object` reuse it.
+    """
     df = parse_topic(messages, root)
     routed = F.col("topic_valid") & F.col("topic_type").isin(*MESSAGE_TYPES)
-    return df.withColumn("routed", routed).withColumn(
-        "obj", F.when(routed, P.decode_object(P.payload_text(F.col("payload"))))
-    ).withColumn("json_ok", F.col("obj").isNotNull())
+    df = df.withColumn("routed", routed)
+    df = df.withColumn("_text", F.when(F.col("routed"), P.payload_text(F.col("payload"))))
+    df = df.withColumn("obj", P.decode_object(F.col("_text"))).drop("_text")
+    return df.withColumn("json_ok", F.col("obj").isNotNull())
 
 
 def registry_keys(devices: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def read_outcomes(spark: SparkSession, st: Store) -> DataFrame:
 
 
 def record_outcomes(spark: SparkSession, st: Store, judged: DataFrame) -> None:
-    """Keep the verdict on every message, each ``seq`` once, partitioned by arrival day."""
+    """Keep the outcome of every message, each ``seq`` once, partitioned by arrival day."""
     new = judged.select(
         "seq",
         "received_at",
@@ -200,7 +200,7 @@ def ingest_batch(
 ) -> DataFrame:
     """Judge ``messages`` against ``devices`` and merge the outcome into the store.
 
-    With ``keep_outcomes`` the verdict on every message is also kept in ``outcomes``.
+    With ``keep_outcomes`` the outcome of every message is also kept in ``outcomes``.
 
     Returns the judged messages (persisted; the caller may unpersist them).  The judged
     batch is read three times, for the two series and the rejects, so it is persisted

@@ -1,7 +1,7 @@
 """Stream ingestion from a landing folder of message files.
 
 Each micro-batch runs the batch ingest (judge, merge both series, quarantine rejects,
-keep verdicts), then folds the touched keys into the per-device latest tables.  Every
+keep outcomes), then folds the touched keys into the per-device latest tables.  Every
 write of a micro-batch is keyed by the envelopes' own arrival time and number, or by the
 batch id, so a micro-batch replayed after a failure rewrites the same files: with the
 checkpoint this gives exactly-once tables.  The registry is re-read in every micro-batch,

@@ -91,7 +91,7 @@ _BEFORE_REGISTRY = ["bad_topic", "unsupported_type", "bad_json", "id_mismatch",
 
 
 def stream_registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registry verdicts of a stream that sees each device from its registration time on."""
+    """Registry decisions of a stream that sees each device from its registration time on."""
     st = streamed_store(spark, tables_dir, "stream-registry", registry_by_arrival=True)
     outcomes = read_outcomes(spark, st).where(~F.col("outcome").isin(*_BEFORE_REGISTRY))
     return outcomes.select("seq", "device_mac_addr", "received_at", "registered")

@@ -130,7 +130,7 @@ def normalize(value, received_at, discard_negative=False):
 
 
 def judge(topic: str, payload: bytes, received_at: dt.datetime, registered: set[str]) -> dict:
-    """The verdict on one message: reason (None when accepted) and the stored values."""
+    """The outcome of one message: reason (None when accepted) and the stored values."""
     out = {"reason": None}
     parts = topic.split("/")
     if len(parts) != 4 or parts[0] != ROOT or parts[1] != "sensor":

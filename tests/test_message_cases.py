@@ -1,4 +1,4 @@
-"""Hand-written messages, one change each, and the verdict the rules give them."""
+"""Hand-written messages, one change each, and the outcome the rules give them."""
 
 from __future__ import annotations
 

@@ -68,13 +68,15 @@ def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
         buckets,
     )
     distinct = store.by_day_range(data, SERIES_ORDER).dropDuplicates([store.DAY, *SERIES_ORDER])
-    (
-        distinct.sortWithinPartitions(store.DAY, *SERIES_ORDER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY, store.BUCKET)
-        .parquet(st.path(series))
-    )
+    _write_series(distinct.sortWithinPartitions(store.DAY, *SERIES_ORDER), st.path(series), buckets)
+
+
+def _write_series(rows: DataFrame, path: str, buckets: int) -> None:
+    """Replace the partitions of a stored series that ``rows`` hold."""
+    levels = store.partition_columns(buckets)
+    if store.BUCKET not in levels:
+        rows = rows.drop(store.BUCKET)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(path)
 
 
 def touched_days(rows: DataFrame, time_col: str = "time") -> list:
@@ -112,16 +114,12 @@ def merged_days(stored: DataFrame, accepted: DataFrame, series: str, slices: lis
 
 def merge_into_store(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
     """Rewrite the touched (day, bucket) partitions of a stored series with the accepted messages merged in."""
-    slices = touched_slices(accepted, store.device_buckets(spark))
+    buckets = store.device_buckets(spark)
+    slices = touched_slices(accepted, buckets)
     if not slices:
         return
     merged = merged_days(read_series(spark, st, series), accepted, series, slices)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY, store.BUCKET)
-        .parquet(st.path(series))
-    )
+    _write_series(merged, st.path(series), buckets)
 
 
 def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:

@@ -52,9 +52,16 @@ def with_layout(df: DataFrame, buckets: int) -> DataFrame:
     return with_day(df).withColumn(BUCKET, bucket_of(F.col("device_mac_addr"), buckets))
 
 
+def partition_columns(buckets: int) -> list[str]:
+    """Folder levels of a stored series: ``day``, and ``bucket`` only when there are several."""
+    return [DAY] if buckets == 1 else [DAY, BUCKET]
+
+
 def slice_filter(slices: list[tuple[dt.date, int]]) -> str:
     """SQL predicate selecting the given (day, bucket) partitions."""
     days = ", ".join(sorted({f"DATE'{d.isoformat()}'" for d, _ in slices}))
+    if all(b == 0 for _, b in slices):
+        return f"{DAY} IN ({days})"
     pairs = ", ".join(f"(DATE'{d.isoformat()}', {b})" for d, b in slices)
     return f"{DAY} IN ({days}) AND ({DAY}, {BUCKET}) IN ({pairs})"
 

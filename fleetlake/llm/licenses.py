@@ -97,14 +97,23 @@ class LicenseMatcher:
         return (-min(found)[0] / 100, min(found)[1]) if found else None
 
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float]]:
-        """First line, number of lines, licence and coefficient of each passage that matches."""
+        """First line, number of lines, licence and coefficient of each passage that matches.
+
+        Of passages that overlap, the best one counts; of equal ones the shortest, then first.
+        """
         lines = [WORD.findall(line) for line in text.lower().split("\n")]
         spans = {(i, i + 1) for i in range(len(lines))} | {(0, len(lines))}
         blank = [-1, *(i for i, words in enumerate(lines) if not words), len(lines)]
         spans |= {(a + 1, b) for a, b in zip(blank, blank[1:]) if b > a + 1}
-        for start, end in sorted(spans):
+        found = []
+        for start, end in spans:
             if best := self.best(lines[start] if end == start + 1 else [w for words in lines[start:end] for w in words]):
-                yield start, end - start, best[1], best[0]
+                found.append((-best[0], end - start, start, best[1]))
+        taken: set[int] = set()
+        for less, n, start, name in sorted(found):
+            if taken.isdisjoint(range(start, start + n)):
+                taken.update(range(start, start + n))
+                yield start, n, name, -less
 
 
 def word_pairs(words: list[str]) -> set[tuple[str, str]]:

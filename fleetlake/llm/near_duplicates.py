@@ -8,7 +8,8 @@ a band are candidates, and links are confirmed on the full sets.
 Equal sets form one class at once.  In each band every class is compared with one leader,
 so a group of copies costs as many comparisons as it has members.  What the leaders leave
 unconnected inside a band is compared with other leaders, as long as many pairs are open,
-and then pair by pair, so no candidate is dropped.
+and then pair by pair.  A pair is passed over only if the shingles that occur in no other
+candidate prove it too different, so no link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -131,16 +132,24 @@ def near_duplicates(
     in_band = staged(spark, first.select("node", "n_shingles", F.explode("bands").alias("band")), "bands")
 
     shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    in_band = staged(spark, in_band.join(shared, "band").withColumn("component", F.col("node")), "shared-bands")
+    in_band = staged(spark, in_band.join(shared, "band"), "shared-bands")
     wanted = in_band.select(F.col("node").alias("doc_id")).distinct()
-    sets = staged(spark, hashed.join(wanted, "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node"), "sets")
+    texts = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    sets = staged(spark, texts.select(F.col("doc_id").alias("node"), shingles(F.col("text"), shingle_size).alias("hashes")), "sets")
+
+    # Shingles that no other candidate holds can't be shared, which bounds the similarity.
+    owners = sets.select("node", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    single = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("single"))
+    in_band = in_band.join(single, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("single", F.lit(0))).drop("single")
+    in_band = in_band.where(F.col("common") * 100 >= F.col("n_shingles") * percent).withColumn("component", F.col("node"))
+    in_band = staged(spark, in_band, "shared-bands")
 
     links = spark.createDataFrame([], "u long, v long")
     components, turn, open_before = None, 0, None
     while True:
         # Bands that still join several components, with a leader that changes each turn.
         order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        lead = F.min(F.struct(order.alias("o"), "node", "component", "n_shingles"))
+        lead = F.min(F.struct(order.alias("o"), "node", "component", "n_shingles", "common"))
         mixed = (
             in_band.groupBy("band")
             .agg(lead.alias("lead"), F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
@@ -158,7 +167,8 @@ def near_duplicates(
         else:
             x, y = mixed.select("band", "lead.*").alias("x"), in_band.alias("y")
             pairs = x.join(y, F.col("x.band") == F.col("y.band"))
-        close = F.least("x.n_shingles", "y.n_shingles") * 100 >= F.greatest("x.n_shingles", "y.n_shingles") * percent
+        most = F.least("x.common", "y.common")
+        close = most * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - most) * percent
         pairs = pairs.where(F.col("x.component") != F.col("y.component")).where(close)
         pairs = pairs.selectExpr("x.node AS u", "y.node AS v").distinct()
         new = staged(spark, _similar(spark, pairs, sets, percent), "similar")

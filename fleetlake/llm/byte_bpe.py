@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import documents, tokenizer_file
-from fleetlake.llm.encoding import _SINGLE_SPACE, DOCS_PER_STEP, IDS, MEMO_ENTRIES
+from fleetlake.llm.encoding import _SINGLE_SPACE, DOCS_PER_STEP, IDS, MEMO_ENTRIES, halved
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 62  # a part that no merge takes up
@@ -40,7 +40,9 @@ class ByteEncoder:
         self.find = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token, (len(token), rank))
+            if len(token) > 1:
+                self.automaton.add_word(token, (len(token), rank))
+        self.single = {token: (1, rank) for token, rank in self.ranks.items() if len(token) == 1}
         self.automaton.make_automaton()
         self.edges: dict[int, tuple | None] = {}
         self.fitting: dict[tuple[int, int], bool] = {}
@@ -78,7 +80,7 @@ class ByteEncoder:
         key = (left, right)
         if key not in self.fitting:
             if len(self.fitting) > 2 * MEMO_ENTRIES:
-                self.fitting = {}
+                self.fitting = halved(self.fitting)
             a, b = self._edges(left), self._edges(right)
             self.fitting[key] = bool(a and b) and not any(
                 (merged := self.ranks.get(x + y, NEVER)) < until_x and merged <= until_y and merged != NEVER
@@ -91,7 +93,7 @@ class ByteEncoder:
         """Ids of one match of the split pattern, given as Latin-1 text of its bytes."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        options: list[list[tuple[int, int]]] = [[] for _ in piece]
+        options = [[self.single[byte]] for byte in piece]
         for end, match in self.automaton.iter(piece):
             options[end + 1 - match[0]].append(match)  # ever longer ones from each place
         found: list[tuple[int, int]] = []
@@ -113,9 +115,9 @@ class ByteEncoder:
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         first, *rest = _SINGLE_SPACE.split(text or "")
+        if len(self.memo) > MEMO_ENTRIES:
+            self.memo = halved(self.memo)
         stretches, memo = [first, *[" " + x for x in rest]], self.memo
-        if len(memo) > MEMO_ENTRIES:
-            memo.clear()
         for stretch in stretches:
             if stretch not in memo:
                 ids: list[int] = []

@@ -11,19 +11,24 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A memo above this many stretches (some 150 MB) starts anew.
+# A memo above this many stretches (some 150 MB) forgets its later half; frequent words come early.
 MEMO_ENTRIES = 700_000
 DOCS_PER_STEP = 256
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 IDS = np.dtype("<u4")
 
 
+def halved(memo: dict) -> dict:
+    return dict(islice(memo.items(), len(memo) // 2))
+
+
 class StretchEncoder:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
 
@@ -40,7 +45,7 @@ class StretchEncoder:
             first, *rest = _SINGLE_SPACE.split(text or "")
             rows.append([first, *[" " + x for x in rest]])
         if len(self.memo) > MEMO_ENTRIES:
-            self.memo = {}
+            self.memo = halved(self.memo)
         self._learn(list({x for row in rows for x in row if x not in self.memo}))
         return [b"".join(map(self.memo.__getitem__, row)) for row in rows]
 

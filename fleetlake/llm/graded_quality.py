@@ -18,9 +18,9 @@ from fleetlake.llm.common import documents
 
 BUCKETS = 1 << 18
 # Rated documents used for fitting, chosen by a hash of their id; all of them if there are fewer.
-SAMPLE_DOCUMENTS = 12_000
+SAMPLE_DOCUMENTS = 4_000
 # Tokens of a rated document used for fitting, which bounds memory.  Scoring uses whole texts.
-MAX_FITTED_TOKENS = 2_000
+MAX_FITTED_TOKENS = 4_000
 MIN_TAIL = 0.5
 # Letters, and what is written around them, are separate features.
 TOKEN = r"\p{L}+|[^\p{L}\s]+"
@@ -39,8 +39,10 @@ def _distinct(buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nda
     """
     sizes = np.fromiter(map(len, buckets), dtype=np.int64, count=len(buckets))
     owner = np.repeat(np.arange(len(buckets), dtype=np.int64), sizes)
-    joined = np.concatenate(buckets).astype(np.int64) if len(buckets) else np.empty(0, dtype=np.int64)
-    keys, counts = np.unique(owner * BUCKETS + joined, return_counts=True)
+    joined = np.concatenate(buckets) if len(buckets) else np.empty(0, dtype=np.int32)
+    owner *= BUCKETS
+    owner += joined
+    keys, counts = np.unique(owner, return_counts=True)
     owner, bucket, value = keys // BUCKETS, keys % BUCKETS, np.log1p(counts)
     norm = np.sqrt(np.bincount(owner, weights=value**2, minlength=len(buckets)))
     return owner, bucket, value / norm[owner]

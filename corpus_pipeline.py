@@ -19,7 +19,7 @@ from fleetlake.llm.repeated_passages import remove_repeated_passages
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that reach the top grade with probability one half or more; texts without words go."""
+    """Documents that reach the top grade probably enough; texts without words go."""
     model = labelled_model(spark, docs, tables_dir)
     top = F.element_at(tail_probabilities(spark, model, F.col("text")), -1)
     return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).where(top >= MIN_TAIL)

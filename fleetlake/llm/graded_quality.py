@@ -21,15 +21,18 @@ BUCKETS = 1 << 18
 SAMPLE_DOCUMENTS = 4_000
 # Tokens of a rated document used for fitting, which bounds memory.  Scoring uses whole texts.
 MAX_FITTED_TOKENS = 4_000
-MIN_TAIL = 0.5
-# Letters, and what is written around them, are separate features.
+MIN_TAIL = 0.7
+# Letters, and what is written around them, are separate features; words count by their beginning.
 TOKEN = r"\p{L}+|[^\p{L}\s]+"
+STEM_LETTERS = 5
+# A feature of fewer sampled documents has no weight.
+MIN_DOCUMENTS = 5
 
 
 def features(text: Column) -> Column:
     """Hash buckets of the tokens of a text, in order and with repeats; none for a null text."""
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
-    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("int"))
+    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(F.substring(t, 1, STEM_LETTERS)), F.lit(BUCKETS)).cast("int"))
 
 
 def _distinct(buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,12 +69,24 @@ class GradedModel:
         return _sigmoid(score[:, None] - self.thresholds[None, :])
 
 
-def fit(buckets: list[np.ndarray], grades: np.ndarray, top: int, steps: int = 150, rate: float = 0.3, decay: float = 1e-5) -> GradedModel:
+def _telling(owner: np.ndarray, bucket: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """For each bucket the squared log ratio of its shares of the two kinds of documents, with its sign."""
+    every = np.bincount(bucket, minlength=BUCKETS)
+    in_best = np.bincount(bucket, weights=best[owner], minlength=BUCKETS)
+    ratio = np.log((every - in_best + 1) / ((~best).sum() + 2)) - np.log((in_best + 1) / (best.sum() + 2))
+    return np.where(every >= MIN_DOCUMENTS, np.sign(ratio) * ratio**2, 0.0)
+
+
+def fit(buckets: list[np.ndarray], grades: np.ndarray, top: int, steps: int = 200, rate: float = 0.15, decay: float = 1e-5) -> GradedModel:
     """Maximum likelihood by Adam steps on the whole sample.
 
+    Features weigh in by the squared log ratio of how often they occur below and in the top
+    grade, so a rare but telling word counts for more than many indifferent ones.
     Thresholds are the first one plus positive gaps, so they stay ordered.
     """
     owner, bucket, value = _distinct(buckets)
+    scale = _telling(owner, bucket, grades == top)
+    value = value * scale[bucket]
     n = max(len(grades), 1)
     params = [np.zeros(BUCKETS), np.array([-1.0] + [0.5] * (top - 1))]
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in params]
@@ -97,7 +112,7 @@ def fit(buckets: list[np.ndarray], grades: np.ndarray, top: int, steps: int = 15
             v += 0.01 * (g**2 - v)
             p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     gaps = np.concatenate([params[1][:1], np.exp(params[1][1:])])
-    return GradedModel(params[0].astype(np.float32), np.cumsum(gaps))
+    return GradedModel((params[0] * scale).astype(np.float32), np.cumsum(gaps))
 
 
 def fit_graded_model(docs: DataFrame, ratings: DataFrame, top: int, sample: int = SAMPLE_DOCUMENTS) -> GradedModel:
@@ -138,7 +153,7 @@ def grade_documents(spark: SparkSession, docs: DataFrame, model: GradedModel, mi
     Null and empty texts have no features: their score is 0, and they are never kept.
     """
     tails = tail_probabilities(spark, model, F.col("text").cast("string"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.coalesce(F.trim("text"), F.lit("")) != "").alias("some"), tails.alias("tails"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("some"), tails.alias("tails"))
     top = F.element_at("tails", -1)
     return rows.select(
         "doc_id",

@@ -162,8 +162,10 @@ def near_duplicates(
         open_before = state["pairs"]
         if last:
             rest = in_band.join(mixed.select("band"), "band")
+            rest = rest.join(rest.groupBy("node").agg(F.collect_set("band").alias("own")), "node")
             x, y = rest.alias("x"), rest.alias("y")
-            pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.node") < F.col("y.node")))
+            once = F.array_min(F.array_intersect("x.own", "y.own")) == F.col("x.band")  # not in every band they share
+            pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.node") < F.col("y.node"))).where(once)
         else:
             x, y = mixed.select("band", "lead.*").alias("x"), in_band.alias("y")
             pairs = x.join(y, F.col("x.band") == F.col("y.band"))

@@ -38,12 +38,14 @@ def decode_object(text: Column) -> Column:
     ``try_parse_json`` already refuses single quotes, bare NaN/Infinity, leading zeros and a
     byte-order mark, but it stops after the first value; the trimmed text must therefore
     start with ``{`` and end with ``}``, and wrapping it in brackets must give a one-element
-    array, which rules out trailing values and text.  The cheap edge test runs first.
+    array, which rules out trailing values and text.  As a ``]`` in the text could close that
+    bracket early, the text must also be the one value of an object.  The cheap edge test runs first.
     """
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     edges = trimmed.startswith("{") & trimmed.endswith("}")
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(edges, F.when(one_value, F.try_parse_json(text)))
+    one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.when(edges, F.when(one_value & one_member, F.try_parse_json(text)))
 
 
 def sql_string(text: str) -> str:

@@ -13,16 +13,19 @@ from fleetlake.functions import payload as P
 BOOT_CLOCK_TEXT = "1970-01-01 01:00:02"
 
 # Calendar date and time in UTC, for texts ending in Z or +00:00.
+# 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999999Z in microseconds since 1970.
+FIRST_MICROS, LAST_MICROS = -62_135_596_800_000_000, 253_402_300_799_999_999
+
 UTC_FORM = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})"
-    r"(?::([0-9]{2})(?:[.,]([0-9]+))?)?(?:Z|\+00:00)$"
+    r"(?::([0-9]{2})(?:[.,]([0-9]+))?)?(?:Z|\+00:00)\z"
 )
 # Basic form YYYYMMDDThhmmss with an optional fraction, read as UTC.
-BASIC_FORM = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})(?:[.,]([0-9]+))?$"
+BASIC_FORM = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})(?:[.,]([0-9]+))?\z"
 # Calendar date, optionally followed by a time and a +hh:mm or -hh:mm offset.
 EXTENDED_FORM = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2})"
-    r"(?::([0-9]{2})(?:[.,]([0-9]+))?)?(?:([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(?::([0-9]{2})(?:[.,]([0-9]+))?)?(?:([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 
@@ -106,9 +109,10 @@ def with_normalized_timestamp(
     parsed = f"_{out}_parsed"
     df = df.selectExpr(
         "*",
-        f"CASE WHEN {g} IS NOT NULL AND {valid} THEN timestamp_micros(unix_micros({base}) + {micros} - {offset}) END"
-        f" AS {parsed}",
+        f"CASE WHEN {g} IS NOT NULL AND {valid} THEN unix_micros({base}) + {micros} - {offset} END AS {parsed}",
     )
+    # Calendars end at both sides: instants outside the years 1 to 9999 are unreadable.
+    df = df.withColumn(parsed, F.expr(f"CASE WHEN {parsed} BETWEEN {FIRST_MICROS} AND {LAST_MICROS} THEN timestamp_micros({parsed}) END"))
     strict = f"{rule} IN ('utc', 'basic')"
     df = df.selectExpr(
         "*",

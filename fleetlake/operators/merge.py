@@ -68,8 +68,3 @@ def merge_series(
         .where(F.col("_rank") == 1)
         .select(*align.keys(), "time", "device_mac_addr", *values, "reception_time", "seq")
     )
-
-
-def distinct_rows(series: DataFrame) -> DataFrame:
-    """Stored series with identical repeated rows once (copies share their key)."""
-    return series.dropDuplicates(KEY)

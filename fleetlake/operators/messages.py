@@ -18,20 +18,8 @@ from fleetlake.functions.timestamps import BOOT_CLOCK_TEXT, with_normalized_time
 
 DEFAULT_ROOT = "fleet"
 MESSAGE_TYPES = ("data", "heartbeat")
-REJECT_REASONS = (
-    "bad_topic",
-    "unsupported_type",
-    "bad_json",
-    "id_mismatch",
-    "missing_field",
-    "bad_measure",
-    "unknown_device",
-    "bad_timestamp",
-    "bad_value",
-)
 # Fill-in values of heartbeat metrics that are absent or JSON null.
 HEARTBEAT_DEFAULTS = {"rssi": -999, "free_heap": 0, "uptime": 0, "min_heap": 0}
-HEARTBEAT_FIELDS = ["free_heap", "min_heap", "ntp_sync", "rssi", "timestamp", "uptime"]
 
 
 def parse_topic(messages: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

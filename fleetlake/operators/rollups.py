@@ -87,16 +87,3 @@ def refresh_window(as_of, width_seconds: int, lookback: dt.timedelta = dt.timede
     if lo < start:
         lo += width
     return lo, floor(as_of)
-
-
-def refreshed(prior: DataFrame, readings: DataFrame, width_seconds: int, count_all_rows: bool, as_of) -> DataFrame:
-    """Prior rollup with the buckets starting in the refresh window recomputed from readings.
-
-    Buckets in the window vanish when no reading is left in them; all other buckets keep
-    their prior rows.
-    """
-    lo, hi = refresh_window(as_of, width_seconds)
-    in_window = (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi))
-    fresh = rollup(readings.where(in_window), width_seconds, count_all_rows)
-    kept = prior.where((F.col("bucket_start") < F.lit(lo)) | (F.col("bucket_start") >= F.lit(hi)))
-    return kept.unionByName(fresh)

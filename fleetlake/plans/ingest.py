@@ -11,6 +11,7 @@ because the merge is keyed and ordered by the envelopes' own arrival time and nu
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,9 +35,13 @@ REJECTS_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class Store:
-    """Locations of the stored tables under one root folder."""
+    """Locations of the stored tables under one root folder.
+
+    ``device_buckets`` is the layout of a store that does not exist yet.
+    """
 
     root: str
+    device_buckets: int = 1
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -62,7 +67,7 @@ def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
     One range shuffle on (day, bucket, device, time) serves both the removal of repeats and
     the clustered write.
     """
-    buckets = store.device_buckets(rows.sparkSession)
+    buckets = store.device_buckets(rows.sparkSession, st.root, st.device_buckets)
     data = store.with_layout(
         rows.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq")),
         buckets,
@@ -71,12 +76,15 @@ def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
     _write_series(distinct.sortWithinPartitions(store.DAY, *SERIES_ORDER), st.path(series), buckets)
 
 
-def _write_series(rows: DataFrame, path: str, buckets: int) -> None:
-    """Replace the partitions of a stored series that ``rows`` hold."""
+def _write_series(rows: DataFrame, path: str, buckets: int, whole: bool = False) -> None:
+    """Replace the partitions of a stored series that ``rows`` hold, or with ``whole`` all of it.
+
+    Spark marks only whole tables as finished, with ``_SUCCESS``.
+    """
     levels = store.partition_columns(buckets)
     if store.BUCKET not in levels:
         rows = rows.drop(store.BUCKET)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*levels).parquet(path)
 
 
 def touched_days(rows: DataFrame, time_col: str = "time") -> list:
@@ -91,7 +99,7 @@ def touched_slices(rows: DataFrame, buckets: int) -> list:
     return sorted((r[0], r[1]) for r in laid.select(store.DAY, store.BUCKET).distinct().collect() if r[0] is not None)
 
 
-def merged_days(stored: DataFrame, accepted: DataFrame, series: str, slices: list | None = None) -> DataFrame:
+def merged_days(stored: DataFrame, accepted: DataFrame, series: str, buckets: int = 1, slices: list | None = None) -> DataFrame:
     """Merge accepted messages into the stored rows of the (day, bucket) partitions they touch.
 
     Only the touched partitions of the stored table are listed and read (a literal
@@ -100,7 +108,6 @@ def merged_days(stored: DataFrame, accepted: DataFrame, series: str, slices: lis
     device's day is split across tasks.
     """
     values = schemas.SERIES_VALUES[series]
-    buckets = store.device_buckets(accepted.sparkSession)
     slices = touched_slices(accepted, buckets) if slices is None else slices
     old = stored.where(store.slice_filter(slices) if slices else "false").drop(store.DAY, store.BUCKET)
     return merge_series(
@@ -113,13 +120,31 @@ def merged_days(stored: DataFrame, accepted: DataFrame, series: str, slices: lis
 
 
 def merge_into_store(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
-    """Rewrite the touched (day, bucket) partitions of a stored series with the accepted messages merged in."""
-    buckets = store.device_buckets(spark)
+    """Rewrite the touched (day, bucket) partitions of a stored series with the accepted messages merged in.
+
+    The merged partitions are first written completely to a staging folder and published
+    from there.  Publishing deletes old files before new ones are in place; if it is
+    interrupted, the next merge publishes the finished copy again before it reads anything.
+    """
+    buckets = store.device_buckets(spark, st.root, st.device_buckets)
+    publish_finished(spark, st, series, buckets)
     slices = touched_slices(accepted, buckets)
     if not slices:
         return
-    merged = merged_days(read_series(spark, st, series), accepted, series, slices)
-    _write_series(merged, st.path(series), buckets)
+    merged = merged_days(read_series(spark, st, series), accepted, series, buckets, slices)
+    _write_series(merged, f"{st.path(f'staged/{series}')}/{uuid.uuid4().hex}", buckets, whole=True)
+    publish_finished(spark, st, series, buckets)
+
+
+def publish_finished(spark: SparkSession, st: Store, series: str, buckets: int) -> None:
+    """Put completely staged partitions in place that are not marked as published yet."""
+    staged, marks = st.path(f"staged/{series}"), st.path(f"published/{series}")
+    done = {name for name in store.folders(spark, marks) if store.exists(spark, f"{marks}/{name}/_SUCCESS")}
+    for name in store.folders(spark, staged):
+        if name not in done and store.exists(spark, f"{staged}/{name}/_SUCCESS"):
+            rows = store.read_days(spark, f"{staged}/{name}", store.stored_schema(series))
+            _write_series(rows.withColumn(store.BUCKET, store.bucket_of(F.col("device_mac_addr"), buckets)), st.path(series), buckets)
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{marks}/{name}")
 
 
 def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:

@@ -74,7 +74,7 @@ def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "device_heartbeats"),
     )
     violations.write.mode("errorifexists").partitionBy("table_name", "rule").parquet(f"{root}/violations")
-    return G.integrity_summary(spark.read.parquet(f"{root}/violations")).select(
+    return G.integrity_summary(spark.read.schema(violations.schema).parquet(f"{root}/violations")).select(
         "table_name", "rule", "column_name", "n_rows"
     )
 

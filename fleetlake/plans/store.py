@@ -20,8 +20,6 @@ from fleetlake.functions.timestamps import utc_day, utc_instant
 
 DAY = "day"
 BUCKET = "bucket"
-# Spark setting holding the number of device hash buckets inside each day of a series.
-BUCKETS_SETTING = "fleetlake.store.deviceBuckets"
 
 
 def stored_schema(series: str) -> StructType:
@@ -32,14 +30,17 @@ def stored_schema(series: str) -> StructType:
     )
 
 
-def device_buckets(spark: SparkSession) -> int:
-    """Device hash buckets per day of a stored series (setting ``fleetlake.store.deviceBuckets``).
+def device_buckets(spark: SparkSession, root: str, wanted: int = 1) -> int:
+    """Device hash buckets inside each day of the stored series under ``root``.
 
     A merge rewrites whole (day, bucket) folders, so more buckets mean fewer bytes
-    rewritten for a scattered correction, at the price of more, smaller files.  One bucket
-    suits small fleets; a store keeps the count it was created with.
+    rewritten for a scattered correction, at the price of more, smaller files.  The count
+    is recorded with the store when it is first written; later ``wanted`` has no effect.
     """
-    return max(1, int(spark.conf.get(BUCKETS_SETTING, "1")))
+    path = f"{root}/layout"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(max(1, wanted),)], "device_buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema("device_buckets int").parquet(path).first()[0]
 
 
 def bucket_of(device, buckets: int):
@@ -91,12 +92,15 @@ def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
     return by_day_range(df, keys).sortWithinPartitions(DAY, *keys)
 
 
-def write_days(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` (which has ``day``) into ``path``, replacing only the days it holds."""
+def write_days(df: DataFrame, path: str, keys: list[str], whole: bool = False) -> None:
+    """Write ``df`` (which has ``day``) into ``path``, replacing only the days it holds.
+
+    With ``whole`` the table is written anew, and Spark marks it as finished with ``_SUCCESS``.
+    """
     (
         clustered(df, keys)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(DAY)
         .parquet(path)
     )
@@ -161,6 +165,13 @@ def drop_days(spark: SparkSession, path: str, days: set[dt.date]) -> None:
             target.getFileSystem(conf).delete(target, True)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -42,21 +42,25 @@ def _rollup_schema_columns(name: str) -> list[str]:
     return R.HOURLY_COLUMNS if ROLLUPS[name][1] else R.SEMI_HOURLY_COLUMNS
 
 
+def _rollup_rows(spark: SparkSession, st: Store, name: str) -> DataFrame:
+    width, count_all = ROLLUPS[name]
+    rows = R.rollup(read_series(spark, st, "sensor_data"), width, count_all)
+    return rows.withColumn(store.DAY, utc_day(F.col("bucket_start")))
+
+
 def read_rollup(spark: SparkSession, st: Store, name: str) -> DataFrame:
-    return spark.read.option("basePath", st.path(name)).parquet(st.path(name))
+    return store.read_days(spark, st.path(name), _rollup_rows(spark, st, name).schema)
 
 
 def backfill_rollup(spark: SparkSession, st: Store, name: str) -> bool:
     """Write rollup ``name`` from all stored readings unless it already exists.
 
-    Returns whether it was written.
+    Returns whether it was written.  Spark marks a finished write, so what an interrupted
+    run left behind is written anew.
     """
-    if store.exists(spark, st.path(name)):
+    if store.exists(spark, f"{st.path(name)}/_SUCCESS"):
         return False
-    width, count_all = ROLLUPS[name]
-    rows = R.rollup(read_series(spark, st, "sensor_data"), width, count_all)
-    rows = rows.withColumn(store.DAY, utc_day(F.col("bucket_start")))
-    store.write_days(rows, st.path(name), ["device_mac_addr", "bucket_start"], mode="errorifexists")
+    store.write_days(_rollup_rows(spark, st, name), st.path(name), ["device_mac_addr", "bucket_start"], whole=True)
     return True
 
 

@@ -21,21 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than there are slots.
-
-    Validation is CPU-heavy per row, so a feed landed as a few large files is
-    round-robin repartitioned once; a feed of many files is left as it is.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed message envelopes as a batch: one row per landed copy, bytes untouched."""
-    return spread(read_table(spark, tables_dir, "messages"))
+    return read_table(spark, tables_dir, "messages")
 
 
 def stream_messages(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake import configure, job_workspace
+from fleetlake.functions.timestamps import utc_day
 from fleetlake.operators import messages as M
 from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
@@ -99,7 +100,26 @@ def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed message once: accepted, accepted but superseded, or its reject reason.
+    """Every landed message once: accepted, accepted but superseded, or its reject reason."""
+    return _outcomes(spark, tables_dir).drop("received_at")
+
+
+def message_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted, superseded and rejected messages per UTC arrival day and message type."""
+    accepted, superseded = F.col("outcome") == "accepted", F.coalesce("superseded", F.lit(False))
+    return (
+        _outcomes(spark, tables_dir)
+        .groupBy(utc_day(F.col("received_at")).alias("day"), "message_type")
+        .agg(
+            F.count_if(accepted & ~superseded).alias("accepted"),
+            F.count_if(accepted & superseded).alias("superseded"),
+            F.count_if(~accepted).alias("rejected"),
+        )
+    )
+
+
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every landed message, with its arrival time.
 
     The winner of each merged key is the latest accepted arrival for that key; readings
     and heartbeats are separate series and never supersede each other.
@@ -115,6 +135,7 @@ def message_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_type",
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
         F.when(accepted, arrival != winner).alias("superseded"),
+        "received_at",
     )
     return out.dropDuplicates(["seq"])
 

@@ -102,3 +102,21 @@ def test_batch_ingest_counts(spark, data_root, folder):
     assert counts["rejects"] == feed_jobs.rejected_messages(spark, tables_dir).count()
     assert counts["sensor_data"] == feed_jobs.merged_readings(spark, tables_dir).count()
     assert counts["device_heartbeats"] == feed_jobs.merged_heartbeats(spark, tables_dir).count()
+
+
+def test_daily_outcomes_add_up_to_all_messages(spark, sf0001):
+    from collections import Counter
+
+    from fleetlake.plans import feed_jobs
+    from fleetlake.sources import read_messages
+
+    arrivals = read_messages(spark, sf0001).selectExpr("seq", "date(received_at) AS day").distinct().collect()
+    day_of = {r["seq"]: r["day"] for r in arrivals}
+    wanted = Counter()
+    for r in feed_jobs.message_outcomes(spark, sf0001).collect():
+        kind = "rejected" if r["outcome"] != "accepted" else "superseded" if r["superseded"] else "accepted"
+        wanted[day_of[r["seq"]], r["message_type"], kind] += 1
+    rows = feed_jobs.message_outcomes_by_day(spark, sf0001).collect()
+    found = {(r["day"], r["message_type"], k): r[k] for r in rows for k in ("accepted", "superseded", "rejected") if r[k]}
+    assert found == dict(wanted)
+    assert sum(found.values()) == len(day_of)

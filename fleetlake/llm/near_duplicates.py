@@ -8,8 +8,10 @@ a band are candidates, and links are confirmed on the full sets.
 Equal sets form one class at once.  In each band every class is compared with one leader,
 so a group of copies costs as many comparisons as it has members.  What the leaders leave
 unconnected inside a band is compared with other leaders, as long as many pairs are open,
-and then pair by pair.  A pair is passed over only if the shingles that occur in no other
-candidate prove it too different, so no link between candidates is lost.
+and then pair by pair.  A pair is passed over only if its odd sketches prove it too
+different: they hold, for each of 1024 slots, whether an odd number of the set's shingles
+falls there, so two sets differ in at least as many shingles as their sketches do in bits.
+No link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from fleetlake.llm.components import connected_components
 BANDS, ROWS = 32, 6  # a pair at similarity 0.8 shares no band with probability 0.00006
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STEP = 1 << 20  # shingles hashed at a time
-SIGNATURE = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>"
+SKETCH_WORDS = 16  # of 64 bits each
+SIGNATURE = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
 
 
 def shingles(text: Column, size: int) -> Column:
@@ -67,6 +70,17 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, coordinates: int) -> np.n
     return out
 
 
+def odd_sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Parity of the number of hashes in each slot; one row of 64-bit words for each set."""
+    mixed = _mix64(hashes, 0xD6E8FEB86659FD93)
+    bits = np.uint64(1) << (mixed & np.uint64(63))
+    word = (mixed >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    out = np.empty((len(starts), SKETCH_WORDS), dtype=np.uint64)
+    for k in range(SKETCH_WORDS):
+        out[:, k] = np.bitwise_xor.reduceat(np.where(word == k, bits, np.uint64(0)), starts)
+    return out
+
+
 def _sign(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
@@ -85,7 +99,9 @@ def _sign_step(batch: pa.RecordBatch, bands: int, rows: int) -> pa.RecordBatch:
     starts = (np.cumsum(sizes) - sizes)[some]
     digest = np.zeros((2, len(sizes)), dtype=np.uint64)
     keys = np.zeros((int(some.sum()), bands), dtype=np.uint64)
+    odd = np.zeros((len(sizes), SKETCH_WORDS), dtype=np.uint64)
     if len(starts):
+        odd[some] = odd_sketches(hashes, starts)
         for i, factor in enumerate((0x94D049BB133111EB, 0x9E3779B97F4A7C15)):
             digest[i, some] = np.add.reduceat(_mix64(hashes, factor), starts)
         for k, row in enumerate(signatures(hashes, starts, bands * rows)):
@@ -93,8 +109,16 @@ def _sign_step(batch: pa.RecordBatch, bands: int, rows: int) -> pa.RecordBatch:
             keys[:, k // rows] = _mix64(band * np.uint64(31) + row + np.uint64(k + 1), 0x94D049BB133111EB)
     offsets = np.concatenate([[0], np.cumsum(np.where(some, bands, 0))]).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
-    columns = [batch.column(0), pa.array(sizes), *[pa.array(x.view(np.int64)) for x in digest], lists]
-    return pa.record_batch(columns, names=["doc_id", "n_shingles", "set_high", "set_low", "bands"])
+    slots = np.arange(0, odd.size + 1, SKETCH_WORDS, dtype=np.int32)
+    sketches = pa.ListArray.from_arrays(pa.array(slots), pa.array(odd.reshape(-1).view(np.int64)))
+    columns = [batch.column(0), pa.array(sizes), *[pa.array(x.view(np.int64)) for x in digest], lists, sketches]
+    return pa.record_batch(columns, names=["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"])
+
+
+def _maybe_similar(one: str, other: str, percent: int) -> Column:
+    """False only for sets that differ too much; both have ``n_shingles`` and ``sketch``."""
+    differing = sum(F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k])) for k in range(SKETCH_WORDS))
+    return differing * (100 + percent) <= (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")) * (100 - percent)
 
 
 def _similar(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -137,19 +161,15 @@ def near_duplicates(
     texts = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
     sets = staged(spark, texts.select(F.col("doc_id").alias("node"), shingles(F.col("text"), shingle_size).alias("hashes")), "sets")
 
-    # Shingles that no other candidate holds can't be shared, which bounds the similarity.
-    owners = sets.select("node", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    single = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("single"))
-    in_band = in_band.join(single, "node", "left").withColumn("common", F.col("n_shingles") - F.coalesce("single", F.lit(0))).drop("single")
-    in_band = in_band.where(F.col("common") * 100 >= F.col("n_shingles") * percent).withColumn("component", F.col("node"))
-    in_band = staged(spark, in_band, "shared-bands")
+    sketches = staged(spark, first.join(wanted, "doc_id").select("node", "n_shingles", "sketch"), "sketches")
+    in_band = in_band.select("node", "band", F.col("node").alias("component"))
 
     links = spark.createDataFrame([], "u long, v long")
     components, turn, open_before = None, 0, None
     while True:
         # Bands that still join several components, with a leader that changes each turn.
         order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        lead = F.min(F.struct(order.alias("o"), "node", "component", "n_shingles", "common"))
+        lead = F.min(F.struct(order.alias("o"), "node", "component"))
         mixed = (
             in_band.groupBy("band")
             .agg(lead.alias("lead"), F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
@@ -160,19 +180,20 @@ def near_duplicates(
             break
         last = turn > 0 and (state["pairs"] <= 16 * state["rows"] or state["pairs"] == open_before)
         open_before = state["pairs"]
+        x, y = sketches.alias("x"), sketches.alias("y")
         if last:
             rest = in_band.join(mixed.select("band"), "band")
-            rest = rest.join(rest.groupBy("node").agg(F.collect_set("band").alias("own")), "node")
+            rest = rest.join(rest.groupBy("node").agg(F.collect_set("band").alias("own")), "node").join(sketches, "node")
             x, y = rest.alias("x"), rest.alias("y")
+            apart = (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
             once = F.array_min(F.array_intersect("x.own", "y.own")) == F.col("x.band")  # not in every band they share
-            pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.node") < F.col("y.node"))).where(once)
+            pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _maybe_similar("x", "y", percent) & once)
+            pairs = pairs.selectExpr("x.node AS u", "y.node AS v")
         else:
-            x, y = mixed.select("band", "lead.*").alias("x"), in_band.alias("y")
-            pairs = x.join(y, F.col("x.band") == F.col("y.band"))
-        most = F.least("x.common", "y.common")
-        close = most * 100 >= (F.col("x.n_shingles") + F.col("y.n_shingles") - most) * percent
-        pairs = pairs.where(F.col("x.component") != F.col("y.component")).where(close)
-        pairs = pairs.selectExpr("x.node AS u", "y.node AS v").distinct()
+            led = in_band.join(mixed.select("band", "lead"), "band").where(F.col("component") != F.col("lead.component"))
+            led = led.selectExpr("lead.node AS u", "node AS v").distinct()
+            pairs = led.join(x, F.col("u") == F.col("x.node")).join(y, F.col("v") == F.col("y.node"))
+            pairs = pairs.where(_maybe_similar("x", "y", percent)).select("u", "v")
         new = staged(spark, _similar(spark, pairs, sets, percent), "similar")
         links = links.unionByName(new)
         components = staged(spark, connected_components(spark, links), "components")

@@ -27,12 +27,13 @@ SEMI_HOURLY_COLUMNS = [
 HOURLY_COLUMNS = [c for c in SEMI_HOURLY_COLUMNS if c != "measurement_count"] + ["measurement_count"]
 
 
-def rollup(readings: DataFrame, width_seconds: int, count_all_rows: bool) -> DataFrame:
+def rollup(readings: DataFrame, width_seconds: int, count_all_rows: bool, unique: bool = False) -> DataFrame:
     """Per device and bucket: average, minimum and maximum of both measures and a count.
 
     ``count_all_rows`` counts every reading; otherwise only readings with a temperature
     are counted.  Identical repeated readings count once.  The readings are shuffled once,
-    on (device, bucket); removing repeats and aggregating both reuse that partitioning.
+    on (device, bucket); removing repeats and aggregating both reuse that partitioning.  Readings
+    known to be ``unique`` per device and time are aggregated before the shuffle.
     """
     width = dt.timedelta(seconds=width_seconds)
     rows = readings.select(
@@ -41,12 +42,13 @@ def rollup(readings: DataFrame, width_seconds: int, count_all_rows: bool) -> Dat
         "temperature",
         "humidity",
         bucket_start(F.col("time"), width_seconds).alias("bucket_start"),
-    ).repartition("device_mac_addr", "bucket_start")
-    distinct = rows.groupBy("device_mac_addr", "bucket_start", "time").agg(
-        F.max("temperature").alias("temperature"), F.max("humidity").alias("humidity")
     )
+    if not unique:
+        rows = rows.repartition("device_mac_addr", "bucket_start").groupBy("device_mac_addr", "bucket_start", "time").agg(
+            F.max("temperature").alias("temperature"), F.max("humidity").alias("humidity")
+        )
     count = F.count(F.lit(1)) if count_all_rows else F.count("temperature")
-    out = distinct.groupBy("device_mac_addr", "bucket_start").agg(
+    out = rows.groupBy("device_mac_addr", "bucket_start").agg(
         count.alias("measurement_count"),
         F.avg("temperature").alias("avg_temperature"),
         F.min("temperature").alias("min_temperature"),
@@ -59,14 +61,14 @@ def rollup(readings: DataFrame, width_seconds: int, count_all_rows: bool) -> Dat
     return out.select(*(SEMI_HOURLY_COLUMNS if not count_all_rows else HOURLY_COLUMNS))
 
 
-def rollup_30min(readings: DataFrame) -> DataFrame:
+def rollup_30min(readings: DataFrame, unique: bool = False) -> DataFrame:
     """30-minute buckets; ``measurement_count`` counts readings with a temperature."""
-    return rollup(readings, SEMI_HOURLY, count_all_rows=False)
+    return rollup(readings, SEMI_HOURLY, count_all_rows=False, unique=unique)
 
 
-def rollup_hourly(readings: DataFrame) -> DataFrame:
+def rollup_hourly(readings: DataFrame, unique: bool = False) -> DataFrame:
     """Hourly buckets; ``measurement_count`` counts all readings."""
-    return rollup(readings, HOURLY, count_all_rows=True)
+    return rollup(readings, HOURLY, count_all_rows=True, unique=unique)
 
 
 def refresh_window(as_of, width_seconds: int, lookback: dt.timedelta = dt.timedelta(days=7)) -> tuple[dt.datetime, dt.datetime]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.health import health_status
 from fleetlake.functions.timestamps import utc_instant
+from fleetlake.operators.rollups import rollup_hourly
 
 READING_COLUMNS = ["device_mac_addr", "time", "temperature", "humidity", "reception_time"]
 HEALTH_COLUMNS = [
@@ -94,7 +95,11 @@ def ordered_by_device(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.col("device_mac_addr").asc())
 
 
-def recent_buckets(rollup: DataFrame, as_of, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
-    """Rollup rows whose bucket started strictly after ``as_of - window``, newest first."""
+def recent_hourly(readings: DataFrame, as_of, window: dt.timedelta = dt.timedelta(hours=24), unique: bool = False) -> DataFrame:
+    """Hourly rows whose bucket started strictly after ``as_of - window``, newest first.
+
+    Older readings lie in no such bucket, so they are left out at the scan.
+    """
     cutoff = utc_instant(as_of) - window
+    rollup = rollup_hourly(readings.where(F.col("time") > F.lit(cutoff)), unique)
     return rollup.where(F.col("bucket_start") > F.lit(cutoff)).orderBy(F.col("bucket_start").desc())

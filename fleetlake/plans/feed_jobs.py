@@ -169,12 +169,12 @@ def messages_to_device_health(spark: SparkSession, tables_dir: str, as_of: dt.da
 
 def messages_to_rollup_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full 30-minute rollup of all readings after the feed is merged in."""
-    return R.rollup_30min(merged_readings(spark, tables_dir))
+    return R.rollup_30min(merged_readings(spark, tables_dir), unique=True)
 
 
 def messages_to_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full hourly rollup of all readings after the feed is merged in."""
-    return R.rollup_hourly(merged_readings(spark, tables_dir))
+    return R.rollup_hourly(merged_readings(spark, tables_dir), unique=True)
 
 
 def messages_to_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -186,4 +186,4 @@ def messages_to_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datet
 def ingest_to_recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """From raw messages to hourly statistics of the 24 hours before ``as_of``, newest first."""
     as_of = as_of or feed_as_of(spark, tables_dir)
-    return V.recent_buckets(R.rollup_hourly(merged_readings(spark, tables_dir)), as_of)
+    return V.recent_hourly(merged_readings(spark, tables_dir), as_of, unique=True)

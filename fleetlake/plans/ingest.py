@@ -147,25 +147,25 @@ def publish_finished(spark: SparkSession, st: Store, series: str, buckets: int)
             spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{marks}/{name}")
 
 
-def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:
-    """Add rejected envelopes to the quarantine, each ``seq`` once across batches.
+def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``rows`` whose ``seq`` is not in ``seen``, a table kept by arrival day.
 
-    A redelivered envelope is identical to the first copy, arrival time included, so it
-    lands in the same arrival day; only the touched days are read and rewritten.
+    A redelivered envelope is identical to the first copy, arrival time included, so only
+    the numbers kept for the arrival days of ``rows`` are read.
     """
-    days = touched_days(rejects, "received_at")
-    if not days:
-        return
-    new = rejects.withColumn(store.DAY, utc_day(F.col("received_at")))
-    old = read_rejects(spark, st).where(F.col(store.DAY).isin(days))
-    combined = old.unionByName(new).dropDuplicates(["seq"])
-    (
-        store.clustered(combined, ["seq"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY)
-        .parquet(st.path("rejects"))
-    )
+    days = touched_days(rows, "received_at")
+    return rows.join(seen.where(F.col(store.DAY).isin(days)).select("seq"), "seq", "left_anti").select(*rows.columns)
+
+
+def _append_by_arrival(rows: DataFrame, path: str) -> None:
+    """Add files to a table kept by arrival day; what it holds is not rewritten."""
+    new = rows.withColumn(store.DAY, utc_day(F.col("received_at"))).dropDuplicates(["seq"])
+    store.clustered(new, ["seq"]).write.mode("append").partitionBy(store.DAY).parquet(path)
+
+
+def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:
+    """Add rejected envelopes to the quarantine, each ``seq`` once across batches."""
+    _append_by_arrival(without_seen(rejects, read_rejects(spark, st)), st.path("rejects"))
 
 
 OUTCOMES_SCHEMA = StructType(
@@ -196,20 +196,8 @@ def record_outcomes(spark: SparkSession, st: Store, judged: DataFrame) -> None:
         "device_mac_addr",
         "registered",
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
-        utc_day(F.col("received_at")).alias(store.DAY),
-    )
-    days = touched_days(judged, "received_at")
-    if not days:
-        return
-    old = read_outcomes(spark, st).where(F.col(store.DAY).isin(days))
-    combined = old.unionByName(new).dropDuplicates(["seq"])
-    (
-        store.clustered(combined, ["seq"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(store.DAY)
-        .parquet(st.path("outcomes"))
     )
+    _append_by_arrival(without_seen(new, read_outcomes(spark, st)), st.path("outcomes"))
 
 
 def ingest_batch(
@@ -224,11 +212,14 @@ def ingest_batch(
     """Judge ``messages`` against ``devices`` and merge the outcome into the store.
 
     With ``keep_outcomes`` the outcome of every message is also kept in ``outcomes``.
+    A message that an earlier batch rejected stays rejected when it is delivered again, even
+    if its device has been registered since.
 
     Returns the judged messages (persisted; the caller may unpersist them).  The judged
     batch is read three times, for the two series and the rejects, so it is persisted
     once; lost blocks are recomputed from the batch's own files.
     """
+    messages = without_seen(messages, read_rejects(spark, st))
     judged = M.classify(messages, devices, root=root, registry_by_arrival=registry_by_arrival)
     # Envelope bytes are kept only for rejects, the one output that needs them.
     rejected_only = F.col("reason").isNotNull()
@@ -241,9 +232,9 @@ def ingest_batch(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     merge_into_store(spark, st, "sensor_data", M.accepted_readings(judged))
     merge_into_store(spark, st, "device_heartbeats", M.accepted_heartbeats(judged))
-    append_rejects(spark, st, M.rejected(judged))
     if keep_outcomes:
         record_outcomes(spark, st, judged)
+    append_rejects(spark, st, M.rejected(judged))  # last: a replay passes over what is in there
     return judged
 
 

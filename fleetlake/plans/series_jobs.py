@@ -64,7 +64,7 @@ def rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Hourly rows whose bucket started in the 24 hours before ``as_of``, newest first."""
     as_of = as_of or snapshot_as_of(spark, tables_dir)
-    return V.recent_buckets(rollup_hourly(spark, tables_dir), as_of)
+    return V.recent_hourly(_series(spark, tables_dir, "sensor_data"), as_of)
 
 
 def time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _rollup_schema_columns(name: str) -> list[str]:
 
 def _rollup_rows(spark: SparkSession, st: Store, name: str) -> DataFrame:
     width, count_all = ROLLUPS[name]
-    rows = R.rollup(read_series(spark, st, "sensor_data"), width, count_all)
+    rows = R.rollup(read_series(spark, st, "sensor_data"), width, count_all, unique=True)
     return rows.withColumn(store.DAY, utc_day(F.col("bucket_start")))
 
 
@@ -77,7 +77,7 @@ def refresh_rollup(spark: SparkSession, st: Store, name: str, as_of) -> None:
     last = hi - dt.timedelta(microseconds=1)
     days = [lo.date() + dt.timedelta(days=i) for i in range((last.date() - lo.date()).days + 1)]
     readings = store.time_range(read_series(spark, st, "sensor_data"), lo, hi)
-    fresh = R.rollup(readings, width, count_all)
+    fresh = R.rollup(readings, width, count_all, unique=True)
     prior = read_rollup(spark, st, name).where(F.col(store.DAY).isin(days))
     kept = prior.where((F.col("bucket_start") < F.lit(lo)) | (F.col("bucket_start") >= F.lit(hi))).drop(store.DAY)
     out = kept.unionByName(fresh).withColumn(store.DAY, utc_day(F.col("bucket_start")))

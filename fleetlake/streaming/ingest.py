@@ -22,42 +22,26 @@ from fleetlake.plans import store
 from fleetlake.plans.ingest import Store, ingest_batch, read_series, touched_days
 from fleetlake.sources import stream_messages
 
-BATCH = "batch_id"
+VERSION = "version"
 # Per-device latest tables kept current by the stream, and the series each follows.
 LATEST_TABLES = {"latest_readings": "sensor_data", "latest_heartbeats": "device_heartbeats"}
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the versions of a latest table (metadata listing only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}="))
-
-
-def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).where(F.col(BATCH) == F.lit(version)).drop(BATCH)
-
-
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(version).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+def _versions(spark: SparkSession, path: str) -> tuple[list[int], int]:
+    """The completely written versions of a latest table, and the next free number."""
+    numbers = sorted(int(n.split("=", 1)[1]) for n in store.folders(spark, path) if n.startswith(f"{VERSION}="))
+    done = [n for n in numbers if store.exists(spark, f"{path}/{VERSION}={n}/_SUCCESS")]
+    return done, numbers[-1] + 1 if numbers else 0
+
+
+def _read_version(spark: SparkSession, path: str, series: str, version: int) -> DataFrame:
+    return spark.read.schema(schemas.SERIES_SCHEMAS[series]).parquet(f"{path}/{VERSION}={version}")
 
 
-def _drop_version(spark: SparkSession, path: str, version: int) -> None:
+def _drop_version(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{BATCH}={version}")
-    target.getFileSystem(conf).delete(target, True)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def _empty(spark: SparkSession, series: str) -> DataFrame:
@@ -66,32 +50,31 @@ def _empty(spark: SparkSession, series: str) -> DataFrame:
 
 def read_latest(spark: SparkSession, st: Store, name: str) -> DataFrame:
     """The current version of a per-device latest table (empty before any row arrived)."""
-    path = st.path(name)
-    versions = _versions(spark, path)
-    if not versions:
-        return _empty(spark, LATEST_TABLES[name])
-    return _read_version(spark, path, versions[-1])
+    series = LATEST_TABLES[name]
+    done, _ = _versions(spark, st.path(name))
+    return _read_version(spark, st.path(name), series, done[-1]) if done else _empty(spark, series)
 
 
 def init_latest(spark: SparkSession, st: Store) -> None:
-    """Version -1 of the latest tables, from the series as they are in the store."""
+    """The first version of the latest tables, from the series as they are in the store."""
     for name, series in LATEST_TABLES.items():
-        if not _versions(spark, st.path(name)):
+        done, free = _versions(spark, st.path(name))
+        if not done:
             rows = store.select_series(read_series(spark, st, series), series)
-            _write_version(V.latest_per_device(rows), st.path(name), -1)
+            V.latest_per_device(rows).write.parquet(f"{st.path(name)}/{VERSION}={free}")
 
 
-def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame, batch_id: int) -> None:
+def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame, made: list[str]) -> None:
     """Fold the merged rows of the keys a micro-batch touched into a latest table.
 
     The merged row of a touched key is final for that key, so it replaces the previous
-    latest row on equal time (a correction) and wins on greater time.  The base is the
-    newest version below ``batch_id``, so a replayed batch rewrites the same version; only
-    the two newest versions are kept.
+    latest row on equal time (a correction) and wins on greater time.  Folding a replayed
+    batch in again therefore changes nothing, and versions are numbered by the store, whatever
+    checkpoint the stream has.  ``made`` lists the versions this run wrote; all but its two
+    newest are removed.
     """
     series, path = LATEST_TABLES[name], st.path(name)
-    earlier = [v for v in _versions(spark, path) if v < batch_id]
-    base = _read_version(spark, path, earlier[-1]) if earlier else _empty(spark, series)
+    base, (_, free) = read_latest(spark, st, name), _versions(spark, path)
     # Only a key at or after its device's current latest time can become the latest row, so
     # late arrivals and old corrections never make the job read their days.
     current = base.select("device_mac_addr", F.col("time").alias("_latest_time"))
@@ -107,9 +90,10 @@ def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame
     candidates = base.withColumn("_fresh", F.lit(0)).unionByName(touched.withColumn("_fresh", F.lit(1)))
     order = Window.partitionBy("device_mac_addr").orderBy(F.col("time").desc(), F.col("_fresh").desc())
     latest = candidates.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
-    _write_version(latest.drop("_rank", "_fresh"), path, batch_id)
-    for old in earlier[:-1]:
-        _drop_version(spark, path, old)
+    made.append(f"{path}/{VERSION}={free}")
+    latest.drop("_rank", "_fresh").write.parquet(made[-1])
+    while len(made) > 2:
+        _drop_version(spark, made.pop(0))
 
 
 def run_stream_ingest(
@@ -121,25 +105,28 @@ def run_stream_ingest(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     registry_by_arrival: bool = False,
+    interval: str | None = None,
 ) -> None:
     """Ingest every message file in ``landing_dir`` not yet processed, then stop.
 
+    With ``interval`` (such as ``"30 seconds"``) keep running instead, and look for new files
+    that often.
+
     ``read_devices`` is called once per micro-batch to re-read the registry.  Progress is
     kept in ``checkpoint``; running again resumes after the last committed micro-batch.
-    Use ``trigger(processingTime=...)`` instead of this helper for an always-on stream;
-    the per-batch function is :func:`process_batch`.
     """
     configure(spark)
     init_latest(spark, st)
+    made: dict[str, list[str]] = {name: [] for name in LATEST_TABLES}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, st, batch, read_devices(), batch_id, registry_by_arrival)
+        process_batch(spark, st, batch, read_devices(), made, registry_by_arrival)
 
     query = (
         stream_messages(spark, landing_dir, file_glob, max_files_per_trigger)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
@@ -150,12 +137,15 @@ def process_batch(
     st: Store,
     batch: DataFrame,
     devices: DataFrame,
-    batch_id: int,
+    made: dict[str, list[str]],
     registry_by_arrival: bool = False,
 ) -> None:
-    """Ingest one micro-batch and bring the latest tables up to date."""
+    """Ingest one micro-batch and bring the latest tables up to date.
+
+    ``made`` keeps, for each latest table, the versions that this run wrote.
+    """
     judged = ingest_batch(spark, st, batch, devices, registry_by_arrival=registry_by_arrival, keep_outcomes=True)
     accepted = judged.where(F.col("reason").isNull())
-    update_latest(spark, st, "latest_readings", accepted.where(F.col("branch") == "reading"), batch_id)
-    update_latest(spark, st, "latest_heartbeats", accepted.where(F.col("branch") == "heartbeat"), batch_id)
+    update_latest(spark, st, "latest_readings", accepted.where(F.col("branch") == "reading"), made["latest_readings"])
+    update_latest(spark, st, "latest_heartbeats", accepted.where(F.col("branch") == "heartbeat"), made["latest_heartbeats"])
     judged.unpersist()

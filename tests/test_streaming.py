@@ -8,11 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators import messages as M
 from fleetlake.operators import views as V
 from fleetlake.plans.feed_jobs import merged_heartbeats, merged_readings
 from fleetlake.plans.ingest import Store, bootstrap_series, ingest_batch, read_rejects, read_series
 from fleetlake.sources import read_table
 from fleetlake.streaming.ingest import read_latest, run_stream_ingest
+from tests.helpers import heartbeat, mac, reading, registry, tables, ts
 
 SERIES = ["sensor_data", "device_heartbeats"]
 
@@ -115,3 +117,30 @@ def test_unreadable_registry_fails_the_batch_and_the_rerun_resumes(spark, tables
         run_stream_ingest(spark, st, f"{landing}/*", broken, checkpoint, file_glob="*.parquet")
     _stream(spark, st, f"{landing}/*", tables_dir, checkpoint, max_files_per_trigger=1)
     assert _snapshot(spark, st) == batch_snapshot[1]
+
+
+def test_a_rejected_message_stays_rejected_after_registration(spark):
+    # Messages made up for the test: one device is registered only before the redelivery.
+    arrival = ts("2024-01-15T10:00:05")
+    feed = [(f"iot/sensor/{mac(99)}/data", reading(mac(99)), arrival, 1), (f"iot/sensor/{mac(10)}/data", reading(mac(10)), arrival, 2)]
+    folder = tables(spark, messages=feed, **registry())
+    messages, devices = read_table(spark, folder, "messages"), read_table(spark, folder, "devices")
+    st = Store(tempfile.mkdtemp(prefix="fleetlake-store-"))
+    ingest_batch(spark, st, messages, devices, root="iot").unpersist()
+    before = _snapshot(spark, st)
+    assert before["rejects"] == [1] and len(before["sensor_data"]) == 1
+    registered = devices.unionByName(devices.limit(1).withColumn("device_mac_addr", F.lit(mac(99))))
+    ingest_batch(spark, st, messages, registered, root="iot").unpersist()
+    assert _snapshot(spark, st) == before
+
+
+def test_latest_tables_survive_a_second_checkpoint(spark):
+    # Messages made up for the test: each feed reaches the store with its own checkpoint.
+    st = Store(tempfile.mkdtemp(prefix="fleetlake-store-"))
+    for seq, device in enumerate([mac(10), mac(11), mac(12)]):
+        at = ts("2024-01-15T10:00:05")
+        feed = [(f"{M.DEFAULT_ROOT}/sensor/{device}/data", reading(device), at, 2 * seq), (f"{M.DEFAULT_ROOT}/sensor/{device}/heartbeat", heartbeat(device), at, 2 * seq + 1)]
+        folder = tables(spark, messages=feed, **registry())
+        _stream(spark, st, f"{folder}/messages.parquet", folder, tempfile.mkdtemp(prefix="ckpt-"))
+        for name in ("latest_readings", "latest_heartbeats"):
+            assert read_latest(spark, st, name).count() == seq + 1

@@ -61,33 +61,20 @@ def pretty_size(size: Column) -> Column:
     return out
 
 
-def data_file_bytes(spark: SparkSession, path: str) -> int:
-    """Summed size of the data files of a table: a metadata listing, no data is read.
+def table_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of the data files of each stored table and of all four, with readable sizes.
 
-    Files and folders whose names start with ``_`` or ``.`` (commit markers, checksums)
-    are not data, as for Spark's own file index.
+    Only the files' listed lengths are used, their content is not read.  Files and folders
+    whose names start with ``_`` or ``.`` (commit markers, checksums) are not data.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    total = 0
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        relative = status.getPath().toUri().getPath()[len(root.toUri().getPath()) :]
-        if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
-            total += status.getLen()
-    return total
-
-
-def table_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes of the data files of each stored table and of all four, with readable sizes."""
     configure(spark)
-    sizes = [(name, data_file_bytes(spark, table_path(tables_dir, name))) for name in STORED_TABLES]
-    sizes.append(("total", sum(size for _, size in sizes)))
-    out = spark.createDataFrame(sizes, "table_name string, bytes bigint")
-    return out.select("table_name", "bytes", pretty_size(F.col("bytes")).alias("pretty"))
+    files = None
+    for name in STORED_TABLES:
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(tables_dir, name))
+        one = listed.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).select(F.lit(name).alias("table_name"), "bytes")
+        files = one if files is None else files.unionByName(one)
+    total = files.agg(F.sum("bytes").alias("bytes")).select(F.lit("total").alias("table_name"), "bytes")
+    return files.unionByName(total).select("table_name", "bytes", pretty_size(F.col("bytes")).alias("pretty"))
 
 
 # Reference SQL (DuckDB dialect) for the row counts SQL sees under each registered name.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Column length limits of the registry and series schemas, in characters.
@@ -86,19 +87,38 @@ def seed_devices(
     return added, invalid
 
 
-def _rule(rows: DataFrame, table: str, rule: str, column: str) -> DataFrame:
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.to_json(F.struct(*rows.columns)).alias("row"),
+def _violations(rows: DataFrame, table: str, columns: list[str], broken: Column) -> DataFrame:
+    """One row for each rule in ``broken``, an array of ``(rule, column_name)``, with the row as JSON."""
+    return rows.withColumn("_broken", F.explode(broken)).select(
+        F.lit(table).alias("table_name"), "_broken.rule", "_broken.column_name", F.to_json(F.struct(*columns)).alias("row")
     )
 
 
-def _duplicates(df: DataFrame, keys: list[str]) -> DataFrame:
+def _named(rule: str, column: str) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+
+
+def _row_rules(
+    df: DataFrame, table: str, required: list[str], limits: dict[str, int], child: str | None = None, parents: DataFrame | None = None
+) -> DataFrame:
+    """Not-null, length and foreign-key violations of a table, found in one pass over it.
+
+    ``parents`` has one column, the values that ``child`` may have.
+    """
+    rules = [F.when(F.col(c).isNull(), _named("not_null", c)) for c in required]
+    rules += [F.when(F.length(c) > most, _named("too_long", c)) for c, most in limits.items()]
+    rows = df
+    if child is not None:
+        known = parents.toDF("_parent").where("_parent IS NOT NULL").distinct()
+        rows = df.join(known, F.col(child) == F.col("_parent"), "left")
+        rules.append(F.when(F.col(child).isNotNull() & F.col("_parent").isNull(), _named("unknown_parent", child)))
+    return _violations(rows, table, df.columns, F.array_compact(F.array(*rules)))
+
+
+def _duplicates(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Every row whose key occurs more than once, identical copies included."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    return df.join(counts, keys, "left_semi")
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    return _violations(df.join(repeated, keys, "left_semi"), table, df.columns, F.array(_named("duplicate_key", ",".join(keys))))
 
 
 def integrity_violations(
@@ -109,41 +129,19 @@ def integrity_violations(
     One row per offending row and rule: ``table_name``, ``rule``, ``column_name`` and the
     row as JSON.  Nothing is repaired.
     """
+    mac, registered = "device_mac_addr", devices.select("device_mac_addr")
     checks = [
-        _rule(sites.where(F.col("site_ref").isNull()), "sites", "not_null", "site_ref"),
-        _rule(sites.where(F.length("site_ref") > SITE_REF_MAX), "sites", "too_long", "site_ref"),
-        _rule(sites.where(F.length("site_name") > SITE_NAME_MAX), "sites", "too_long", "site_name"),
-        _rule(_duplicates(sites, ["id"]), "sites", "duplicate_key", "id"),
-        _rule(_duplicates(sites, ["site_ref"]), "sites", "duplicate_key", "site_ref"),
-        _rule(devices.where(F.col("device_mac_addr").isNull()), "devices", "not_null", "device_mac_addr"),
-        _rule(devices.where(F.length("device_mac_addr") > MAC_MAX), "devices", "too_long", "device_mac_addr"),
-        _rule(_duplicates(devices, ["id"]), "devices", "duplicate_key", "id"),
-        _rule(_duplicates(devices, ["device_mac_addr"]), "devices", "duplicate_key", "device_mac_addr"),
-        _rule(
-            devices.where(F.col("site_ref").isNotNull()).join(sites.select("site_ref"), "site_ref", "left_anti"),
-            "devices",
-            "unknown_parent",
-            "site_ref",
-        ),
+        _row_rules(sites, "sites", ["site_ref"], {"site_ref": SITE_REF_MAX, "site_name": SITE_NAME_MAX}),
+        _duplicates(sites, "sites", ["id"]),
+        _duplicates(sites, "sites", ["site_ref"]),
+        _row_rules(devices, "devices", [mac], {mac: MAC_MAX}, "site_ref", sites.select("site_ref")),
+        _duplicates(devices, "devices", ["id"]),
+        _duplicates(devices, "devices", [mac]),
     ]
-    registered = devices.select("device_mac_addr").where(F.col("device_mac_addr").isNotNull()).distinct()
     for name, series in (("sensor_data", readings), ("device_heartbeats", heartbeats)):
-        checks += [
-            _rule(series.where(F.col("time").isNull()), name, "not_null", "time"),
-            _rule(series.where(F.col("device_mac_addr").isNull()), name, "not_null", "device_mac_addr"),
-            _rule(series.where(F.length("device_mac_addr") > MAC_MAX), name, "too_long", "device_mac_addr"),
-            _rule(_duplicates(series, ["device_mac_addr", "time"]), name, "duplicate_key", "device_mac_addr,time"),
-            _rule(
-                series.where(F.col("device_mac_addr").isNotNull()).join(registered, "device_mac_addr", "left_anti"),
-                name,
-                "unknown_parent",
-                "device_mac_addr",
-            ),
-        ]
-    out = checks[0]
-    for check in checks[1:]:
-        out = out.unionByName(check)
-    return out
+        checks.append(_row_rules(series, name, ["time", mac], {mac: MAC_MAX}, mac, registered))
+        checks.append(_duplicates(series, name, [mac, "time"]))
+    return reduce(DataFrame.unionByName, checks)
 
 
 def integrity_summary(violations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake import configure
 from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
-from fleetlake.plans.inputs import snapshot_as_of, table
+from fleetlake.plans.inputs import table
 from fleetlake.sources.tables import table_path
 
 STORED_TABLES = ["sites", "devices", "sensor_data", "device_heartbeats"]
@@ -32,9 +32,9 @@ def register_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) ->
     return STORED_TABLES + VIEW_NAMES
 
 
-def sql_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def sql_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Register every table and view by name and count the rows SQL sees under each."""
-    names = register_views(spark, tables_dir, as_of or snapshot_as_of(spark, tables_dir))
+    names = register_views(spark, tables_dir, as_of)
     counts = [spark.sql(f"SELECT '{n}' AS name, COUNT(*) AS row_count FROM {n}") for n in names]
     out = counts[0]
     for more in counts[1:]:

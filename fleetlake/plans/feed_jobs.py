@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import configure, job_workspace
@@ -30,7 +30,7 @@ from fleetlake.plans.ingest import (
     read_series,
     store_counts,
 )
-from fleetlake.plans.inputs import feed_as_of, table
+from fleetlake.plans.inputs import table
 from fleetlake.schemas import HEARTBEAT_VALUES, READING_VALUES
 
 
@@ -122,22 +122,25 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of every landed message, with its arrival time.
 
     The winner of each merged key is the latest accepted arrival for that key; readings
-    and heartbeats are separate series and never supersede each other.
+    and heartbeats are separate series and never supersede each other.  Winners are found by
+    an aggregation that combines before its shuffle and joined back by ``seq``, so a key that
+    many messages share is never gathered in one task.
     """
-    judged = _judged(spark, tables_dir)
+    path = f"{job_workspace(spark, 'outcomes')}/judged"
+    judged = _judged(spark, tables_dir).select("seq", "received_at", "message_type", "reason", "branch", "device_mac_addr", "time")
+    judged.write.parquet(path)  # judged once, read twice
+    judged = spark.read.schema(judged.schema).parquet(path)
     accepted = F.col("reason").isNull()
-    arrival = F.struct("received_at", "seq")
-    # Rejected messages have no key; each gets its own window group so they never pile up.
-    key = Window.partitionBy("branch", "device_mac_addr", "time", F.when(~accepted, F.col("seq")))
-    winner = F.max(F.when(accepted, arrival)).over(key)
-    out = judged.select(
+    last = F.max(F.struct("received_at", "seq")).alias("last")
+    winners = judged.where(accepted).groupBy("branch", "device_mac_addr", "time").agg(last)
+    winners = winners.select(F.col("last.seq").alias("seq"), F.lit(True).alias("won"))
+    return judged.dropDuplicates(["seq"]).join(winners, "seq", "left").select(
         "seq",
         "message_type",
         F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
-        F.when(accepted, arrival != winner).alias("superseded"),
+        F.when(accepted, F.col("won").isNull()).alias("superseded"),
         "received_at",
     )
-    return out.dropDuplicates(["seq"])
 
 
 def stamp_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,9 +164,8 @@ def messages_to_latest_readings(spark: SparkSession, tables_dir: str) -> DataFra
     return V.latest_readings(merged_readings(spark, tables_dir))
 
 
-def messages_to_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def messages_to_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Device health at ``as_of`` after the feed's heartbeats are merged in."""
-    as_of = as_of or feed_as_of(spark, tables_dir)
     return V.device_health(merged_heartbeats(spark, tables_dir), as_of)
 
 
@@ -177,13 +179,11 @@ def messages_to_rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.rollup_hourly(merged_readings(spark, tables_dir), unique=True)
 
 
-def messages_to_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def messages_to_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Readings per device in the 24 hours before ``as_of`` after the feed is merged in."""
-    as_of = as_of or feed_as_of(spark, tables_dir)
     return V.device_counts_since(merged_readings(spark, tables_dir), as_of)
 
 
-def ingest_to_recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def ingest_to_recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """From raw messages to hourly statistics of the 24 hours before ``as_of``, newest first."""
-    as_of = as_of or feed_as_of(spark, tables_dir)
     return V.recent_hourly(merged_readings(spark, tables_dir), as_of, unique=True)

@@ -25,6 +25,8 @@ from fleetlake.operators import messages as M
 from fleetlake.operators.merge import merge_series
 from fleetlake.plans import store
 
+# The first days kept by retention runs over a series; the latest day holds.
+RETAINED = "first_kept date"
 SERIES_KEYS = ["device_mac_addr", "time"]
 # Clustering of a stored series inside a day: bucket, then device and time.
 SERIES_ORDER = [store.BUCKET, *SERIES_KEYS]
@@ -48,11 +50,19 @@ class Store:
 
 
 def read_series(spark: SparkSession, st: Store, series: str) -> DataFrame:
-    """A stored series with ``seq`` and ``day``; empty when nothing was written yet."""
+    """A stored series with ``seq`` and ``day``; empty when nothing was written yet.
+
+    Days that retention has expired are not read.
+    """
     schema = store.stored_schema(series)
     if not store.exists(spark, st.path(series)):
         return spark.createDataFrame([], schema)
-    return store.read_days(spark, st.path(series), schema)
+    rows = store.read_days(spark, st.path(series), schema)
+    retained = st.path(f"retained/{series}")
+    if store.exists(spark, retained):
+        first_kept = spark.read.schema(RETAINED).parquet(retained).agg(F.max("first_kept")).first()[0]
+        rows = rows.where(F.col(store.DAY) >= F.lit(first_kept)) if first_kept else rows
+    return rows
 
 
 def read_rejects(spark: SparkSession, st: Store) -> DataFrame:

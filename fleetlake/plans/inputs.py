@@ -1,51 +1,18 @@
-"""The inputs of the packaged jobs: a folder of tables and the instants jobs judge time at.
+"""The inputs of the packaged jobs: a folder holding one Parquet table per name.
 
-The packaged jobs take ``(spark, tables_dir)``: ``tables_dir`` holds one Parquet table per
-name (``messages``, ``sites``, ``devices``, ``sensor_data``, ``device_heartbeats``,
-``site_inserts``, ``device_inserts``).
-
-Time-dependent jobs judge at an instant ``as_of``.  When it is not given it is taken from
-the landed feed, never from the wall clock, so reruns give the same answer: the stored
-series are a snapshot taken when the feed starts (midnight UTC of its first arrival), and
-jobs that merge or maintain the feed run at the midnight after its last arrival.
+The names are ``messages``, ``sites``, ``devices``, ``sensor_data``, ``device_heartbeats``,
+``site_inserts`` and ``device_inserts``.  Jobs that judge time take the instant as an argument,
+never from the wall clock, so reruns give the same answer.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.sources import read_messages, read_table
 
-_FEED_WINDOWS: dict[str, tuple[dt.datetime, dt.datetime]] = {}
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name == "messages":
         return read_messages(spark, tables_dir)
     return read_table(spark, tables_dir, name)
-
-
-def feed_window(spark: SparkSession, tables_dir: str) -> tuple[dt.datetime, dt.datetime]:
-    """(midnight of the feed's first arrival day, midnight after its last arrival day)."""
-    if tables_dir not in _FEED_WINDOWS:
-        row = read_table(spark, tables_dir, "messages").agg(
-            F.unix_seconds(F.date_trunc("DAY", F.min("received_at"))).alias("first"),
-            F.unix_seconds(F.date_trunc("DAY", F.max("received_at"))).alias("last"),
-        ).first()
-        start = dt.datetime.fromtimestamp(row["first"], tz=dt.timezone.utc)
-        end = dt.datetime.fromtimestamp(row["last"], tz=dt.timezone.utc) + dt.timedelta(days=1)
-        _FEED_WINDOWS[tables_dir] = (start, end)
-    return _FEED_WINDOWS[tables_dir]
-
-
-def snapshot_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """Instant the stored series were captured at: the start of the landed feed."""
-    return feed_window(spark, tables_dir)[0]
-
-
-def feed_as_of(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """Instant after the whole landed feed: the midnight following its last arrival."""
-    return feed_window(spark, tables_dir)[1]

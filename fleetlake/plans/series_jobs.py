@@ -1,7 +1,6 @@
 """Dashboard jobs over the stored series: latest rows, health, rollups and site views.
 
-Views judged in time use the snapshot instant of :mod:`fleetlake.plans.inputs` unless an
-``as_of`` is given.
+Views judged in time take the instant ``as_of``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from fleetlake import configure
 from fleetlake.functions.timestamps import bucket_end, bucket_start
 from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
-from fleetlake.plans.inputs import snapshot_as_of, table
+from fleetlake.plans.inputs import table
 
 
 def _series(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,27 +27,27 @@ def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.latest_readings(_series(spark, tables_dir, "sensor_data"))
 
 
-def device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Each device's latest heartbeat with its health status at ``as_of``."""
     heartbeats = _series(spark, tables_dir, "device_heartbeats")
-    return V.device_health(heartbeats, as_of or snapshot_as_of(spark, tables_dir))
+    return V.device_health(heartbeats, as_of)
 
 
-def health_status(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def health_status(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Health status of every stored heartbeat by its age at ``as_of``."""
     heartbeats = _series(spark, tables_dir, "device_heartbeats")
-    return V.heartbeat_status(heartbeats, as_of or snapshot_as_of(spark, tables_dir))
+    return V.heartbeat_status(heartbeats, as_of)
 
 
-def health_status_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def health_status_counts(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Devices per health status at ``as_of``."""
     return V.health_status_counts(device_health(spark, tables_dir, as_of))
 
 
-def device_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def device_counts_24h(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Distinct readings per device in the 24 hours before ``as_of``, no upper bound."""
     readings = _series(spark, tables_dir, "sensor_data")
-    return V.device_counts_since(readings, as_of or snapshot_as_of(spark, tables_dir))
+    return V.device_counts_since(readings, as_of)
 
 
 def rollup_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +60,8 @@ def rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rollup_hourly(_series(spark, tables_dir, "sensor_data"))
 
 
-def recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def recent_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Hourly rows whose bucket started in the 24 hours before ``as_of``, newest first."""
-    as_of = as_of or snapshot_as_of(spark, tables_dir)
     return V.recent_hourly(_series(spark, tables_dir, "sensor_data"), as_of)
 
 
@@ -96,7 +94,7 @@ def ordered_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.ordered_by_device(latest_readings(spark, tables_dir))
 
 
-def ordered_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def ordered_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Device health in device order."""
     return V.ordered_by_device(device_health(spark, tables_dir, as_of))
 
@@ -108,7 +106,7 @@ def latest_readings_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sited.select("site_ref", "site_name", "device_mac_addr", "time", "temperature", "humidity")
 
 
-def device_health_by_site(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def device_health_by_site(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Devices per site and health status."""
     health = V.with_site(device_health(spark, tables_dir, as_of), table(spark, tables_dir, "devices"))
     return health.groupBy("site_ref", "health_status").agg(F.count(F.lit(1)).alias("devices"))
@@ -125,7 +123,7 @@ def attach_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect, tables registered under their names) stating what the
 # jobs above return.  Instants are in microseconds since the epoch; the snapshot instant
-# is midnight UTC of the feed's first arrival, as in fleetlake.plans.inputs.
+# is midnight UTC of the feed's first arrival.
 SNAPSHOT_US_SQL = """(SELECT m - (((m % 86400000000) + 86400000000) % 86400000000)
    FROM (SELECT epoch_us(min(received_at)) AS m FROM messages))"""
 

@@ -120,51 +120,6 @@ def time_range(df: DataFrame, t_from, t_to, time_col: str = "time") -> DataFrame
     )
 
 
-def day_folders(spark: SparkSession, path: str) -> list[tuple[dt.date, str]]:
-    """The ``day=`` folders of a table with their dates (metadata listing only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{DAY}="):
-            try:
-                out.append((dt.date.fromisoformat(name[len(DAY) + 1 :]), status.getPath().toString()))
-            except ValueError:
-                continue
-    return out
-
-
-def drop_days_before(spark: SparkSession, path: str, first_kept: dt.date) -> list[dt.date]:
-    """Delete the day folders of a table written by this package that lie before ``first_kept``.
-
-    Only folders named ``day=YYYY-MM-DD`` directly under ``path`` are touched.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dropped = []
-    for day, folder in day_folders(spark, path):
-        if day < first_kept:
-            target = jvm.org.apache.hadoop.fs.Path(folder)
-            target.getFileSystem(conf).delete(target, True)
-            dropped.append(day)
-    return sorted(dropped)
-
-
-def drop_days(spark: SparkSession, path: str, days: set[dt.date]) -> None:
-    """Delete the given ``day=`` folders of a table written by this package."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for day, folder in day_folders(spark, path):
-        if day in days:
-            target = jvm.org.apache.hadoop.fs.Path(folder)
-            target.getFileSystem(conf).delete(target, True)
-
-
 def folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``; none if it does not exist."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,8 +19,8 @@ from fleetlake.operators import messages as M
 from fleetlake.operators import rollups as R
 from fleetlake.plans import store
 from fleetlake.plans.feed_jobs import bootstrap_store
-from fleetlake.plans.ingest import Store, merge_into_store, read_series
-from fleetlake.plans.inputs import feed_as_of, snapshot_as_of, table
+from fleetlake.plans.ingest import RETAINED, Store, merge_into_store, read_series
+from fleetlake.plans.inputs import table
 
 ROLLUPS = {
     "sensor_data_semi_hourly": (R.SEMI_HOURLY, False),
@@ -49,7 +49,8 @@ def _rollup_rows(spark: SparkSession, st: Store, name: str) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, st: Store, name: str) -> DataFrame:
-    return store.read_days(spark, st.path(name), _rollup_rows(spark, st, name).schema)
+    rows = store.read_days(spark, st.path(name), _rollup_rows(spark, st, name).schema)
+    return rows.where(F.col("bucket_start").isNotNull())  # see refresh_rollup
 
 
 def backfill_rollup(spark: SparkSession, st: Store, name: str) -> bool:
@@ -81,18 +82,21 @@ def refresh_rollup(spark: SparkSession, st: Store, name: str, as_of) -> None:
     prior = read_rollup(spark, st, name).where(F.col(store.DAY).isin(days))
     kept = prior.where((F.col("bucket_start") < F.lit(lo)) | (F.col("bucket_start") >= F.lit(hi))).drop(store.DAY)
     out = kept.unionByName(fresh).withColumn(store.DAY, utc_day(F.col("bucket_start")))
-    # A dynamic overwrite leaves a day without output rows as it was, so a window day whose
-    # buckets all vanished is dropped explicitly.  At most eight day values are collected.
-    written = {row[0] for row in out.select(store.DAY).distinct().collect()}
-    store.write_days(out, st.path(name), ["device_mac_addr", "bucket_start"])
-    store.drop_days(spark, st.path(name), {d for d in days if d not in written})
+    # A dynamic overwrite leaves a day without output rows as it was.  A row without a bucket
+    # for each window day, which readers pass over, replaces also days whose buckets all vanished.
+    empty = spark.createDataFrame([(d,) for d in days], f"{store.DAY} date")
+    store.write_days(out.unionByName(empty, allowMissingColumns=True), st.path(name), ["device_mac_addr", "bucket_start"])
 
 
 def retain(spark: SparkSession, st: Store, series: str, as_of, months: int) -> dt.date:
-    """Drop the whole UTC days of a stored series that lie before ``as_of - months``."""
-    cutoff = months_before(utc_instant(as_of), months)
-    store.drop_days_before(spark, st.path(series), cutoff.date())
-    return cutoff.date()
+    """Expire the whole UTC days of a stored series that lie before ``as_of - months``.
+
+    The first day kept is recorded with the store, and :func:`read_series` reads no earlier
+    one.  No file is deleted: the ``day=`` folders before the returned day are free to go.
+    """
+    first_kept = months_before(utc_instant(as_of), months).date()
+    spark.createDataFrame([(first_kept,)], RETAINED).coalesce(1).write.mode("append").parquet(st.path(f"retained/{series}"))
+    return first_kept
 
 
 def _rollup_result(spark: SparkSession, st: Store, name: str) -> DataFrame:
@@ -109,35 +113,30 @@ def write_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _range(spark: SparkSession, tables_dir: str, series: str, t_from, t_to) -> DataFrame:
     st = bootstrap_store(spark, tables_dir, f"{series}-range", (series,))
-    t_to = t_to or snapshot_as_of(spark, tables_dir)
-    t_from = t_from or utc_instant(t_to) - dt.timedelta(days=7)
     return store.select_series(store.time_range(read_series(spark, st, series), t_from, t_to), series)
 
 
-def readings_in_range(spark: SparkSession, tables_dir: str, t_from=None, t_to=None) -> DataFrame:
-    """Stored readings with ``t_from <= time < t_to`` read from the day layout.
-
-    By default the week before the snapshot instant.
-    """
+def readings_in_range(spark: SparkSession, tables_dir: str, t_from: dt.datetime, t_to: dt.datetime) -> DataFrame:
+    """Stored readings with ``t_from <= time < t_to`` read from the day layout."""
     return _range(spark, tables_dir, "sensor_data", t_from, t_to)
 
 
-def heartbeats_in_range(spark: SparkSession, tables_dir: str, t_from=None, t_to=None) -> DataFrame:
+def heartbeats_in_range(spark: SparkSession, tables_dir: str, t_from: dt.datetime, t_to: dt.datetime) -> DataFrame:
     """Stored heartbeats with ``t_from <= time < t_to`` read from the day layout."""
     return _range(spark, tables_dir, "device_heartbeats", t_from, t_to)
 
 
-def retain_readings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def retain_readings(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Stored readings left after expiring whole days older than one year before ``as_of``."""
     st = bootstrap_store(spark, tables_dir, "retain-readings", ("sensor_data",))
-    retain(spark, st, "sensor_data", as_of or feed_as_of(spark, tables_dir), READING_RETENTION_MONTHS)
+    retain(spark, st, "sensor_data", as_of, READING_RETENTION_MONTHS)
     return store.select_series(read_series(spark, st, "sensor_data"), "sensor_data")
 
 
-def retain_heartbeats(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def retain_heartbeats(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Stored heartbeats left after expiring whole days older than six months before ``as_of``."""
     st = bootstrap_store(spark, tables_dir, "retain-heartbeats", ("device_heartbeats",))
-    retain(spark, st, "device_heartbeats", as_of or feed_as_of(spark, tables_dir), HEARTBEAT_RETENTION_MONTHS)
+    retain(spark, st, "device_heartbeats", as_of, HEARTBEAT_RETENTION_MONTHS)
     return store.select_series(read_series(spark, st, "device_heartbeats"), "device_heartbeats")
 
 
@@ -163,24 +162,23 @@ def _refresh_job(spark: SparkSession, tables_dir: str, name: str, as_of) -> Data
     backfill_rollup(spark, st, name)
     judged = M.classify(table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
     merge_into_store(spark, st, "sensor_data", M.accepted_readings(judged))
-    refresh_rollup(spark, st, name, as_of or feed_as_of(spark, tables_dir))
+    refresh_rollup(spark, st, name, as_of)
     return _rollup_result(spark, st, name)
 
 
-def refresh_30min(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def refresh_30min(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """The 30-minute rollup after merging the feed and refreshing the last seven days."""
     return _refresh_job(spark, tables_dir, "sensor_data_semi_hourly", as_of)
 
 
-def refresh_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def refresh_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """The hourly rollup after merging the feed and refreshing the last seven days."""
     return _refresh_job(spark, tables_dir, "sensor_data_hourly", as_of)
 
 
-def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Backfill, refresh both rollups at ``as_of``, then expire old readings and heartbeats."""
     st = bootstrap_store(spark, tables_dir, "upkeep")
-    as_of = as_of or feed_as_of(spark, tables_dir)
     for name in ROLLUPS:
         backfill_rollup(spark, st, name)
         refresh_rollup(spark, st, name, as_of)
@@ -198,7 +196,7 @@ def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 
 # Reference SQL (DuckDB dialect) for the day layout, range reads and retention.  Instants
-# are microseconds since the epoch; defaults follow fleetlake.plans.inputs.
+# are microseconds since the epoch: midnight UTC of the feed's first arrival, and the one after its last.
 FEED_DAYS_US_SQL = """(SELECT first - (((first % 86400000000) + 86400000000) % 86400000000) AS snapshot_us,
           last - (((last % 86400000000) + 86400000000) % 86400000000) + 86400000000 AS feed_end_us
    FROM (SELECT epoch_us(min(received_at)) AS first, epoch_us(max(received_at)) AS last FROM messages))"""

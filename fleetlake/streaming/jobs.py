@@ -16,7 +16,7 @@ from fleetlake.functions.health import health_status
 from fleetlake.functions.timestamps import utc_instant
 from fleetlake.plans.feed_jobs import bootstrap_store
 from fleetlake.plans.ingest import Store, read_outcomes, read_rejects, store_counts
-from fleetlake.plans.inputs import feed_as_of, table
+from fleetlake.plans.inputs import table
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming.ingest import read_latest, run_stream_ingest
 
@@ -63,9 +63,9 @@ def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+def stream_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Device health at ``as_of`` from the latest heartbeats kept current by the stream."""
-    as_of = utc_instant(as_of or feed_as_of(spark, tables_dir))
+    as_of = utc_instant(as_of)
     st = streamed_store(spark, tables_dir, "stream-health")
     latest = read_latest(spark, st, "latest_heartbeats")
     return latest.select(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import catalog
+from tests.helpers import ts
 
 
 @pytest.mark.parametrize(
@@ -29,6 +30,6 @@ def test_footprint_matches_file_sizes(spark, data_root):
 
 def test_sql_views_are_queryable(spark, data_root):
     folder = str(data_root / "sf0.01")
-    counts = {r["name"]: r["row_count"] for r in catalog.sql_views(spark, folder).collect()}
+    counts = {r["name"]: r["row_count"] for r in catalog.sql_views(spark, folder, as_of=ts("2024-01-15T12:00:00")).collect()}
     assert counts["sensor_data"] == spark.read.parquet(f"{folder}/sensor_data.parquet").count()
     assert counts["latest_sensor_readings"] == spark.sql("SELECT COUNT(DISTINCT device_mac_addr) FROM sensor_data").first()[0]

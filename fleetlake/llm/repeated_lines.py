@@ -1,95 +1,91 @@
 """Delete runs of lines that an earlier document, or an earlier place, already holds.
 
-Lines are hashed, and in each window of neighbouring lines the smallest hash is selected as
-a fingerprint (winnowing), besides every long line.  Two documents that share a run of a
-window's length therefore share a fingerprint.  Each fingerprint is compared with its first
-occurrence alone: the match is extended both ways, line by line, and the later run goes if
-it is long enough.
+From every line on, the shortest stretch of neighbouring lines with enough words is hashed,
+and likewise the shortest one up to every line.  Each line of a long enough repeated run lies
+in such a stretch inside that run, so all that repeats is found by comparing stretches: the
+first occurrence of each stays, and the lines of later ones go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import bind, documents, staged, words
 
-WINDOW = 2
 MIN_WORDS = 50
 
 
-def _fingerprints(lines: Column, window: int, min_words: int) -> Column:
-    """Positions and hashes of window minima and of lines of ``min_words`` or more."""
-    hashes = F.transform(lines, lambda x: x["hash"])
+def _stretches(lines: Column, min_words: int) -> Column:
+    """First and last line number, and hash, of every shortest stretch of ``min_words`` or more."""
 
-    def select(minima: Column) -> Column:
-        picked = F.filter(
-            F.transform(lines, lambda x, i: F.struct(i.alias("nth"), x["hash"].alias("hash"), x["words"].alias("words"))),
-            lambda x: (x["words"] >= min_words)
-            | F.array_contains(
-                F.slice(minima, F.greatest(x["nth"] - window + 1, F.lit(0)) + 1, F.least(x["nth"] + 1, F.lit(window))), x["hash"]
-            ),
-        )
-        return F.transform(picked, lambda x: F.struct(x["nth"].alias("nth"), x["hash"].alias("hash")))
+    def stretch(start: Column, end: Column) -> Column:
+        hashes = F.transform(F.slice(lines, start + 1, end - start + 1), lambda x: x["hash"])
+        return F.struct(F.get(lines, start)["line"].alias("start"), F.get(lines, end)["line"].alias("end"), F.xxhash64(hashes).alias("hash"))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - window, F.lit(0)))
-    return bind(hashes, lambda h: bind(F.transform(starts, lambda s: F.array_min(F.slice(h, s + 1, window))), select))
+    def select(owners: Column, starts: Column) -> Column:
+        """``owners`` has the line of each word, ``starts`` the first word of each line."""
 
+        def end(i: Column) -> Column:
+            return F.get(owners, F.get(starts, i) + min_words - 1)
 
-def repeated_runs(spark: SparkSession, docs: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
-    """``key, deleted``: for each document with repeated runs, the numbers of their lines.
+        def start(i: Column) -> Column:
+            return F.get(owners, F.get(starts, i) + F.get(lines, i)["words"] - min_words)
 
-    ``docs`` has a sortable ``key`` and ``text``.  Blank lines are passed over.
+        onward = F.transform(starts, lambda _, i: F.struct(i.alias("start"), end(i).alias("end")))
+        back = F.transform(starts, lambda _, i: F.struct(start(i).alias("start"), i.alias("end")))
+        # A stretch that is the shortest both ways is listed once.
+        spans = F.concat(F.filter(onward, lambda x: x["end"].isNotNull()), F.filter(back, lambda x: end(x["start"]) < x["end"]))
+        return F.transform(spans, lambda x: stretch(x["start"], x["end"]))
+
+    owners = F.flatten(F.transform(lines, lambda x, i: F.array_repeat(i, x["words"])))
+    return bind(
+        owners,
+        lambda o: bind(
+            F.filter(F.transform(o, lambda x, at: F.when((at == 0) | (x != F.get(o, at - 1)), at)), lambda at: at.isNotNull()),
+            lambda starts: select(o, starts),
+        ),
+    )
+
+
+def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``key, repeated``: for each document with repeated runs, the numbers of their lines.
+
+    ``docs`` has a sortable ``key`` and ``text``.  Blank lines are passed over, but those
+    inside a run are numbered with it.
     """
     numbered = F.transform(
         F.split("text", "\n"),
         lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.size(words(line)).alias("words")),
     )
-    lines = docs.select("key", F.filter(numbered, lambda x: x["words"] > 0).alias("lines")).where(F.size("lines") > 0)
-    lines = staged(spark, lines.dropDuplicates(["key"]), "lines")
-
-    marks = lines.select("key", F.explode(_fingerprints(F.col("lines"), window, min_words)).alias("mark")).select("key", "mark.*")
-    place = F.struct("key", "nth")
+    stretches = bind(F.filter(numbered, lambda x: x["words"] > 0), lambda lines: _stretches(lines, min_words))
+    marks = staged(spark, docs.select("key", F.explode(stretches).alias("mark")).select("key", "mark.*"), "stretches")
+    place = F.struct("key", "start")
     firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    matches = (
-        marks.join(firsts, "hash")
-        .where(place != F.col("first"))
-        .select("key", F.col("first.key").alias("source"), (F.col("nth") - F.col("first.nth")).alias("shift"))
-        .distinct()
-    )
-    both = matches.join(lines, "key").join(lines.select(F.col("key").alias("source"), F.col("lines").alias("others")), "source")
-    equal = F.filter(
-        F.transform(
-            "lines",
-            lambda x, i: F.struct(
-                i.alias("nth"), x["line"].alias("line"), x["words"].alias("words"), (F.get("others", i - F.col("shift"))["hash"] == x["hash"]).alias("same")
-            ),
-        ),
-        lambda x: x["same"],
-    )
-    match = ["key", "source", "shift"]
-    pairs = both.select(*match, F.explode(equal).alias("at")).select(*match, "at.*")
-    run = F.col("nth") - F.row_number().over(Window.partitionBy(*match).orderBy("nth"))
-    total = F.sum("words").over(Window.partitionBy(*match, "run"))
-    long_runs = pairs.withColumn("run", run).withColumn("total", total).where(F.col("total") >= min_words)
-    return long_runs.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
+    later = marks.join(firsts.select("hash", "first"), "hash").where(place != F.col("first"))
+    spans = later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))  # at most two for each line
+    return spans.select("key", F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["start"], x["end"])))).alias("repeated"))
 
 
-def delete_repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
+def delete_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text, deleted_lines`` for every row of ``docs``.
 
-    A run of lines of ``min_words`` words or more that equals an earlier one (smaller id,
-    then place) is deleted; white space around lines does not count.  ``deleted_lines``
-    numbers them from 0.  Runs of at least ``window`` lines, and single lines of
-    ``min_words``, are found for certain.  Null, empty and blank texts stay as they are.  Rows
-    equal in id and text are one document; rows that repeat an id with another text are
+    Every run of lines of ``min_words`` words or more that equals an earlier one (smaller id,
+    then place) is deleted; white space around lines does not count, and blank lines stay.
+    ``deleted_lines`` numbers them from 0.  Null, empty and blank texts stay as they are.
+    Rows equal in id and text are one document; rows that repeat an id with another text are
     compared like different documents.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("key", F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("content")))
-    runs = repeated_runs(spark, rows, window, min_words)
+    runs = repeated_runs(spark, rows, min_words)
+    filled = bind(
+        F.split("text", "\n"),
+        lambda lines: F.filter(F.sort_array("repeated"), lambda i: F.get(lines, i).rlike(r"[^\x20\x09-\x0D]")),
+    )
+    found = rows.join(runs, "key", "left").withColumn("deleted", F.when(F.col("repeated").isNotNull(), filled))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("deleted", i))
-    return rows.join(runs, "key", "left").select(
+    return found.select(
         "doc_id",
         F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.coalesce("deleted", F.array().cast("array<int>")).alias("deleted_lines"),

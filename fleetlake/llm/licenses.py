@@ -2,15 +2,19 @@
 
 Lines, paragraphs and whole texts are normalised and compared with licence templates by the
 Dice coefficient over their sets of word pairs.  A template is compared only with passages
-whose number of pairs allows the wanted coefficient.
+whose number of pairs allows the wanted coefficient.  Where these leave words over, passages of
+about a template's length are compared wherever they begin, across line and paragraph ends.
 """
 
 from __future__ import annotations
 
 import bisect
+import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +84,19 @@ class LicenseMatcher:
     """Compares passages, given as lists of words, with all templates of a fitting size."""
 
     def __init__(self, templates: list[tuple[str, str]], min_percent: int) -> None:
-        known = [(name, word_pairs(WORD.findall(text.lower()))) for name, text in templates]
-        self.known = sorted(((len(pairs), name, pairs) for name, pairs in known if pairs), key=lambda x: x[:2])
+        split = [(name, WORD.findall(text.lower())) for name, text in templates]
+        known = [(len(pairs), name, pairs, len(words)) for name, words in split if (pairs := word_pairs(words))]
+        known.sort(key=lambda x: x[:2])
+        self.known = [x[:3] for x in known]
+        self.lengths = [x[3] for x in known]
         self.sizes = [size for size, _, _ in self.known]
         self.percent = min_percent
+        # Fewer shared pairs cannot reach the wanted coefficient, however short the passage.
+        self.least = [max(1, -(-size * min_percent // (200 - min_percent))) for size in self.sizes]
+        self.holders: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for nth, (_, _, pairs) in enumerate(self.known):
+            for pair in pairs:
+                self.holders[pair].append(nth)
 
     def best(self, words: list[str]) -> tuple[float, str] | None:
         """The highest coefficient and its licence; ties go to the first name."""
@@ -96,25 +109,81 @@ class LicenseMatcher:
         found = [(-shared / total, name) for shared, total, name in found if shared >= percent * total]
         return (-min(found)[0] / 100, min(found)[1]) if found else None
 
+    def places(self, pairs: list[tuple[str, str]]) -> dict[int, list[int]]:
+        """Where the pairs of each template stand, for templates with enough of them in the text."""
+        holders, found = self.holders, defaultdict(list)
+        for at in [i for i, pair in enumerate(pairs) if pair in holders]:
+            for nth in holders[pairs[at]]:
+                found[nth].append(at)
+        return {nth: own for nth, own in found.items() if len({pairs[at] for at in own}) >= self.least[nth]}
+
+    def best_from(self, pairs: list[tuple[str, str]], nth: int, own: list[int], k: int, limit: int) -> tuple[float, int] | None:
+        """Coefficient (negative) and number of words of the best passage from the ``k``-th place on.
+
+        It ends before word ``limit`` with a pair of the template.  The shorter of passage and template
+        has at least the wanted percentage of the other's words.
+        """
+        size, _, wanted = self.known[nth]
+        first, length, least = own[k], self.lengths[nth], self.least[nth]
+        limit = min(limit, first + length * 100 // self.percent)
+        if k + least > len(own) or own[k + least - 1] + 2 > limit:
+            return None
+        inside: set[tuple[str, str]] = set()
+        shared, at, found = 0, first, []
+        for i in range(k, len(own)):
+            if own[i] + 2 > limit:
+                break
+            inside.update(pairs[at : own[i]])
+            shared += pairs[own[i]] not in inside
+            inside.add(pairs[own[i]])
+            at, n = own[i] + 1, own[i] + 2 - first
+            if 100 * n >= self.percent * length and 200 * shared >= self.percent * (size + len(inside)):
+                found.append((-2 * shared / (size + len(inside)), n))
+        return min(found, default=None)
+
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float]]:
         """First line, number of lines, licence and coefficient of each passage that matches.
 
         Of passages that overlap, the best one counts; of equal ones the shortest, then first.
+        Lines, paragraphs and the whole text come before passages that begin or end elsewhere.
         """
         lines = [WORD.findall(line) for line in text.lower().split("\n")]
+        words = [w for line in lines for w in line]
+        pairs = list(zip(words, words[1:]))
+        places = self.places(pairs)
+        if not places:
+            return
         spans = {(i, i + 1) for i in range(len(lines))} | {(0, len(lines))}
-        blank = [-1, *(i for i, words in enumerate(lines) if not words), len(lines)]
+        blank = [-1, *(i for i, line in enumerate(lines) if not line), len(lines)]
         spans |= {(a + 1, b) for a, b in zip(blank, blank[1:]) if b > a + 1}
+        begins = [0, *accumulate(map(len, lines))]
         found = []
         for start, end in spans:
-            if best := self.best(lines[start] if end == start + 1 else [w for words in lines[start:end] for w in words]):
+            if best := self.best(words[begins[start] : begins[end]]):
                 found.append((-best[0], end - start, start, best[1]))
-        taken: set[int] = set()
+        taken = bytearray(len(words))
         for less, n, start, name in sorted(found):
-            if taken.isdisjoint(range(start, start + n)):
-                taken.update(range(start, start + n))
+            first, end = begins[start], begins[start + n]
+            if taken.find(1, first, end) < 0:
+                taken[first:end] = b"\1" * (end - first)
                 yield start, n, name, -less
 
+        queue = []
+        for nth, own in places.items():
+            for k, first in enumerate(own):
+                if best := self.best_from(pairs, nth, own, k, len(words)):
+                    queue.append((*best, first, self.known[nth][1], nth, k))
+        heapq.heapify(queue)
+        while queue:
+            less, n, first, name, nth, k = heapq.heappop(queue)
+            other = taken.find(1, first, first + n)
+            if other < 0:
+                taken[first : first + n] = b"\1" * n
+                start = bisect.bisect_right(begins, first) - 1
+                yield start, bisect.bisect_right(begins, first + n - 1) - start, name, -less
+            elif best := self.best_from(pairs, nth, places[nth], k, other):
+                heapq.heappush(queue, (*best, first, name, nth, k))
+
 
 def word_pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
@@ -133,8 +202,9 @@ def _scan(batches: Iterator[pa.RecordBatch], matcher: LicenseMatcher) -> Iterato
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id, line, n_lines, license, dice``: each passage that matches, with its best template.
 
-    A passage is a line, a paragraph (lines between those without words) or a whole text;
-    ``line`` counts from 0.  Null, empty and one-word texts match nothing; repeated rows are
+    A passage is a line, a paragraph (lines between those without words), a whole text, or any
+    other run of words about as long as the template; ``line`` and ``n_lines`` tell the lines it
+    touches, from 0.  Null, empty and one-word texts match nothing; repeated rows are
     each reported.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -89,6 +89,36 @@ def test_license_notices_texts_and_near_misses(table, odd_texts):
     assert licenses.find_licenses(table(odd_texts)).count() == 0
 
 
+def test_licenses_inside_longer_lines_and_across_paragraphs(table):
+    # The holder is made up for the test.
+    bsd = """Copyright (c) 2020, Acme Ltd.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+    texts = {
+        1: "This project is licensed under the MIT License.",
+        2: "Copyright 2020 Acme Ltd. All rights reserved.",
+        3: bsd,
+        4: "some words\nThe code is licensed under\nthe MIT License. The site: all rights reserved. More words",
+        5: "Licensed under CC BY-NC-SA 4.0.",
+        6: " ".join(["Acme: all rights reserved."] * 3),
+    }
+    rows = licenses.find_licenses(table(texts)).collect()
+    found = sorted((r["doc_id"], r["line"], r["n_lines"], r["license"]) for r in rows)
+    reserved = "all-rights-reserved"
+    assert found == [(1, 0, 1, "MIT"), (2, 0, 1, reserved), (3, 2, 9, "BSD-2-Clause"), (4, 1, 2, "MIT"), (4, 2, 1, reserved), *[(6, 0, 1, reserved)] * 3]
+
+
 def test_license_search_equals_comparing_with_every_template(table):
     rng = random.Random(2)
     pool = [t.split() for _, t in licenses.TEMPLATES]

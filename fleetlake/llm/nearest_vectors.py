@@ -4,6 +4,7 @@ A fast pseudo-rotation (three rounds of random signs and a Hadamard transform) t
 unit vector; its hash is the signed axis it lies nearest to.  Several rotations give several
 tables.  A query looks into its best few axes of each table and compares itself with what it
 finds there.  Buckets are cut into blocks of bounded size, so no task holds a large bucket.
+Queries that find too few that way are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -71,6 +72,31 @@ def _best(own: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"query": np.repeat(own["node"].to_numpy(), near.shape[1]), "node": others["other"].to_numpy()[near.reshape(-1)]})
 
 
+def _among_all(asking: DataFrame, vectors: DataFrame, k: int, block: int) -> DataFrame:
+    """``query, node``: candidates for the ``k`` nearest of all vectors, block by block.
+
+    Both tables have ``node, vector``; only vectors of one length are compared.
+    """
+
+    def dealt(df: DataFrame, name: str) -> DataFrame:
+        blocks = df.agg(F.greatest(F.ceil(F.count("*") / block), F.lit(1)).cast("int").alias(f"{name}s"))
+        return df.withColumn("size", F.size("vector")).crossJoin(F.broadcast(blocks)).withColumn(name, F.pmod(F.xxhash64("node"), F.col(f"{name}s")).cast("int"))
+
+    def every(df: DataFrame, name: str) -> DataFrame:
+        blocks = df.select(f"{name}s").limit(1)
+        return blocks.select(F.explode(F.sequence(F.lit(0), F.col(f"{name}s") - 1)).alias(name))
+
+    own, others = dealt(asking, "part"), dealt(vectors, "block")
+    places = ["size", "part", "block"]
+    left = own.crossJoin(F.broadcast(every(others, "block"))).select(*places, "node", "vector")
+    right = others.crossJoin(F.broadcast(every(own, "part"))).select(*places, F.col("node").alias("other"), F.col("vector").alias("of_other"))
+    return (
+        left.groupBy(*places)
+        .cogroup(right.groupBy(*places))
+        .applyInPandas(lambda a, b: _best(a, b, k), "query long, node long")
+    )
+
+
 def nearest_vectors(
     spark: SparkSession,
     vectors: DataFrame,
@@ -83,7 +109,7 @@ def nearest_vectors(
     """``query_id, rank, vec_id, score``: the ``k`` nearest found by cosine for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows whose id is divisible
-    by ``every``.  Equal vectors are searched once and share one entry, of which the
+    by ``every``.  Each gets ``k`` answers, or all others if there are fewer.  Equal vectors are searched once and share one entry, of which the
     smallest ids answer.  Vectors that are null, zero, or hold null or non-finite
     components take no part, nor do null ids; only vectors of one length are compared.
     Rows that repeat an id and its vector count once.
@@ -129,16 +155,29 @@ def nearest_vectors(
 
     one = only.select(F.col("node").alias("query"), F.col("vector").alias("a"))
     score = dot("a", "b") / (F.sqrt(dot("a", "a")) * F.sqrt(dot("b", "b")))
-    scored = found.join(one, "query").join(only.withColumnRenamed("vector", "b"), "node").select(F.col("query").alias("own"), "node", score.alias("score"))
-    answers = (
-        queries.select("query", F.col("node").alias("own"))
-        .join(scored, "own")
-        .join(members.select("node", "members"), "node")
-        .select("query", "score", F.explode("members").alias("vec_id"))
-        .where("query <> vec_id")
-    )
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return answers.withColumn("rank", place).where(F.col("rank") <= k).select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+
+    def answers(asked: DataFrame, found: DataFrame) -> DataFrame:
+        scored = found.join(one, "query").join(only.withColumnRenamed("vector", "b"), "node").select(F.col("query").alias("own"), "node", score.alias("score"))
+        return (
+            asked.select("query", F.col("node").alias("own"))
+            .join(scored, "own")
+            .join(members.select("node", "members"), "node")
+            .select("query", "score", F.explode("members").alias("vec_id"))
+            .where("query <> vec_id")
+            .withColumn("rank", place)
+            .where(F.col("rank") <= k)
+            .select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+        )
+
+    near = staged(spark, answers(queries, found), "answers")
+    full = near.where(F.col("rank") == k).select(F.col("query_id").alias("query"))
+    short = staged(spark, queries.join(full, "query", "left_anti"), "short")
+    if short.isEmpty():
+        return near
+    asking = only.join(short.select("node").distinct(), "node", "left_semi")
+    exact = answers(short, _among_all(asking, only, k + 1, block))
+    return near.join(short.select(F.col("query").alias("query_id")), "query_id", "left_anti").unionByName(exact)
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

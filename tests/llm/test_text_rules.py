@@ -173,6 +173,24 @@ def test_nearest_vectors_of_tiny_tables(spark):
     assert [r["vec_id"] for r in nearest_vectors.nearest_vectors(spark, three, probes=4).orderBy("rank").collect()] == [2, 1]
 
 
+def test_queries_with_few_candidates_are_compared_with_all_vectors(spark):
+    rng = np.random.default_rng(7)
+    kind = "vec_id long, embedding array<double>"
+    few = {50 * i: rng.normal(size=64) for i in range(10)}
+    centre = rng.normal(size=64)
+    lonely = {i: centre + 0.02 * rng.normal(size=64) for i in range(1, 49)} | {50 * i: rng.normal(size=64) for i in range(1, 4)}
+    for vectors in (few, dict(list(few.items())[:4]), lonely):
+        unit = {i: v / np.linalg.norm(v) for i, v in vectors.items()}
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], kind)
+        found = {}
+        for r in nearest_vectors.nearest_vectors(spark, df, block=7, probes=2).orderBy("query_id", "rank").collect():
+            found.setdefault(r["query_id"], []).append(r["vec_id"])
+        wanted = {q: sorted((i for i in unit if i != q), key=lambda i: -(unit[q] @ unit[i]))[:5] for q in unit if q % 50 == 0}
+        assert {q: len(x) for q, x in found.items()} == {q: len(x) for q, x in wanted.items()}
+        if vectors is not lonely:
+            assert found == wanted
+
+
 def test_pipeline_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     import corpus_pipeline
 

@@ -84,20 +84,21 @@ def text_statistics(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each different line of a document: its host, hash and number of words in it."""
-    lines = docs.select("doc_id", "host", F.xxhash64("text").alias("content"), F.explode(F.split("text", "\n")).alias("line"))
+    """One row for each line with more than digits: its host, number in the text, hash and number of words."""
+    lines = docs.select("doc_id", "host", F.xxhash64("text").alias("content"), F.posexplode(F.split("text", "\n")).alias("nth", "line"))
     normal = F.lower(F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D\d]+", " ")))
     return (
-        lines.withColumn("line", normal)
-        .where("line <> ''")
-        .select("doc_id", "host", "content", F.xxhash64("line").alias("hash"), (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n"))
+        lines.withColumn("normal", normal)
+        .where("normal <> ''")
+        .select("doc_id", "host", "content", "nth", F.xxhash64("normal").alias("hash"), F.size(words(F.col("line"))).cast("long").alias("n"))
     )
 
 
-def boilerplate_words(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """``doc_id, content, removed_words`` for documents that hold boilerplate lines.
+def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``doc_id, content, removed_words, removed_lines`` for documents that hold boilerplate lines.
 
-    ``docs`` has ``doc_id, host, text``.  Copies of one text count as one document.
+    ``docs`` has ``doc_id, host, text``.  Copies of one text count as one document.  Words are
+    those of the lines as they stand; lines are numbered from 0.
     """
     lines = _lines(docs)
     common = (
@@ -108,9 +109,10 @@ def boilerplate_words(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
         .where(F.col("count") > max_documents)
         .select("host", "hash")
     )
-    found = lines.join(common, ["host", "hash"])
-    # Per document and text: rows that repeat both are alike, so each is counted once.
-    return found.groupBy("doc_id", "content").agg(F.sum("n").alias("removed_words"))
+    # Per document and text: rows that repeat both are alike, so each line is counted once.
+    found = lines.join(common, ["host", "hash"]).groupBy("doc_id", "content").agg(F.collect_set(F.struct("nth", "n")).alias("lines"))
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    return found.select("doc_id", "content", total.alias("removed_words"), F.col("lines.nth").alias("removed_lines"))
 
 
 def apply_line_rules(
@@ -119,7 +121,9 @@ def apply_line_rules(
     max_documents: int = MAX_DOCUMENTS,
     min_remaining_percent: int = MIN_REMAINING_PERCENT,
 ) -> DataFrame:
-    """Text statistics and verdicts for every row of ``docs`` (``doc_id``, ``text`` and a host column).
+    """Text statistics, verdicts and remaining text for every row of ``docs`` (``doc_id``, ``text`` and a host column).
+
+    ``text`` comes without the lines that are boilerplate of the host; statistics are of the whole text.
 
     Null and empty texts have no words and fail the base rules.  Documents without a host
     are compared with each other.  Rows that repeat an id and a text get the same verdict.
@@ -127,11 +131,12 @@ def apply_line_rules(
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col("text").cast("string").alias("text")
     )
-    measured = rows.select("doc_id", F.xxhash64("text").alias("content"), text_statistics(F.col("text")).alias("s")).select("doc_id", "content", "s.*")
-    lost = boilerplate_words(rows, max_documents)
+    measured = rows.select("doc_id", F.xxhash64("text").alias("content"), "text", text_statistics(F.col("text")).alias("s")).select("doc_id", "content", "text", "s.*")
+    lost = boilerplate_lines(rows, max_documents)
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     removed = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * (F.col("n_words") - removed) < min_remaining_percent * F.col("n_words")
+    remaining = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i)), "\n")
     same = measured["doc_id"].eqNullSafe(lost["doc_id"]) & (measured["content"] == lost["content"])
     return measured.join(lost, same, "left").select(
         measured["doc_id"],
@@ -143,6 +148,7 @@ def apply_line_rules(
         base_failed.alias("base_failed"),
         (~base_failed & ~depleted).alias("kept"),
         removed.alias("boilerplate_words"),
+        F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(remaining).alias("text"),
     )
 
 

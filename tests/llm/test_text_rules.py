@@ -46,6 +46,15 @@ def test_documents_made_of_a_hosts_common_lines_go(spark, table):
     assert line_quality.apply_line_rules(table({})).count() == 0
 
 
+def test_common_lines_with_numbers_count_in_full_and_leave_the_text(spark, table):
+    menu = "\n".join(f"2024 10 12 08 15 {i} Home {word}" for i, word in enumerate(prose(9, 12).split()))
+    texts = {i: f"{menu}\n\n{prose(i, 60 if i % 2 else 120)}" for i in range(100, 130)}
+    rows = line_quality.apply_line_rules(table([*texts.items(), (100, texts[100])])).collect()
+    assert len(rows) == 31 and {r["boilerplate_words"] for r in rows} == {96}
+    assert {r["doc_id"]: r["kept"] for r in rows} == {i: i % 2 == 0 for i in texts}
+    assert {r["doc_id"]: r["text"] for r in rows} == {i: text[len(menu) + 1 :] for i, text in texts.items()}
+
+
 def graded_text(rng: random.Random, grade: int) -> str:
     # Made up for the test: each flaw shows as odd words in the text.
     words = prose(rng.randint(0, 10**9), 60).split()

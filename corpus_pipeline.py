@@ -25,33 +25,45 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).where(top >= MIN_TAIL)
 
 
-def _with_texts(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """``docs`` with the edited texts (``doc_id, text``); documents left without words go.
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique number for each row, in the order of ids; rows without one come last.
 
-    Rows that repeat an id become one.
+    Ids may be missing or repeat, so results are joined on this number.
     """
-    new = edited.select("doc_id", F.col("text").alias("_edited")).where(F.col("_edited").rlike(r"[^\x20\x09-\x0D]"))
-    joined = docs.dropDuplicates(["doc_id"]).join(new.dropDuplicates(["doc_id"]), "doc_id")
-    out = joined.withColumn("text", F.col("_edited"))
-    if "n_chars" in docs.columns:
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
+    return staged(spark, ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _with_texts(docs: DataFrame, edited: DataFrame, columns: list[str]) -> DataFrame:
+    """``docs`` with the edited text of each row; documents left without words go."""
+    new = edited.select(F.col("doc_id").alias("_row"), F.col("text").alias("_edited")).where(F.col("_edited").rlike(r"[^\x20\x09-\x0D]"))
+    out = docs.join(new, "_row").withColumn("text", F.col("_edited"))
+    if "n_chars" in columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.select(*columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one holds."""
-    return _with_texts(docs, delete_repeated_lines(spark, docs))
+    numbered = _numbered(spark, docs)
+    return _with_texts(numbered, delete_repeated_lines(spark, _texts(numbered)), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(spark, docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    numbered = _numbered(spark, docs)
+    kept = near_duplicates(spark, _texts(numbered)).where("kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds."""
-    return _with_texts(docs, remove_repeated_passages(spark, docs))
+    numbered = _numbered(spark, docs)
+    return _with_texts(numbered, remove_repeated_passages(spark, _texts(numbered)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

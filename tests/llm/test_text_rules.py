@@ -219,3 +219,13 @@ def test_pipeline_stages_keep_clean_documents_and_their_columns(spark, tmp_path)
     assert len(clean & set(left)) >= 0.95 * len(clean) and len(set(left) - clean) <= 5
     assert not {1000, 1002, 1003} & set(left)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).select("doc_id").distinct().count() == len(left)
+
+
+def test_pipeline_stages_keep_documents_with_missing_and_repeated_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(None, prose(1, 80)), (None, prose(2, 80)), (7, prose(3, 80)), (7, prose(4, 80)), (8, prose(5, 80)), (None, prose(5, 80))]
+    docs = spark.createDataFrame([(i, t, "en", f"source {n}", len(t)) for n, (i, t) in enumerate(rows)], SCHEMA)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeated_passages):
+        left = stage(spark, docs, str(tmp_path)).collect()
+        assert sorted((r["source"], r["doc_id"], r["text"]) for r in left) == [(f"source {n}", i, t) for n, (i, t) in enumerate(rows[:5])]

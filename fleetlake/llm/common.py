@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.config import job_workspace
@@ -37,6 +37,19 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_order(spark: SparkSession, df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with each row's ``place`` in ``order``, from 1, without gaps.
+
+    The sorted parts are stored with the places within them; only one number for each part
+    is added up in a single task.
+    """
+    within = F.monotonically_increasing_id() % (1 << 33)  # the bits below are the row's number in its part
+    sorted_parts = staged(spark, df.orderBy(*order).withColumns({"part": F.spark_partition_id(), "within": within}), name)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sorted_parts.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    return sorted_parts.join(bases, "part").select(*df.columns, (F.col("base") + F.col("within") + 1).alias("place"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -27,6 +27,14 @@ def bind(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def without_lines(text: Column, numbers: Column) -> Column:
+    """``text`` without the lines of these numbers, from 0, in time proportional to its lines."""
+    return bind(
+        F.split(text, "\n"),
+        lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda i: F.get(lines, i)), "\n"),
+    )
+
+
 def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the folder all executors share, and read back.
 

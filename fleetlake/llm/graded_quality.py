@@ -19,8 +19,6 @@ from fleetlake.llm.common import documents
 BUCKETS = 1 << 18
 # Rated documents used for fitting, chosen by a hash of their id; all of them if there are fewer.
 SAMPLE_DOCUMENTS = 4_000
-# Tokens of a rated document used for fitting, which bounds memory.  Scoring uses whole texts.
-MAX_FITTED_TOKENS = 4_000
 MIN_TAIL = 0.7
 # Letters, and what is written around them, are separate features; words count by their beginning.
 TOKEN = r"\p{L}+|[^\p{L}\s]+"
@@ -35,20 +33,22 @@ def features(text: Column) -> Column:
     return F.transform(tokens, lambda t: F.pmod(F.xxhash64(F.substring(t, 1, STEM_LETTERS)), F.lit(BUCKETS)).cast("int"))
 
 
-def _distinct(buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document numbers, buckets and values: each distinct token weighs in by how often it occurs.
+def _values(owner: np.ndarray, counts: np.ndarray, n_documents: int) -> np.ndarray:
+    """How much each distinct token of a document weighs in: the logarithm of one plus its count, scaled to unit length."""
+    value = np.log1p(counts)
+    return value / np.sqrt(np.bincount(owner, weights=value**2, minlength=n_documents))[owner]
 
-    The value is the logarithm of one plus the count, scaled to unit length over the document.
-    """
+
+def _distinct(buckets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document numbers, buckets and values of the distinct tokens of some documents."""
     sizes = np.fromiter(map(len, buckets), dtype=np.int64, count=len(buckets))
     owner = np.repeat(np.arange(len(buckets), dtype=np.int64), sizes)
     joined = np.concatenate(buckets) if len(buckets) else np.empty(0, dtype=np.int32)
     owner *= BUCKETS
     owner += joined
     keys, counts = np.unique(owner, return_counts=True)
-    owner, bucket, value = keys // BUCKETS, keys % BUCKETS, np.log1p(counts)
-    norm = np.sqrt(np.bincount(owner, weights=value**2, minlength=len(buckets)))
-    return owner, bucket, value / norm[owner]
+    owner, bucket = keys // BUCKETS, keys % BUCKETS
+    return owner, bucket, _values(owner, counts, len(buckets))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -77,14 +77,16 @@ def _telling(owner: np.ndarray, bucket: np.ndarray, best: np.ndarray) -> np.ndar
     return np.where(every >= MIN_DOCUMENTS, np.sign(ratio) * ratio**2, 0.0)
 
 
-def fit(buckets: list[np.ndarray], grades: np.ndarray, top: int, steps: int = 200, rate: float = 0.15, decay: float = 1e-5) -> GradedModel:
+def fit(
+    owner: np.ndarray, bucket: np.ndarray, value: np.ndarray, grades: np.ndarray, top: int, steps: int = 200, rate: float = 0.15, decay: float = 1e-5
+) -> GradedModel:
     """Maximum likelihood by Adam steps on the whole sample.
 
+    The first three say which document holds which bucket, and by how much it weighs in.
     Features weigh in by the squared log ratio of how often they occur below and in the top
     grade, so a rare but telling word counts for more than many indifferent ones.
     Thresholds are the first one plus positive gaps, so they stay ordered.
     """
-    owner, bucket, value = _distinct(buckets)
     scale = _telling(owner, bucket, grades == top)
     value = value * scale[bucket]
     n = max(len(grades), 1)
@@ -116,13 +118,21 @@ def fit(buckets: list[np.ndarray], grades: np.ndarray, top: int, steps: int = 20
 
 
 def fit_graded_model(docs: DataFrame, ratings: DataFrame, top: int, sample: int = SAMPLE_DOCUMENTS) -> GradedModel:
-    """Fit on at most ``sample`` documents rated in ``ratings`` (``doc_id, grade`` from 0 to ``top``)."""
+    """Fit on at most ``sample`` documents rated in ``ratings`` (``doc_id, grade`` from 0 to ``top``).
+
+    Spark counts the tokens of their whole texts; the driver gets a row for each distinct one.
+    Rows that repeat an id count as one document.
+    """
     rated = ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, top)).select("doc_id", F.col("grade").cast("int").alias("grade"))
     chosen = rated.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tokens = F.slice(features(F.col("text")), 1, MAX_FITTED_TOKENS)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("grade", tokens.alias("buckets")).toPandas()
-    return fit(list(rows["buckets"]), rows["grade"].to_numpy(dtype=np.int64), top)
+    tokens = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "grade", F.explode_outer(features(F.col("text"))).alias("bucket"))
+    counts = tokens.groupBy("doc_id", "grade", "bucket").count().toArrow().sort_by([("doc_id", "ascending"), ("bucket", "ascending")])
+    _, first, owner = np.unique(counts["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    grades = counts["grade"].to_numpy()[first].astype(np.int64)
+    some = counts["bucket"].is_valid().to_numpy()  # a document without tokens has one row without a bucket
+    owner, bucket, n = owner[some], counts["bucket"].fill_null(0).to_numpy()[some], counts["count"].to_numpy()[some]
+    return fit(owner, bucket, _values(owner, n, len(grades)), grades, top)
 
 
 def tail_probabilities(spark: SparkSession, model: GradedModel, text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import bind, documents, words
+from fleetlake.llm.common import bind, documents, without_lines, words
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -136,7 +136,7 @@ def apply_line_rules(
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     removed = F.coalesce("removed_words", F.lit(0))
     depleted = 100 * (F.col("n_words") - removed) < min_remaining_percent * F.col("n_words")
-    remaining = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed_lines", i)), "\n")
+    remaining = without_lines(F.col("text"), F.col("removed_lines"))
     same = measured["doc_id"].eqNullSafe(lost["doc_id"]) & (measured["content"] == lost["content"])
     return measured.join(lost, same, "left").select(
         measured["doc_id"],

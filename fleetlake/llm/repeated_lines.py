@@ -1,9 +1,11 @@
 """Delete runs of lines that an earlier document, or an earlier place, already holds.
 
-From every line on, the shortest stretch of neighbouring lines with enough words is hashed,
-and likewise the shortest one up to every line.  Each line of a long enough repeated run lies
-in such a stretch inside that run, so all that repeats is found by comparing stretches: the
-first occurrence of each stays, and the lines of later ones go.
+Winnowing: from every line on, the shortest stretch of lines with half the words of a run is
+hashed, and of the stretches inside each shortest run the one with the smallest hash is its
+fingerprint.  Equal runs choose equal fingerprints, so a fingerprint that stands in one place
+only rules out all runs around it.  The others are joined by position and extended both ways
+to the shortest runs that hold them; those cover every longer repeated run.  The first
+occurrence of each run stays, and the lines of later ones go.
 """
 
 from __future__ import annotations
@@ -11,32 +13,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import bind, documents, staged, words
+from fleetlake.llm.common import bind, documents, staged, without_lines, words
 
 MIN_WORDS = 50
+SPACES = " \t\r\x0b\x0c"
 
 
-def _stretches(lines: Column, min_words: int) -> Column:
-    """First and last line number, and hash, of every shortest stretch of ``min_words`` or more."""
+def _runs(lines: Column, min_words: int) -> Column:
+    """Every shortest run of ``min_words`` or more, from each line on and up to each line.
 
-    def stretch(start: Column, end: Column) -> Column:
-        hashes = F.transform(F.slice(lines, start + 1, end - start + 1), lambda x: x["hash"])
-        return F.struct(F.get(lines, start)["line"].alias("start"), F.get(lines, end)["line"].alias("end"), F.xxhash64(hashes).alias("hash"))
+    A run has the numbers of its first and last line, its hash, and its fingerprint with the
+    place where that stands.
+    """
+    part_words = (min_words + 1) // 2
+
+    def digest(start: Column, end: Column) -> Column:
+        return F.xxhash64(F.transform(F.slice(lines, start + 1, end - start + 1), lambda x: x["hash"]))
 
     def select(owners: Column, starts: Column) -> Column:
         """``owners`` has the line of each word, ``starts`` the first word of each line."""
 
-        def end(i: Column) -> Column:
-            return F.get(owners, F.get(starts, i) + min_words - 1)
-
-        def start(i: Column) -> Column:
-            return F.get(owners, F.get(starts, i) + F.get(lines, i)["words"] - min_words)
-
-        onward = F.transform(starts, lambda _, i: F.struct(i.alias("start"), end(i).alias("end")))
-        back = F.transform(starts, lambda _, i: F.struct(start(i).alias("start"), i.alias("end")))
-        # A stretch that is the shortest both ways is listed once.
-        spans = F.concat(F.filter(onward, lambda x: x["end"].isNotNull()), F.filter(back, lambda x: end(x["start"]) < x["end"]))
-        return F.transform(spans, lambda x: stretch(x["start"], x["end"]))
+        def end(i: Column, n: int) -> Column:
+            """Last line of the shortest stretch of ``n`` words from line ``i`` on; null beyond the text."""
+            return F.get(owners, F.get(starts, i) + n - 1)
+
+        def start(i: Column, n: int) -> Column:
+            """First line of the shortest stretch of ``n`` words up to line ``i``; null before the text."""
+            return F.get(owners, F.get(starts, i) + F.get(lines, i)["words"] - n)
+
+        def run(x: Column, parts: Column) -> Column:
+            inside = F.slice(parts, x["start"] + 1, start(x["end"], part_words) - x["start"] + 1)
+            return bind(
+                F.array_min(inside),
+                lambda least: F.struct(
+                    F.get(lines, x["start"])["line"].alias("start"),
+                    F.get(lines, x["end"])["line"].alias("end"),
+                    digest(x["start"], x["end"]).alias("hash"),
+                    least["hash"].alias("fingerprint"),
+                    least["at"].alias("at"),
+                ),
+            )
+
+        parts = F.transform(starts, lambda _, i: F.struct(F.when(end(i, part_words).isNotNull(), digest(i, end(i, part_words))).alias("hash"), i.alias("at")))
+        onward = F.transform(starts, lambda _, i: F.struct(i.alias("start"), end(i, min_words).alias("end")))
+        back = F.transform(starts, lambda _, i: F.struct(start(i, min_words).alias("start"), i.alias("end")))
+        # A run that is the shortest both ways is listed once.
+        spans = F.concat(F.filter(onward, lambda x: x["end"].isNotNull()), F.filter(back, lambda x: end(x["start"], min_words) < x["end"]))
+        return bind(parts, lambda p: F.transform(spans, lambda x: run(x, p)))
 
     owners = F.flatten(F.transform(lines, lambda x, i: F.array_repeat(i, x["words"])))
     return bind(
@@ -56,39 +79,51 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WOR
     """
     numbered = F.transform(
         F.split("text", "\n"),
-        lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.size(words(line)).alias("words")),
+        lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.btrim(line, F.lit(SPACES))).alias("hash"), F.size(words(line)).alias("words")),
     )
-    stretches = bind(F.filter(numbered, lambda x: x["words"] > 0), lambda lines: _stretches(lines, min_words))
-    marks = staged(spark, docs.select("key", F.explode(stretches).alias("mark")).select("key", "mark.*"), "stretches")
+    runs = bind(F.filter(numbered, lambda x: x["words"] > 0), lambda lines: _runs(lines, min_words))
+    marks = staged(spark, docs.select("key", F.explode(runs).alias("run")).select("key", "run.*"), "runs")
+
+    spot = F.xxhash64("key", "at")
+    shared = marks.groupBy("fingerprint").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a <> b").select("fingerprint")
+    hits = staged(spark, marks.join(shared, "fingerprint").select("key", "start", "end", "hash"), "shared-runs")
     place = F.struct("key", "start")
-    firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = marks.join(firsts.select("hash", "first"), "hash").where(place != F.col("first"))
+    firsts = hits.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    later = hits.join(firsts.select("hash", "first"), "hash").where(place != F.col("first"))
     spans = later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))  # at most two for each line
     return spans.select("key", F.array_distinct(F.flatten(F.transform("spans", lambda x: F.sequence(x["start"], x["end"])))).alias("repeated"))
 
 
+def _with_deleted(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
+    """``row``, each whole row of ``docs``, its remaining ``text``, and the ``deleted`` lines or null."""
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
+    identity = F.struct(F.coalesce(F.col("row.doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("content"))
+    rows = rows.withColumn("key", identity)
+    filled = bind(
+        F.split("text", "\n"),
+        lambda lines: F.filter(F.sort_array("repeated"), lambda i: F.get(lines, i).rlike(r"[^\x20\x09-\x0D]")),
+    )
+    found = rows.join(repeated_runs(spark, rows.select("key", "text"), min_words), "key", "left")
+    found = found.withColumn("deleted", F.when(F.col("repeated").isNotNull(), filled))
+    return found.select("row", "deleted", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("deleted"))).alias("text"))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with all its columns, texts cut as by :func:`delete_repeated_lines`."""
+    return _with_deleted(spark, docs, min_words).select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text, deleted_lines`` for every row of ``docs``.
 
     Every run of lines of ``min_words`` words or more that equals an earlier one (smaller id,
-    then place) is deleted; white space around lines does not count, and blank lines stay.
+    null last, then place) is deleted; white space around lines does not count, and blank lines stay.
     ``deleted_lines`` numbers them from 0.  Null, empty and blank texts stay as they are.
     Rows equal in id and text are one document; rows that repeat an id with another text are
     compared like different documents.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.withColumn("key", F.struct(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("content")))
-    runs = repeated_runs(spark, rows, min_words)
-    filled = bind(
-        F.split("text", "\n"),
-        lambda lines: F.filter(F.sort_array("repeated"), lambda i: F.get(lines, i).rlike(r"[^\x20\x09-\x0D]")),
-    )
-    found = rows.join(runs, "key", "left").withColumn("deleted", F.when(F.col("repeated").isNotNull(), filled))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("deleted", i))
-    return found.select(
-        "doc_id",
-        F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce("deleted", F.array().cast("array<int>")).alias("deleted_lines"),
+    return _with_deleted(spark, docs, min_words).select(
+        F.col("row.doc_id").cast("long").alias("doc_id"), "text", F.coalesce("deleted", F.array().cast("array<int>")).alias("deleted_lines")
     )
 
 

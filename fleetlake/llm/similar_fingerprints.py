@@ -166,7 +166,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, reach: int = MOST_BI
 
     n = classes.count()
     every = max(1, n // SAMPLE)
-    sample = classes.where(F.pmod(F.xxhash64("print"), F.lit(every)) == 0).select("print").toPandas()["print"].to_numpy(dtype=np.int64)
+    sample = classes.where(F.pmod(F.xxhash64("print"), F.lit(every)) == 0).select("print").toArrow()["print"].to_numpy()
     shard = min(SHARD, max(n // (4 * shuffle_width(spark)), LEAF))
     tree = spark.sparkContext.broadcast(plan_shards(sample.view(np.uint64), max(shard // every, 1), reach))  # of the sample's size at most
     dealt = classes.select("print").mapInArrow(partial(_deal, tree=tree, reach=reach), "shard int, print long")

@@ -14,8 +14,8 @@ from fleetlake.llm.common import staged
 from fleetlake.llm.graded_quality import MIN_TAIL, labelled_model, tail_probabilities
 from fleetlake.llm.near_duplicates import near_duplicates
 from fleetlake.llm.packing import pack_documents
-from fleetlake.llm.repeated_lines import delete_repeated_lines
-from fleetlake.llm.repeated_passages import remove_repeated_passages
+from fleetlake.llm.repeated_lines import without_repeated_lines
+from fleetlake.llm.repeated_passages import without_repeated_passages
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,45 +25,32 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).where(top >= MIN_TAIL)
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored unique number for each row, in the order of ids; rows without one come last.
-
-    Ids may be missing or repeat, so results are joined on this number.
-    """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
-    return staged(spark, ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-
-
-def _texts(numbered: DataFrame) -> DataFrame:
-    return numbered.select(F.col("_row").alias("doc_id"), "text")
-
-
-def _with_texts(docs: DataFrame, edited: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with the edited text of each row; documents left without words go."""
-    new = edited.select(F.col("doc_id").alias("_row"), F.col("text").alias("_edited")).where(F.col("_edited").rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.join(new, "_row").withColumn("text", F.col("_edited"))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*columns)
+def _with_words(docs: DataFrame) -> DataFrame:
+    """Documents that editing left some words, with their new length."""
+    left = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without runs of lines that an earlier one holds."""
-    numbered = _numbered(spark, docs)
-    return _with_texts(numbered, delete_repeated_lines(spark, _texts(numbered)), docs.columns)
+    return _with_words(without_repeated_lines(spark, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    numbered = _numbered(spark, docs)
-    kept = near_duplicates(spark, _texts(numbered)).where("kept").select(F.col("doc_id").alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Ids may be missing or repeat, so rows get a stored number in their order, missing ones last.
+    """
+    rows = docs.select(F.struct("*").alias("row")).orderBy(F.col("row.doc_id").asc_nulls_last())
+    numbered = staged(spark, rows.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias("number"))
+    return numbered.join(kept, "number", "left_semi").select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds."""
-    numbered = _numbered(spark, docs)
-    return _with_texts(numbered, remove_repeated_passages(spark, _texts(numbered)), docs.columns)
+    return _with_words(without_repeated_passages(spark, docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that merge the landed feed into the stored series.
 
-``batch_ingest`` and the upsert jobs write a store under the shared job folder and read
-it back.  The ``messages_to_*`` jobs answer dashboard questions over the merged series
+``batch_ingest`` and the upsert jobs add to the given series in a store under the shared job
+folder and read it back.  The ``messages_to_*`` jobs answer dashboard questions over the merged series
 without writing anything: the merge is planned as part of the query.
 """
 
@@ -22,10 +22,10 @@ from fleetlake.operators.merge import merge_series
 from fleetlake.plans import store
 from fleetlake.plans.ingest import (
     Store,
-    append_rejects,
-    bootstrap_series,
+    add_accepted,
+    add_rejects,
+    add_rows,
     ingest_batch,
-    merge_into_store,
     read_rejects,
     read_series,
     store_counts,
@@ -51,44 +51,48 @@ def merged_heartbeats(spark: SparkSession, tables_dir: str, judged: DataFrame |
     return merge_series(table(spark, tables_dir, "device_heartbeats"), M.accepted_heartbeats(judged), HEARTBEAT_VALUES)
 
 
-def bootstrap_store(
+def adding_store(spark: SparkSession, tables_dir: str, name: str) -> Store:
+    """A fresh store under the shared job folder that adds to the series of ``tables_dir``."""
+    configure(spark)
+    return Store(job_workspace(spark, name), tables_dir)
+
+
+def laid_out_store(
     spark: SparkSession, tables_dir: str, name: str, series: tuple[str, ...] = ("sensor_data", "device_heartbeats")
 ) -> Store:
-    """A fresh store under the shared job folder holding the stored series of ``tables_dir``."""
+    """A fresh store under the shared job folder holding the series of ``tables_dir`` by day."""
     configure(spark)
     st = Store(job_workspace(spark, name))
     for one in series:
-        bootstrap_series(st, one, table(spark, tables_dir, one))
+        add_rows(spark, st, one, table(spark, tables_dir, one))
     return st
 
 
 def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed feed into a store and report its row counts per table."""
-    st = bootstrap_store(spark, tables_dir, "batch-ingest")
-    judged = ingest_batch(spark, st, table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
-    judged.unpersist()
+    st = adding_store(spark, tables_dir, "batch-ingest")
+    ingest_batch(spark, st, table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
     return store_counts(spark, st)
 
 
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored readings after merging the feed's readings, rewriting only touched days."""
-    st = bootstrap_store(spark, tables_dir, "upsert-readings", ("sensor_data",))
-    merge_into_store(spark, st, "sensor_data", M.accepted_readings(_judged(spark, tables_dir)))
+    """The stored readings after merging the feed's readings, which only adds files to touched days."""
+    st = adding_store(spark, tables_dir, "upsert-readings")
+    add_accepted(spark, st, "sensor_data", M.accepted_readings(_judged(spark, tables_dir)))
     return store.select_series(read_series(spark, st, "sensor_data"), "sensor_data")
 
 
 def upsert_heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored heartbeats after merging the feed's heartbeats, rewriting only touched days."""
-    st = bootstrap_store(spark, tables_dir, "upsert-heartbeats", ("device_heartbeats",))
-    merge_into_store(spark, st, "device_heartbeats", M.accepted_heartbeats(_judged(spark, tables_dir)))
+    """The stored heartbeats after merging the feed's heartbeats, which only adds files to touched days."""
+    st = adding_store(spark, tables_dir, "upsert-heartbeats")
+    add_accepted(spark, st, "device_heartbeats", M.accepted_heartbeats(_judged(spark, tables_dir)))
     return store.select_series(read_series(spark, st, "device_heartbeats"), "device_heartbeats")
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the rejected envelopes with their first failing reason and read them back."""
-    configure(spark)
-    st = Store(job_workspace(spark, "rejects"))
-    append_rejects(spark, st, M.rejected(_judged(spark, tables_dir)))
+    st = adding_store(spark, tables_dir, "rejects")
+    add_rejects(st, _judged(spark, tables_dir))
     return read_rejects(spark, st).drop(store.DAY)
 
 

@@ -1,18 +1,18 @@
-"""Batch ingestion: judge a batch of landed messages and merge it into the store.
+"""Batch ingestion: judge a batch of landed messages and add it to the store.
 
 The store is a folder holding three day-partitioned tables:
 
 * ``sensor_data`` and ``device_heartbeats``, partitioned by the UTC day of ``time``;
 * ``rejects``, the quarantined envelopes with their reason, partitioned by arrival day.
 
-A batch rewrites only the days it touches.  Replaying a batch gives the same tables,
-because the merge is keyed and ordered by the envelopes' own arrival time and number.
+Series are merged on reading: a batch appends its accepted rows, and :func:`read_series`
+picks the winner of each device and time.  A batch that stopped half-way or runs again adds
+rows that lose or tie, so it changes no result, and nothing stored is ever rewritten.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +22,24 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from fleetlake import schemas
 from fleetlake.functions.timestamps import utc_day
 from fleetlake.operators import messages as M
-from fleetlake.operators.merge import merge_series
+from fleetlake.operators.merge import as_arrivals, winners
 from fleetlake.plans import store
+from fleetlake.sources import read_table
 
 # The first days kept by retention runs over a series; the latest day holds.
 RETAINED = "first_kept date"
 SERIES_KEYS = ["device_mac_addr", "time"]
-# Clustering of a stored series inside a day: bucket, then device and time.
-SERIES_ORDER = [store.BUCKET, *SERIES_KEYS]
-REJECTS_SCHEMA = StructType(
-    [*schemas.MESSAGES.fields, StructField("reason", StringType()), StructField(store.DAY, DateType())]
+REJECTS_SCHEMA = StructType([*schemas.MESSAGES.fields, StructField("reason", StringType()), StructField(store.DAY, DateType())])
+OUTCOMES_SCHEMA = StructType(
+    [
+        StructField("seq", schemas.MESSAGES["seq"].dataType),
+        StructField("received_at", schemas.MESSAGES["received_at"].dataType),
+        StructField("message_type", StringType()),
+        StructField("device_mac_addr", StringType()),
+        StructField("registered", schemas.DEVICE_HEARTBEATS["ntp_sync"].dataType),
+        StructField("outcome", StringType()),
+        StructField(store.DAY, DateType()),
+    ]
 )
 
 
@@ -39,175 +47,84 @@ REJECTS_SCHEMA = StructType(
 class Store:
     """Locations of the stored tables under one root folder.
 
-    ``device_buckets`` is the layout of a store that does not exist yet.
+    With ``tables_dir`` the store adds to the series in that folder of tables, which are read
+    where they stand.  ``made`` lists the tables that this object created.
     """
 
     root: str
-    device_buckets: int = 1
+    tables_dir: str | None = None
+    made: set[str] = field(default_factory=set, compare=False)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
 
-def read_series(spark: SparkSession, st: Store, series: str) -> DataFrame:
-    """A stored series with ``seq`` and ``day``; empty when nothing was written yet.
-
-    Days that retention has expired are not read.
-    """
-    schema = store.stored_schema(series)
-    if not store.exists(spark, st.path(series)):
-        return spark.createDataFrame([], schema)
-    rows = store.read_days(spark, st.path(series), schema)
+def first_kept_day(spark: SparkSession, st: Store, series: str):
+    """The first day that retention has left of a series, or None."""
     retained = st.path(f"retained/{series}")
-    if store.exists(spark, retained):
-        first_kept = spark.read.schema(RETAINED).parquet(retained).agg(F.max("first_kept")).first()[0]
-        rows = rows.where(F.col(store.DAY) >= F.lit(first_kept)) if first_kept else rows
-    return rows
-
-
-def read_rejects(spark: SparkSession, st: Store) -> DataFrame:
-    if not store.exists(spark, st.path("rejects")):
-        return spark.createDataFrame([], REJECTS_SCHEMA)
-    return store.read_days(spark, st.path("rejects"), REJECTS_SCHEMA)
+    return spark.read.schema(RETAINED).parquet(retained).agg(F.max("first_kept")).first()[0] if store.exists(spark, retained) else None
 
 
-def bootstrap_series(st: Store, series: str, rows: DataFrame) -> None:
-    """Lay an existing series out in the store, identical repeated rows once.
+def stored_rows(spark: SparkSession, st: Store, series: str) -> DataFrame:
+    """All rows of a stored series as they were added, with ``seq`` and ``day``; expired days are not read."""
+    rows = store.read_days(spark, st.path(series), store.stored_schema(series))
+    if st.tables_dir:
+        given = store.with_day(read_table(spark, st.tables_dir, series).withColumn("seq", F.lit(None).cast("long")))
+        rows = given.unionByName(rows)
+    first_kept = first_kept_day(spark, st, series)
+    return rows.where(F.col(store.DAY) >= F.lit(first_kept)) if first_kept else rows
 
-    One range shuffle on (day, bucket, device, time) serves both the removal of repeats and
-    the clustered write.
-    """
-    buckets = store.device_buckets(rows.sparkSession, st.root, st.device_buckets)
-    data = store.with_layout(
-        rows.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields], F.lit(None).cast("long").alias("seq")),
-        buckets,
-    )
-    distinct = store.by_day_range(data, SERIES_ORDER).dropDuplicates([store.DAY, *SERIES_ORDER])
-    _write_series(distinct.sortWithinPartitions(store.DAY, *SERIES_ORDER), st.path(series), buckets)
-
-
-def _write_series(rows: DataFrame, path: str, buckets: int, whole: bool = False) -> None:
-    """Replace the partitions of a stored series that ``rows`` hold, or with ``whole`` all of it.
-
-    Spark marks only whole tables as finished, with ``_SUCCESS``.
-    """
-    levels = store.partition_columns(buckets)
-    if store.BUCKET not in levels:
-        rows = rows.drop(store.BUCKET)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(*levels).parquet(path)
 
+def read_series(spark: SparkSession, st: Store, series: str) -> DataFrame:
+    """A stored series, one row per device and time, with the ``seq`` of its message and ``day``."""
+    return winners(stored_rows(spark, st, series), schemas.SERIES_VALUES[series], (store.DAY,))
 
-def touched_days(rows: DataFrame, time_col: str = "time") -> list:
-    """The distinct UTC days of ``rows``: at most one value per calendar day."""
-    days = rows.select(utc_day(F.col(time_col)).alias(store.DAY)).distinct()
-    return sorted(r[0] for r in days.collect() if r[0] is not None)
 
+def add_rows(spark: SparkSession, st: Store, series: str, rows: DataFrame) -> None:
+    """Add rows to a stored series; ``seq`` is null for rows that came without a message."""
+    if not store.exists(spark, st.path(series)):
+        st.made.add(series)
+    if "seq" not in rows.columns:
+        rows = rows.withColumn("seq", F.lit(None).cast("long"))
+    store.append_days(store.with_day(rows), st.path(series), SERIES_KEYS)
 
-def touched_slices(rows: DataFrame, buckets: int) -> list:
-    """The distinct (day, bucket) partitions of series rows: at most days times buckets."""
-    laid = store.with_layout(rows.select("device_mac_addr", "time"), buckets)
-    return sorted((r[0], r[1]) for r in laid.select(store.DAY, store.BUCKET).distinct().collect() if r[0] is not None)
 
+def add_accepted(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
+    """Add accepted messages to a stored series."""
+    add_rows(spark, st, series, as_arrivals(accepted, schemas.SERIES_VALUES[series]))
 
-def merged_days(stored: DataFrame, accepted: DataFrame, series: str, buckets: int = 1, slices: list | None = None) -> DataFrame:
-    """Merge accepted messages into the stored rows of the (day, bucket) partitions they touch.
 
-    Only the touched partitions of the stored table are listed and read (a literal
-    partition filter).  Rows are range partitioned once on (day, bucket, device, time):
-    the last-write-wins window and the clustered write share that shuffle, and a busy
-    device's day is split across tasks.
-    """
-    values = schemas.SERIES_VALUES[series]
-    slices = touched_slices(accepted, buckets) if slices is None else slices
-    old = stored.where(store.slice_filter(slices) if slices else "false").drop(store.DAY, store.BUCKET)
-    return merge_series(
-        old,
-        accepted,
-        values,
-        align={store.DAY: utc_day(F.col("time")), store.BUCKET: store.bucket_of(F.col("device_mac_addr"), buckets)},
-        partition=lambda rows: store.by_day_range(rows, SERIES_ORDER),
-    )
-
-
-def merge_into_store(spark: SparkSession, st: Store, series: str, accepted: DataFrame) -> None:
-    """Rewrite the touched (day, bucket) partitions of a stored series with the accepted messages merged in.
-
-    The merged partitions are first written completely to a staging folder and published
-    from there.  Publishing deletes old files before new ones are in place; if it is
-    interrupted, the next merge publishes the finished copy again before it reads anything.
-    """
-    buckets = store.device_buckets(spark, st.root, st.device_buckets)
-    publish_finished(spark, st, series, buckets)
-    slices = touched_slices(accepted, buckets)
-    if not slices:
-        return
-    merged = merged_days(read_series(spark, st, series), accepted, series, buckets, slices)
-    _write_series(merged, f"{st.path(f'staged/{series}')}/{uuid.uuid4().hex}", buckets, whole=True)
-    publish_finished(spark, st, series, buckets)
-
-
-def publish_finished(spark: SparkSession, st: Store, series: str, buckets: int) -> None:
-    """Put completely staged partitions in place that are not marked as published yet."""
-    staged, marks = st.path(f"staged/{series}"), st.path(f"published/{series}")
-    done = {name for name in store.folders(spark, marks) if store.exists(spark, f"{marks}/{name}/_SUCCESS")}
-    for name in store.folders(spark, staged):
-        if name not in done and store.exists(spark, f"{staged}/{name}/_SUCCESS"):
-            rows = store.read_days(spark, f"{staged}/{name}", store.stored_schema(series))
-            _write_series(rows.withColumn(store.BUCKET, store.bucket_of(F.col("device_mac_addr"), buckets)), st.path(series), buckets)
-            spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{marks}/{name}")
+def read_rejects(spark: SparkSession, st: Store) -> DataFrame:
+    return store.read_days(spark, st.path("rejects"), REJECTS_SCHEMA).dropDuplicates(["seq"])
 
 
 def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """``rows`` whose ``seq`` is not in ``seen``, a table kept by arrival day.
 
     A redelivered envelope is identical to the first copy, arrival time included, so only
-    the numbers kept for the arrival days of ``rows`` are read.
+    the days from the first to the last arrival among ``rows`` are read.
     """
-    days = touched_days(rows, "received_at")
-    return rows.join(seen.where(F.col(store.DAY).isin(days)).select("seq"), "seq", "left_anti").select(*rows.columns)
-
+    first, last = rows.agg(F.min(utc_day(F.col("received_at"))), F.max(utc_day(F.col("received_at")))).first()
+    if first is None:
+        return rows
+    return rows.join(seen.where(F.col(store.DAY).between(F.lit(first), F.lit(last))).select("seq"), "seq", "left_anti").select(*rows.columns)
 
-def _append_by_arrival(rows: DataFrame, path: str) -> None:
-    """Add files to a table kept by arrival day; what it holds is not rewritten."""
-    new = rows.withColumn(store.DAY, utc_day(F.col("received_at"))).dropDuplicates(["seq"])
-    store.clustered(new, ["seq"]).write.mode("append").partitionBy(store.DAY).parquet(path)
 
-
-def append_rejects(spark: SparkSession, st: Store, rejects: DataFrame) -> None:
-    """Add rejected envelopes to the quarantine, each ``seq`` once across batches."""
-    _append_by_arrival(without_seen(rejects, read_rejects(spark, st)), st.path("rejects"))
-
-
-OUTCOMES_SCHEMA = StructType(
-    [
-        StructField("seq", schemas.MESSAGES["seq"].dataType),
-        StructField("received_at", schemas.MESSAGES["received_at"].dataType),
-        StructField("message_type", StringType()),
-        StructField("device_mac_addr", StringType()),
-        StructField("registered", schemas.DEVICE_HEARTBEATS["ntp_sync"].dataType),
-        StructField("outcome", StringType()),
-        StructField(store.DAY, DateType()),
-    ]
-)
+def add_rejects(st: Store, judged: DataFrame) -> None:
+    """Add rejected envelopes to the quarantine; readers take each ``seq`` once."""
+    store.append_days(store.with_day(M.rejected(judged), "received_at"), st.path("rejects"), ["seq"])
 
 
 def read_outcomes(spark: SparkSession, st: Store) -> DataFrame:
-    if not store.exists(spark, st.path("outcomes")):
-        return spark.createDataFrame([], OUTCOMES_SCHEMA)
-    return store.read_days(spark, st.path("outcomes"), OUTCOMES_SCHEMA)
+    """The first outcome kept of every message."""
+    return store.read_days(spark, st.path("outcomes"), OUTCOMES_SCHEMA).dropDuplicates(["seq"])
 
 
-def record_outcomes(spark: SparkSession, st: Store, judged: DataFrame) -> None:
-    """Keep the outcome of every message, each ``seq`` once, partitioned by arrival day."""
-    new = judged.select(
-        "seq",
-        "received_at",
-        "message_type",
-        "device_mac_addr",
-        "registered",
-        F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome"),
-    )
-    _append_by_arrival(without_seen(new, read_outcomes(spark, st)), st.path("outcomes"))
+def add_outcomes(st: Store, judged: DataFrame) -> None:
+    """Keep the outcome of every message, partitioned by arrival day."""
+    outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
+    rows = judged.select("seq", "received_at", "message_type", "device_mac_addr", "registered", outcome)
+    store.append_days(store.with_day(rows, "received_at"), st.path("outcomes"), ["seq"])
 
 
 def ingest_batch(
@@ -217,44 +134,31 @@ def ingest_batch(
     devices: DataFrame,
     root: str = M.DEFAULT_ROOT,
     registry_by_arrival: bool = False,
-    keep_outcomes: bool = False,
-) -> DataFrame:
-    """Judge ``messages`` against ``devices`` and merge the outcome into the store.
+) -> None:
+    """Judge ``messages`` against ``devices`` once and add the outcome to the store.
 
-    With ``keep_outcomes`` the outcome of every message is also kept in ``outcomes``.
     A message that an earlier batch rejected stays rejected when it is delivered again, even
     if its device has been registered since.
-
-    Returns the judged messages (persisted; the caller may unpersist them).  The judged
-    batch is read three times, for the two series and the rejects, so it is persisted
-    once; lost blocks are recomputed from the batch's own files.
     """
-    messages = without_seen(messages, read_rejects(spark, st))
+    if store.exists(spark, st.path("rejects")):
+        messages = without_seen(messages, read_rejects(spark, st))
     judged = M.classify(messages, devices, root=root, registry_by_arrival=registry_by_arrival)
     # Envelope bytes are kept only for rejects, the one output that needs them.
     rejected_only = F.col("reason").isNotNull()
     judged = judged.select(
         F.when(rejected_only, F.col("topic")).alias("topic"),
         F.when(rejected_only, F.col("payload")).alias("payload"),
-        "received_at", "seq", "message_type", "device_mac_addr", "branch",
-        "registered", "reason", "time", "temperature", "humidity", "rssi", "free_heap", "uptime",
-        "min_heap", "ntp_sync",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    merge_into_store(spark, st, "sensor_data", M.accepted_readings(judged))
-    merge_into_store(spark, st, "device_heartbeats", M.accepted_heartbeats(judged))
-    if keep_outcomes:
-        record_outcomes(spark, st, judged)
-    append_rejects(spark, st, M.rejected(judged))  # last: a replay passes over what is in there
-    return judged
+        "received_at", "seq", "device_mac_addr", "branch", "reason", "time", "temperature", "humidity",
+        "rssi", "free_heap", "uptime", "min_heap", "ntp_sync",
+    ).persist(StorageLevel.MEMORY_AND_DISK)  # read for both series and the rejects; lost blocks are judged again
+    add_accepted(spark, st, "sensor_data", M.accepted_readings(judged))
+    add_accepted(spark, st, "device_heartbeats", M.accepted_heartbeats(judged))
+    add_rejects(st, judged)  # last: a replay passes over what is in there
+    judged.unpersist()
 
 
 def store_counts(spark: SparkSession, st: Store) -> DataFrame:
     """Rows of both stored series and distinct rejected ``seq`` values."""
-    readings = read_series(spark, st, "sensor_data").agg(F.count(F.lit(1)).alias("row_count"))
-    heartbeats = read_series(spark, st, "device_heartbeats").agg(F.count(F.lit(1)).alias("row_count"))
-    rejects = read_rejects(spark, st).agg(F.count_distinct("seq").alias("row_count"))
-    return (
-        readings.select(F.lit("sensor_data").alias("target"), "row_count")
-        .unionByName(heartbeats.select(F.lit("device_heartbeats").alias("target"), "row_count"))
-        .unionByName(rejects.select(F.lit("rejects").alias("target"), "row_count"))
-    )
+    tables = {name: read_series(spark, st, name) for name in ("sensor_data", "device_heartbeats")} | {"rejects": read_rejects(spark, st)}
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("target"), "row_count") for name, rows in tables.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])

@@ -1,95 +1,40 @@
 """Day-partitioned Parquet layout of the stored series and rollups.
 
-A table is a folder with one ``day=YYYY-MM-DD`` sub-folder per UTC day.  Rows are range
-partitioned on (day, device, time) before writing, so every day is split into similar-sized
-files sorted by device and time, and a busy device's day is spread over several files.
-Readers add a ``day`` predicate to their time filter so only the needed folders are listed
-and scanned.
+A table is a folder with one ``day=YYYY-MM-DD`` sub-folder per UTC day.  Before a write Spark
+rebalances the rows by day: small days share a task, and a large one is split into files of
+an even size, however much the table grows.  Readers add a ``day`` predicate to their time
+filter so only the needed folders are listed and scanned.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from fleetlake import schemas
 from fleetlake.functions.timestamps import utc_day, utc_instant
 
 DAY = "day"
-BUCKET = "bucket"
 
 
 def stored_schema(series: str) -> StructType:
-    """Schema of a stored series: its columns, ``seq`` of the winning message, ``bucket`` and ``day``."""
-    base = schemas.SERIES_SCHEMAS[series]
-    return StructType(
-        [*base.fields, StructField("seq", LongType()), StructField(BUCKET, IntegerType()), StructField(DAY, DateType())]
-    )
-
-
-def device_buckets(spark: SparkSession, root: str, wanted: int = 1) -> int:
-    """Device hash buckets inside each day of the stored series under ``root``.
-
-    A merge rewrites whole (day, bucket) folders, so more buckets mean fewer bytes
-    rewritten for a scattered correction, at the price of more, smaller files.  The count
-    is recorded with the store when it is first written; later ``wanted`` has no effect.
-    """
-    path = f"{root}/layout"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        spark.createDataFrame([(max(1, wanted),)], "device_buckets int").coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema("device_buckets int").parquet(path).first()[0]
-
-
-def bucket_of(device, buckets: int):
-    """The device hash bucket of a MAC column."""
-    return F.pmod(F.xxhash64(device), F.lit(buckets)).cast("int")
-
-
-def with_layout(df: DataFrame, buckets: int) -> DataFrame:
-    """Add the ``day`` and ``bucket`` partition columns of a series row."""
-    return with_day(df).withColumn(BUCKET, bucket_of(F.col("device_mac_addr"), buckets))
-
-
-def partition_columns(buckets: int) -> list[str]:
-    """Folder levels of a stored series: ``day``, and ``bucket`` only when there are several."""
-    return [DAY] if buckets == 1 else [DAY, BUCKET]
-
-
-def slice_filter(slices: list[tuple[dt.date, int]]) -> str:
-    """SQL predicate selecting the given (day, bucket) partitions."""
-    days = ", ".join(sorted({f"DATE'{d.isoformat()}'" for d, _ in slices}))
-    if all(b == 0 for _, b in slices):
-        return f"{DAY} IN ({days})"
-    pairs = ", ".join(f"(DATE'{d.isoformat()}', {b})" for d, b in slices)
-    return f"{DAY} IN ({days}) AND ({DAY}, {BUCKET}) IN ({pairs})"
+    """Schema of a stored series: its columns, ``seq`` of the message a row came with, and ``day``."""
+    return StructType([*schemas.SERIES_SCHEMAS[series].fields, StructField("seq", LongType()), StructField(DAY, DateType())])
 
 
 def with_day(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn(DAY, utc_day(F.col(time_col)))
 
 
-def write_width(spark: SparkSession) -> int:
-    """Number of write tasks: the session's shuffle width, at least one per core.
-
-    Day writes produce a file per (task, day), so the width is fixed rather than left to
-    adaptive coalescing, which would funnel a small batch spread over many days into one
-    task writing every file in turn.
-    """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(width, spark.sparkContext.defaultParallelism)
-
-
-def by_day_range(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range partition on (day, *keys): days stay contiguous and a busy key is split."""
-    return df.repartitionByRange(write_width(df.sparkSession), F.col(DAY), *[F.col(k) for k in keys])
+def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rebalanced by day and sorted within each task, ready for a day write; ``df`` is evaluated once."""
+    return df.hint("rebalance", F.col(DAY)).sortWithinPartitions(DAY, *keys)
 
 
-def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Range partition on (day, *keys) and sort within partitions, ready for a day write."""
-    return by_day_range(df, keys).sortWithinPartitions(DAY, *keys)
+def append_days(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Add the rows of ``df`` (which has ``day``) to ``path``; no file that is there is touched."""
+    clustered(df, keys).write.mode("append").partitionBy(DAY).parquet(path)
 
 
 def write_days(df: DataFrame, path: str, keys: list[str], whole: bool = False) -> None:
@@ -107,7 +52,9 @@ def write_days(df: DataFrame, path: str, keys: list[str], whole: bool = False) -
 
 
 def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a day-partitioned table with its fixed schema."""
+    """Read a day-partitioned table with its fixed schema; empty when nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
@@ -120,21 +67,25 @@ def time_range(df: DataFrame, t_from, t_to, time_col: str = "time") -> DataFrame
     )
 
 
-def folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path``; none if it does not exist."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+def _located(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(root.getFileSystem(conf).exists(root))
+    files, target = _located(spark, path)
+    return bool(files.exists(target))
+
+
+def delete_days_before(spark: SparkSession, path: str, first_kept) -> None:
+    """Delete the ``day=`` folders of a table that lie before ``first_kept``."""
+    files, target = _located(spark, path)
+    for status in files.listStatus(target) if files.exists(target) else []:
+        name, _, day = status.getPath().getName().partition("=")
+        if name == DAY and day < first_kept.isoformat():
+            files.delete(status.getPath(), True)
 
 
 def select_series(df: DataFrame, series: str) -> DataFrame:
     """The public columns of a series, in their declared order."""
     return df.select(*[f.name for f in schemas.SERIES_SCHEMAS[series].fields])
-

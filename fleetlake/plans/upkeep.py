@@ -13,13 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake import configure
 from fleetlake.functions.timestamps import utc_day, utc_instant
 from fleetlake.operators import messages as M
 from fleetlake.operators import rollups as R
 from fleetlake.plans import store
-from fleetlake.plans.feed_jobs import bootstrap_store
-from fleetlake.plans.ingest import RETAINED, Store, merge_into_store, read_series
+from fleetlake.plans.feed_jobs import adding_store, laid_out_store
+from fleetlake.plans.ingest import RETAINED, Store, add_accepted, read_series
 from fleetlake.plans.inputs import table
 
 ROLLUPS = {
@@ -92,10 +91,13 @@ def retain(spark: SparkSession, st: Store, series: str, as_of, months: int) -> d
     """Expire the whole UTC days of a stored series that lie before ``as_of - months``.
 
     The first day kept is recorded with the store, and :func:`read_series` reads no earlier
-    one.  No file is deleted: the ``day=`` folders before the returned day are free to go.
+    one, also when late messages add to it.  The ``day=`` folders of a table that ``st`` itself
+    created are deleted; of any other table they are free to go for whoever owns it.
     """
     first_kept = months_before(utc_instant(as_of), months).date()
     spark.createDataFrame([(first_kept,)], RETAINED).coalesce(1).write.mode("append").parquet(st.path(f"retained/{series}"))
+    if series in st.made:
+        store.delete_days_before(spark, st.path(series), first_kept)
     return first_kept
 
 
@@ -105,14 +107,14 @@ def _rollup_result(spark: SparkSession, st: Store, name: str) -> DataFrame:
 
 def write_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lay the stored readings out by UTC day and read them back whole, with ``day``."""
-    st = bootstrap_store(spark, tables_dir, "write-by-day", ("sensor_data",))
+    st = laid_out_store(spark, tables_dir, "write-by-day", ("sensor_data",))
     return read_series(spark, st, "sensor_data").select(
         store.DAY, "time", "device_mac_addr", "temperature", "humidity", "reception_time"
     )
 
 
 def _range(spark: SparkSession, tables_dir: str, series: str, t_from, t_to) -> DataFrame:
-    st = bootstrap_store(spark, tables_dir, f"{series}-range", (series,))
+    st = laid_out_store(spark, tables_dir, f"{series}-range", (series,))
     return store.select_series(store.time_range(read_series(spark, st, series), t_from, t_to), series)
 
 
@@ -128,20 +130,20 @@ def heartbeats_in_range(spark: SparkSession, tables_dir: str, t_from: dt.datetim
 
 def retain_readings(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Stored readings left after expiring whole days older than one year before ``as_of``."""
-    st = bootstrap_store(spark, tables_dir, "retain-readings", ("sensor_data",))
+    st = laid_out_store(spark, tables_dir, "retain-readings", ("sensor_data",))
     retain(spark, st, "sensor_data", as_of, READING_RETENTION_MONTHS)
     return store.select_series(read_series(spark, st, "sensor_data"), "sensor_data")
 
 
 def retain_heartbeats(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Stored heartbeats left after expiring whole days older than six months before ``as_of``."""
-    st = bootstrap_store(spark, tables_dir, "retain-heartbeats", ("device_heartbeats",))
+    st = laid_out_store(spark, tables_dir, "retain-heartbeats", ("device_heartbeats",))
     retain(spark, st, "device_heartbeats", as_of, HEARTBEAT_RETENTION_MONTHS)
     return store.select_series(read_series(spark, st, "device_heartbeats"), "device_heartbeats")
 
 
 def _backfill_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    st = bootstrap_store(spark, tables_dir, f"backfill-{name}", ("sensor_data",))
+    st = adding_store(spark, tables_dir, f"backfill-{name}")
     backfill_rollup(spark, st, name)
     return _rollup_result(spark, st, name)
 
@@ -157,11 +159,10 @@ def backfill_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refresh_job(spark: SparkSession, tables_dir: str, name: str, as_of) -> DataFrame:
-    configure(spark)
-    st = bootstrap_store(spark, tables_dir, f"refresh-{name}", ("sensor_data",))
+    st = adding_store(spark, tables_dir, f"refresh-{name}")
     backfill_rollup(spark, st, name)
     judged = M.classify(table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
-    merge_into_store(spark, st, "sensor_data", M.accepted_readings(judged))
+    add_accepted(spark, st, "sensor_data", M.accepted_readings(judged))
     refresh_rollup(spark, st, name, as_of)
     return _rollup_result(spark, st, name)
 
@@ -178,7 +179,7 @@ def refresh_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime) ->
 
 def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Backfill, refresh both rollups at ``as_of``, then expire old readings and heartbeats."""
-    st = bootstrap_store(spark, tables_dir, "upkeep")
+    st = laid_out_store(spark, tables_dir, "upkeep")
     for name in ROLLUPS:
         backfill_rollup(spark, st, name)
         refresh_rollup(spark, st, name, as_of)

@@ -1,99 +1,47 @@
 """Stream ingestion from a landing folder of message files.
 
-Each micro-batch runs the batch ingest (judge, merge both series, quarantine rejects,
-keep outcomes), then folds the touched keys into the per-device latest tables.  Every
-write of a micro-batch is keyed by the envelopes' own arrival time and number, or by the
-batch id, so a micro-batch replayed after a failure rewrites the same files: with the
-checkpoint this gives exactly-once tables.  The registry is re-read in every micro-batch,
-so devices registered while the stream runs are picked up by the next batch; a failed
-read fails the micro-batch and the stream resumes from its checkpoint.
+Every micro-batch appends what it found, and readers pick the winners, so a micro-batch
+replayed after a failure changes no result.  Jobs that judge in micro-batches read the registry
+anew in each, so devices registered while the stream runs are picked up by the next one; a
+failed read fails the micro-batch and the stream resumes from its checkpoint.
+
+The latest row of every device is kept as streaming state, in Spark's state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import configure, schemas
-from fleetlake.operators import views as V
+from fleetlake.operators import messages as M
+from fleetlake.operators.merge import as_arrivals
 from fleetlake.plans import store
-from fleetlake.plans.ingest import Store, ingest_batch, read_series, touched_days
+from fleetlake.plans.ingest import Store, ingest_batch, stored_rows
 from fleetlake.sources import stream_messages
 
-VERSION = "version"
-# Per-device latest tables kept current by the stream, and the series each follows.
-LATEST_TABLES = {"latest_readings": "sensor_data", "latest_heartbeats": "device_heartbeats"}
-
-
-def _versions(spark: SparkSession, path: str) -> tuple[list[int], int]:
-    """The completely written versions of a latest table, and the next free number."""
-    numbers = sorted(int(n.split("=", 1)[1]) for n in store.folders(spark, path) if n.startswith(f"{VERSION}="))
-    done = [n for n in numbers if store.exists(spark, f"{path}/{VERSION}={n}/_SUCCESS")]
-    return done, numbers[-1] + 1 if numbers else 0
-
-
-def _read_version(spark: SparkSession, path: str, series: str, version: int) -> DataFrame:
-    return spark.read.schema(schemas.SERIES_SCHEMAS[series]).parquet(f"{path}/{VERSION}={version}")
-
-
-def _drop_version(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
-def _empty(spark: SparkSession, series: str) -> DataFrame:
-    return spark.createDataFrame([], schemas.SERIES_SCHEMAS[series])
+ACCEPTED = {"sensor_data": M.accepted_readings, "device_heartbeats": M.accepted_heartbeats}
 
 
-def read_latest(spark: SparkSession, st: Store, name: str) -> DataFrame:
-    """The current version of a per-device latest table (empty before any row arrived)."""
-    series = LATEST_TABLES[name]
-    done, _ = _versions(spark, st.path(name))
-    return _read_version(spark, st.path(name), series, done[-1]) if done else _empty(spark, series)
-
-
-def init_latest(spark: SparkSession, st: Store) -> None:
-    """The first version of the latest tables, from the series as they are in the store."""
-    for name, series in LATEST_TABLES.items():
-        done, free = _versions(spark, st.path(name))
-        if not done:
-            rows = store.select_series(read_series(spark, st, series), series)
-            V.latest_per_device(rows).write.parquet(f"{st.path(name)}/{VERSION}={free}")
-
-
-def update_latest(spark: SparkSession, st: Store, name: str, accepted: DataFrame, made: list[str]) -> None:
-    """Fold the merged rows of the keys a micro-batch touched into a latest table.
+def run_stream(
+    rows: DataFrame, each_batch: Callable[[DataFrame], None], checkpoint: str, interval: str | None = None, output_mode: str = "append"
+) -> None:
+    """Hand every micro-batch of a stream to ``each_batch`` until no new file is left.
 
-    The merged row of a touched key is final for that key, so it replaces the previous
-    latest row on equal time (a correction) and wins on greater time.  Folding a replayed
-    batch in again therefore changes nothing, and versions are numbered by the store, whatever
-    checkpoint the stream has.  ``made`` lists the versions this run wrote; all but its two
-    newest are removed.
+    With ``interval`` (such as ``"30 seconds"``) keep running instead, and look for new files
+    that often.  Progress is kept in ``checkpoint``; running again resumes after the last
+    committed micro-batch.
     """
-    series, path = LATEST_TABLES[name], st.path(name)
-    base, (_, free) = read_latest(spark, st, name), _versions(spark, path)
-    # Only a key at or after its device's current latest time can become the latest row, so
-    # late arrivals and old corrections never make the job read their days.
-    current = base.select("device_mac_addr", F.col("time").alias("_latest_time"))
-    keys = (
-        accepted.select("device_mac_addr", "time")
-        .distinct()
-        .join(current, "device_mac_addr", "left")
-        .where(F.col("_latest_time").isNull() | (F.col("time") >= F.col("_latest_time")))
-        .select("device_mac_addr", "time")
+    query = (
+        rows.writeStream.foreachBatch(lambda batch, _: each_batch(batch))
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
     )
-    stored = read_series(spark, st, series).where(F.col(store.DAY).isin(touched_days(keys)))
-    touched = store.select_series(stored.join(keys, ["device_mac_addr", "time"], "left_semi"), series)
-    candidates = base.withColumn("_fresh", F.lit(0)).unionByName(touched.withColumn("_fresh", F.lit(1)))
-    order = Window.partitionBy("device_mac_addr").orderBy(F.col("time").desc(), F.col("_fresh").desc())
-    latest = candidates.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
-    made.append(f"{path}/{VERSION}={free}")
-    latest.drop("_rank", "_fresh").write.parquet(made[-1])
-    while len(made) > 2:
-        _drop_version(spark, made.pop(0))
+    query.awaitTermination()
 
 
 def run_stream_ingest(
@@ -104,48 +52,50 @@ def run_stream_ingest(
     checkpoint: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    registry_by_arrival: bool = False,
     interval: str | None = None,
 ) -> None:
-    """Ingest every message file in ``landing_dir`` not yet processed, then stop.
+    """Ingest every message file in ``landing_dir`` not yet processed into the store, see :func:`run_stream`.
 
-    With ``interval`` (such as ``"30 seconds"``) keep running instead, and look for new files
-    that often.
-
-    ``read_devices`` is called once per micro-batch to re-read the registry.  Progress is
-    kept in ``checkpoint``; running again resumes after the last committed micro-batch.
+    ``read_devices`` is called once per micro-batch to re-read the registry.
     """
     configure(spark)
-    init_latest(spark, st)
-    made: dict[str, list[str]] = {name: [] for name in LATEST_TABLES}
+    messages = stream_messages(spark, landing_dir, file_glob, max_files_per_trigger)
+    run_stream(messages, lambda batch: ingest_batch(spark, st, batch, read_devices()), checkpoint, interval)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, st, batch, read_devices(), made, registry_by_arrival)
 
-    query = (
-        stream_messages(spark, landing_dir, file_glob, max_files_per_trigger)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
-    query.awaitTermination()
+def _latest(rows: DataFrame, series: str) -> DataFrame:
+    """The latest row of each device: greatest time, then as messages win over stored rows and each other."""
+    values = schemas.SERIES_VALUES[series]
+    order = F.struct("time", F.col("seq").isNotNull().alias("sent"), "reception_time", "seq", *values)
+    latest = rows.groupBy("device_mac_addr").agg(F.max(order).alias("latest"))
+    return latest.select("device_mac_addr", *[f"latest.{c}" for c in ["time", *values, "reception_time", "seq"]])
 
 
-def process_batch(
+def run_stream_latest(
     spark: SparkSession,
     st: Store,
-    batch: DataFrame,
+    series: str,
+    landing_dir: str,
     devices: DataFrame,
-    made: dict[str, list[str]],
-    registry_by_arrival: bool = False,
+    checkpoint: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> None:
-    """Ingest one micro-batch and bring the latest tables up to date.
+    """Keep the latest row of each device in ``series`` current while messages stream in, see :func:`run_stream`.
 
-    ``made`` keeps, for each latest table, the versions that this run wrote.
+    Spark's state store holds one row per device.  Each micro-batch appends the devices whose
+    latest row changed to the store's ``latest`` table; :func:`read_latest` reads it.
     """
-    judged = ingest_batch(spark, st, batch, devices, registry_by_arrival=registry_by_arrival, keep_outcomes=True)
-    accepted = judged.where(F.col("reason").isNull())
-    update_latest(spark, st, "latest_readings", accepted.where(F.col("branch") == "reading"), made["latest_readings"])
-    update_latest(spark, st, "latest_heartbeats", accepted.where(F.col("branch") == "heartbeat"), made["latest_heartbeats"])
-    judged.unpersist()
+    configure(spark)
+    judged = M.classify(stream_messages(spark, landing_dir, file_glob, max_files_per_trigger), devices)
+    changed = _latest(as_arrivals(ACCEPTED[series](judged), schemas.SERIES_VALUES[series]), series)
+    run_stream(changed, lambda batch: batch.write.mode("append").parquet(st.path(f"latest/{series}")), checkpoint, interval, "update")
+
+
+def read_latest(spark: SparkSession, st: Store, series: str) -> DataFrame:
+    """The latest row of each device, from the stored series and what the stream has kept since."""
+    rows, path = stored_rows(spark, st, series).drop(store.DAY), st.path(f"latest/{series}")
+    if store.exists(spark, path):
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(path))
+    return _latest(rows, series)

@@ -1,8 +1,8 @@
-"""Packaged stream jobs: ingest a landed feed as a stream and report the kept tables.
+"""Packaged stream jobs: read a landed feed as a stream and report the kept tables.
 
-Each job bootstraps a store from the stored series under the shared job folder, streams
-the folder's ``messages`` file(s) through :func:`run_stream_ingest` until no new file is
-left, and reads the result back.
+Each job adds to the given series in a store under the shared job folder, streams the folder's
+``messages`` file(s) until no new file is left, and reads the result back.  It maintains only
+the tables that its result needs.
 """
 
 from __future__ import annotations
@@ -14,29 +14,19 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.health import health_status
 from fleetlake.functions.timestamps import utc_instant
-from fleetlake.plans.feed_jobs import bootstrap_store
-from fleetlake.plans.ingest import Store, read_outcomes, read_rejects, store_counts
+from fleetlake.operators import messages as M
+from fleetlake.operators import views as V
+from fleetlake.plans import store
+from fleetlake.plans.feed_jobs import adding_store
+from fleetlake.plans.ingest import add_outcomes, add_rejects, read_outcomes, read_rejects, store_counts
 from fleetlake.plans.inputs import table
+from fleetlake.sources import stream_messages
 from fleetlake.sources.tables import table_path
-from fleetlake.streaming.ingest import read_latest, run_stream_ingest
+from fleetlake.streaming.ingest import read_latest, run_stream, run_stream_ingest, run_stream_latest
 
 MESSAGE_FILES = "messages.parquet"
-
-
-def streamed_store(spark: SparkSession, tables_dir: str, name: str, registry_by_arrival: bool = False) -> Store:
-    """Stream the landed feed of ``tables_dir`` into a fresh store and return it."""
-    st = bootstrap_store(spark, tables_dir, name)
-    landing, glob = _landing(spark, tables_dir)
-    run_stream_ingest(
-        spark,
-        st,
-        landing,
-        lambda: table(spark, tables_dir, "devices"),
-        checkpoint=st.path("_checkpoint"),
-        file_glob=glob,
-        registry_by_arrival=registry_by_arrival,
-    )
-    return st
+# Reasons decided before the registry is consulted.
+_BEFORE_REGISTRY = ["bad_topic", "unsupported_type", "bad_json", "id_mismatch", "missing_field", "bad_measure"]
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -52,46 +42,45 @@ def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of both series and distinct rejects after streaming the whole feed."""
-    return store_counts(spark, streamed_store(spark, tables_dir, "stream-ingest"))
+    st = adding_store(spark, tables_dir, "stream-ingest")
+    landing, glob = _landing(spark, tables_dir)
+    run_stream_ingest(spark, st, landing, lambda: table(spark, tables_dir, "devices"), st.path("_checkpoint"), glob)
+    return store_counts(spark, st)
+
+
+def _streamed_latest(spark: SparkSession, tables_dir: str, series: str) -> DataFrame:
+    st = adding_store(spark, tables_dir, f"stream-latest-{series}")
+    landing, glob = _landing(spark, tables_dir)
+    run_stream_latest(spark, st, series, landing, table(spark, tables_dir, "devices"), st.path("_checkpoint"), glob)
+    return read_latest(spark, st, series)
 
 
 def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's latest reading, kept current by the stream."""
-    st = streamed_store(spark, tables_dir, "stream-latest")
-    return read_latest(spark, st, "latest_readings").select(
-        "device_mac_addr", "time", "temperature", "humidity", "reception_time"
-    )
+    return _streamed_latest(spark, tables_dir, "sensor_data").select(*V.READING_COLUMNS)
 
 
 def stream_device_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Device health at ``as_of`` from the latest heartbeats kept current by the stream."""
-    as_of = utc_instant(as_of)
-    st = streamed_store(spark, tables_dir, "stream-health")
-    latest = read_latest(spark, st, "latest_heartbeats")
-    return latest.select(
-        "device_mac_addr",
-        F.col("time").alias("last_heartbeat"),
-        "rssi",
-        "free_heap",
-        "uptime",
-        "min_heap",
-        "ntp_sync",
-        health_status(F.col("time"), as_of).alias("health_status"),
-    )
+    latest = _streamed_latest(spark, tables_dir, "device_heartbeats").withColumnRenamed("time", "last_heartbeat")
+    return latest.withColumn("health_status", health_status(F.col("last_heartbeat"), utc_instant(as_of))).select(*V.HEALTH_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined messages after streaming the whole feed, each ``seq`` once."""
-    st = streamed_store(spark, tables_dir, "stream-rejects")
-    return read_rejects(spark, st).select("topic", "payload", "received_at", "seq", "reason")
-
-
-# Reasons decided before the registry is consulted.
-_BEFORE_REGISTRY = ["bad_topic", "unsupported_type", "bad_json", "id_mismatch", "missing_field", "bad_measure"]
+    st = adding_store(spark, tables_dir, "stream-rejects")
+    messages = stream_messages(spark, *_landing(spark, tables_dir))
+    run_stream(messages, lambda batch: add_rejects(st, M.classify(batch, table(spark, tables_dir, "devices"))), st.path("_checkpoint"))
+    return read_rejects(spark, st).drop(store.DAY)
 
 
 def stream_registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry decisions of a stream that sees each device from its registration time on."""
-    st = streamed_store(spark, tables_dir, "stream-registry", registry_by_arrival=True)
+    st = adding_store(spark, tables_dir, "stream-registry")
+
+    def each_batch(batch: DataFrame) -> None:
+        add_outcomes(st, M.classify(batch, table(spark, tables_dir, "devices"), registry_by_arrival=True))
+
+    run_stream(stream_messages(spark, *_landing(spark, tables_dir)), each_batch, st.path("_checkpoint"))
     outcomes = read_outcomes(spark, st).where(~F.col("outcome").isin(*_BEFORE_REGISTRY))
     return outcomes.select("seq", "device_mac_addr", "received_at", "registered")

@@ -8,8 +8,10 @@ import tempfile
 from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
 from fleetlake.operators.messages import accepted_readings, classify
+from fleetlake.operators.merge import merge_series
 from fleetlake.plans import store
-from fleetlake.plans.ingest import Store, bootstrap_series, merged_days, read_series
+from fleetlake.plans.ingest import Store, add_rows, read_series
+from fleetlake.schemas import READING_VALUES
 from fleetlake.sources import read_table
 
 
@@ -41,17 +43,14 @@ def test_rollup_shuffles_once(spark, sf001):
 
 def test_time_range_reads_only_its_days(spark, sf001):
     st = Store(tempfile.mkdtemp(prefix="fleetlake-plan-"))
-    bootstrap_series(st, "sensor_data", read_table(spark, sf001, "sensor_data"))
+    add_rows(spark, st, "sensor_data", read_table(spark, sf001, "sensor_data"))
     ranged = store.time_range(read_series(spark, st, "sensor_data"), "2024-03-18T00:00:00Z", "2024-03-25T00:00:00Z")
     text = plan(ranged)
     assert re.search(r"PartitionFilters: \[[^\]]*day", text)
 
 
-def test_merge_uses_one_shuffle_for_window_and_write(spark, sf001):
-    st = Store(tempfile.mkdtemp(prefix="fleetlake-plan-"))
-    bootstrap_series(st, "sensor_data", read_table(spark, sf001, "sensor_data"))
+def test_merge_combines_before_its_one_shuffle(spark, sf001):
     judged = classify(read_table(spark, sf001, "messages"), read_table(spark, sf001, "devices")).cache()
-    merged = merged_days(read_series(spark, st, "sensor_data"), accepted_readings(judged), "sensor_data", slices=[])
-    merge_part = plan(merged).split("InMemoryRelation")[0]
-    assert exchanges(merge_part) == 1 and "rangepartitioning" in merge_part
+    text = plan(merge_series(read_table(spark, sf001, "sensor_data"), accepted_readings(judged), READING_VALUES)).split("InMemoryRelation")[0]
+    assert exchanges(text) == 1 and "partial_max" in text.split("Exchange")[1]
     judged.unpersist()

@@ -8,22 +8,18 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import messages as M
 from fleetlake.operators import views as V
 from fleetlake.plans.feed_jobs import merged_heartbeats, merged_readings
-from fleetlake.plans.ingest import Store, bootstrap_series, ingest_batch, read_rejects, read_series
+from fleetlake.plans.ingest import Store, ingest_batch, read_rejects, read_series
 from fleetlake.sources import read_table
-from fleetlake.streaming.ingest import read_latest, run_stream_ingest
-from tests.helpers import heartbeat, mac, reading, registry, tables, ts
+from fleetlake.streaming.ingest import read_latest, run_stream_ingest, run_stream_latest
+from tests.helpers import mac, reading, registry, tables, ts
 
 SERIES = ["sensor_data", "device_heartbeats"]
 
 
 def _store(spark, tables_dir):
-    st = Store(tempfile.mkdtemp(prefix="fleetlake-store-"))
-    for name in SERIES:
-        bootstrap_series(st, name, read_table(spark, tables_dir, name))
-    return st
+    return Store(tempfile.mkdtemp(prefix="fleetlake-store-"), tables_dir)
 
 
 def _landing(spark, tables_dir, parts):
@@ -59,7 +55,7 @@ def tables_dir(data_root):
 @pytest.fixture(scope="module")
 def batch_snapshot(spark, tables_dir):
     st = _store(spark, tables_dir)
-    ingest_batch(spark, st, read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "devices")).unpersist()
+    ingest_batch(spark, st, read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "devices"))
     return st, _snapshot(spark, st)
 
 
@@ -75,16 +71,20 @@ def test_micro_batches_equal_one_batch(spark, tables_dir, batch_snapshot):
     landing = _landing(spark, tables_dir, 4)
     _stream(spark, st, f"{landing}/*", tables_dir, tempfile.mkdtemp(prefix="ckpt-"), max_files_per_trigger=1)
     assert _snapshot(spark, st) == batch_snapshot[1]
-    cols = V.READING_COLUMNS
-    latest = sorted(tuple(r) for r in read_latest(spark, st, "latest_readings").select(*cols).collect())
-    expected = sorted(tuple(r) for r in V.latest_readings(merged_readings(spark, tables_dir)).select(*cols).collect())
-    assert latest == expected
-    cols = ["device_mac_addr", "time", "rssi", "free_heap", "uptime", "min_heap", "ntp_sync", "reception_time"]
-    heartbeats = sorted(tuple(r) for r in read_latest(spark, st, "latest_heartbeats").select(*cols).collect())
-    expected_hb = sorted(
-        tuple(r) for r in V.latest_per_device(merged_heartbeats(spark, tables_dir)).select(*cols).collect()
-    )
-    assert heartbeats == expected_hb
+
+
+@pytest.mark.parametrize("series, merged", [("sensor_data", merged_readings), ("device_heartbeats", merged_heartbeats)])
+def test_latest_rows_in_state_equal_the_batch_view_across_a_restart(spark, tables_dir, series, merged):
+    st = _store(spark, tables_dir)
+    landing, staged = _landing(spark, tables_dir, 3), tempfile.mkdtemp(prefix="fleetlake-staged-")
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-")
+    for parts in ((2, 0), (1,)):  # files land out of order, the last one before the restart
+        for i in parts:
+            shutil.copytree(f"{landing}/part-{i:03d}", f"{staged}/part-{i:03d}")
+        run_stream_latest(spark, st, series, f"{staged}/*", read_table(spark, tables_dir, "devices"), checkpoint, max_files_per_trigger=1)
+    expected = V.latest_per_device(merged(spark, tables_dir))
+    found = read_latest(spark, st, series).select(*expected.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_restart_and_replay_change_nothing(spark, tables_dir, batch_snapshot):
@@ -101,7 +101,7 @@ def test_restart_and_replay_change_nothing(spark, tables_dir, batch_snapshot):
     _stream(spark, st, f"{staged}/*", tables_dir, checkpoint, max_files_per_trigger=1)
     assert _snapshot(spark, st) == batch_snapshot[1]
     # Replaying the whole feed as one more batch is harmless.
-    ingest_batch(spark, st, read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "devices")).unpersist()
+    ingest_batch(spark, st, read_table(spark, tables_dir, "messages"), read_table(spark, tables_dir, "devices"))
     assert _snapshot(spark, st) == batch_snapshot[1]
 
 
@@ -126,21 +126,9 @@ def test_a_rejected_message_stays_rejected_after_registration(spark):
     folder = tables(spark, messages=feed, **registry())
     messages, devices = read_table(spark, folder, "messages"), read_table(spark, folder, "devices")
     st = Store(tempfile.mkdtemp(prefix="fleetlake-store-"))
-    ingest_batch(spark, st, messages, devices, root="iot").unpersist()
+    ingest_batch(spark, st, messages, devices, root="iot")
     before = _snapshot(spark, st)
     assert before["rejects"] == [1] and len(before["sensor_data"]) == 1
     registered = devices.unionByName(devices.limit(1).withColumn("device_mac_addr", F.lit(mac(99))))
-    ingest_batch(spark, st, messages, registered, root="iot").unpersist()
+    ingest_batch(spark, st, messages, registered, root="iot")
     assert _snapshot(spark, st) == before
-
-
-def test_latest_tables_survive_a_second_checkpoint(spark):
-    # Messages made up for the test: each feed reaches the store with its own checkpoint.
-    st = Store(tempfile.mkdtemp(prefix="fleetlake-store-"))
-    for seq, device in enumerate([mac(10), mac(11), mac(12)]):
-        at = ts("2024-01-15T10:00:05")
-        feed = [(f"{M.DEFAULT_ROOT}/sensor/{device}/data", reading(device), at, 2 * seq), (f"{M.DEFAULT_ROOT}/sensor/{device}/heartbeat", heartbeat(device), at, 2 * seq + 1)]
-        folder = tables(spark, messages=feed, **registry())
-        _stream(spark, st, f"{folder}/messages.parquet", folder, tempfile.mkdtemp(prefix="ckpt-"))
-        for name in ("latest_readings", "latest_heartbeats"):
-            assert read_latest(spark, st, name).count() == seq + 1

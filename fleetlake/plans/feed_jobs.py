@@ -30,24 +30,25 @@ from fleetlake.plans.ingest import (
     read_series,
     store_counts,
 )
-from fleetlake.plans.inputs import table
+from fleetlake.plans.inputs import judging_input, table
 from fleetlake.schemas import HEARTBEAT_VALUES, READING_VALUES
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message of ``tables_dir`` judged against its registry."""
     configure(spark)
-    return M.classify(table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
+    return M.classify(*judging_input(spark, tables_dir))
 
 
 def merged_readings(spark: SparkSession, tables_dir: str, judged: DataFrame | None = None) -> DataFrame:
     """Stored readings with the feed's accepted readings merged in (planned, not written)."""
-    judged = judged if judged is not None else _judged(spark, tables_dir)
+    judged = judged if judged is not None else judged_feed(spark, tables_dir)
     return merge_series(table(spark, tables_dir, "sensor_data"), M.accepted_readings(judged), READING_VALUES)
 
 
 def merged_heartbeats(spark: SparkSession, tables_dir: str, judged: DataFrame | None = None) -> DataFrame:
     """Stored heartbeats with the feed's accepted heartbeats merged in (planned, not written)."""
-    judged = judged if judged is not None else _judged(spark, tables_dir)
+    judged = judged if judged is not None else judged_feed(spark, tables_dir)
     return merge_series(table(spark, tables_dir, "device_heartbeats"), M.accepted_heartbeats(judged), HEARTBEAT_VALUES)
 
 
@@ -71,34 +72,34 @@ def laid_out_store(
 def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed feed into a store and report its row counts per table."""
     st = adding_store(spark, tables_dir, "batch-ingest")
-    ingest_batch(spark, st, table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
+    ingest_batch(spark, st, *judging_input(spark, tables_dir))
     return store_counts(spark, st)
 
 
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored readings after merging the feed's readings, which only adds files to touched days."""
     st = adding_store(spark, tables_dir, "upsert-readings")
-    add_accepted(spark, st, "sensor_data", M.accepted_readings(_judged(spark, tables_dir)))
+    add_accepted(spark, st, "sensor_data", M.accepted_readings(judged_feed(spark, tables_dir)))
     return store.select_series(read_series(spark, st, "sensor_data"), "sensor_data")
 
 
 def upsert_heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored heartbeats after merging the feed's heartbeats, which only adds files to touched days."""
     st = adding_store(spark, tables_dir, "upsert-heartbeats")
-    add_accepted(spark, st, "device_heartbeats", M.accepted_heartbeats(_judged(spark, tables_dir)))
+    add_accepted(spark, st, "device_heartbeats", M.accepted_heartbeats(judged_feed(spark, tables_dir)))
     return store.select_series(read_series(spark, st, "device_heartbeats"), "device_heartbeats")
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the rejected envelopes with their first failing reason and read them back."""
     st = adding_store(spark, tables_dir, "rejects")
-    add_rejects(st, _judged(spark, tables_dir))
+    add_rejects(st, judged_feed(spark, tables_dir))
     return read_rejects(spark, st).drop(store.DAY)
 
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason and message type."""
-    judged = _judged(spark, tables_dir).where(F.col("reason").isNotNull())
+    judged = judged_feed(spark, tables_dir).where(F.col("reason").isNotNull())
     distinct = judged.select("seq", "reason", "message_type").dropDuplicates(["seq"])
     return distinct.groupBy("reason", "message_type").agg(F.count(F.lit(1)).alias("messages"))
 
@@ -131,7 +132,7 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     many messages share is never gathered in one task.
     """
     path = f"{job_workspace(spark, 'outcomes')}/judged"
-    judged = _judged(spark, tables_dir).select("seq", "received_at", "message_type", "reason", "branch", "device_mac_addr", "time")
+    judged = judged_feed(spark, tables_dir).select("seq", "received_at", "message_type", "reason", "branch", "device_mac_addr", "time")
     judged.write.parquet(path)  # judged once, read twice
     judged = spark.read.schema(judged.schema).parquet(path)
     accepted = F.col("reason").isNull()
@@ -149,7 +150,7 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reception time of every stored key the feed touched: the winning message's arrival."""
-    judged = _judged(spark, tables_dir)
+    judged = judged_feed(spark, tables_dir)
     readings = collapse_arrivals(M.accepted_readings(judged), READING_VALUES)
     heartbeats = collapse_arrivals(M.accepted_heartbeats(judged), HEARTBEAT_VALUES)
     cols = ["device_mac_addr", "time", "reception_time"]
@@ -160,7 +161,7 @@ def stamp_reception(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's accepted readings with repeated keys collapsed to the last arrival."""
-    return collapse_arrivals(M.accepted_readings(_judged(spark, tables_dir)), READING_VALUES)
+    return collapse_arrivals(M.accepted_readings(judged_feed(spark, tables_dir)), READING_VALUES)
 
 
 def messages_to_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from fleetlake.operators import rollups as R
 from fleetlake.plans import store
 from fleetlake.plans.feed_jobs import adding_store, laid_out_store
 from fleetlake.plans.ingest import RETAINED, Store, add_accepted, read_series
-from fleetlake.plans.inputs import table
+from fleetlake.plans.inputs import judging_input
 
 ROLLUPS = {
     "sensor_data_semi_hourly": (R.SEMI_HOURLY, False),
@@ -161,7 +161,7 @@ def backfill_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _refresh_job(spark: SparkSession, tables_dir: str, name: str, as_of) -> DataFrame:
     st = adding_store(spark, tables_dir, f"refresh-{name}")
     backfill_rollup(spark, st, name)
-    judged = M.classify(table(spark, tables_dir, "messages"), table(spark, tables_dir, "devices"))
+    judged = M.classify(*judging_input(spark, tables_dir))
     add_accepted(spark, st, "sensor_data", M.accepted_readings(judged))
     refresh_rollup(spark, st, name, as_of)
     return _rollup_result(spark, st, name)

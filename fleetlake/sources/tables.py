@@ -26,6 +26,16 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Landed messages in at least one part per core.
+
+    Judging a message costs far more than moving it.  A feed that lands in many files or row
+    groups is read in enough parts as it is and passes through; only a smaller one is dealt out.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages if messages.rdd.getNumPartitions() >= cores else messages.repartition(cores)
+
+
 def stream_messages(
     spark: SparkSession,
     landing_dir: str,

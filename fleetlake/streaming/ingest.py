@@ -20,22 +20,22 @@ from fleetlake.operators import messages as M
 from fleetlake.operators.merge import as_arrivals
 from fleetlake.plans import store
 from fleetlake.plans.ingest import Store, ingest_batch, stored_rows
-from fleetlake.sources import stream_messages
+from fleetlake.sources import spread, stream_messages
 
 ACCEPTED = {"sensor_data": M.accepted_readings, "device_heartbeats": M.accepted_heartbeats}
 
 
 def run_stream(
-    rows: DataFrame, each_batch: Callable[[DataFrame], None], checkpoint: str, interval: str | None = None, output_mode: str = "append"
+    rows: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None, output_mode: str = "append"
 ) -> None:
-    """Hand every micro-batch of a stream to ``each_batch`` until no new file is left.
+    """Hand every micro-batch of a stream, with its number, to ``each_batch`` until no new file is left.
 
     With ``interval`` (such as ``"30 seconds"``) keep running instead, and look for new files
     that often.  Progress is kept in ``checkpoint``; running again resumes after the last
     committed micro-batch.
     """
     query = (
-        rows.writeStream.foreachBatch(lambda batch, _: each_batch(batch))
+        rows.writeStream.foreachBatch(each_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
@@ -60,7 +60,7 @@ def run_stream_ingest(
     """
     configure(spark)
     messages = stream_messages(spark, landing_dir, file_glob, max_files_per_trigger)
-    run_stream(messages, lambda batch: ingest_batch(spark, st, batch, read_devices()), checkpoint, interval)
+    run_stream(messages, lambda batch, _: ingest_batch(spark, st, spread(batch), read_devices()), checkpoint, interval)
 
 
 def _latest(rows: DataFrame, series: str) -> DataFrame:
@@ -90,7 +90,7 @@ def run_stream_latest(
     configure(spark)
     judged = M.classify(stream_messages(spark, landing_dir, file_glob, max_files_per_trigger), devices)
     changed = _latest(as_arrivals(ACCEPTED[series](judged), schemas.SERIES_VALUES[series]), series)
-    run_stream(changed, lambda batch: batch.write.mode("append").parquet(st.path(f"latest/{series}")), checkpoint, interval, "update")
+    run_stream(changed, lambda batch, _: batch.write.mode("append").parquet(st.path(f"latest/{series}")), checkpoint, interval, "update")
 
 
 def read_latest(spark: SparkSession, st: Store, series: str) -> DataFrame:

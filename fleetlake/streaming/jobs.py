@@ -20,7 +20,7 @@ from fleetlake.plans import store
 from fleetlake.plans.feed_jobs import adding_store
 from fleetlake.plans.ingest import add_outcomes, add_rejects, read_outcomes, read_rejects, store_counts
 from fleetlake.plans.inputs import table
-from fleetlake.sources import stream_messages
+from fleetlake.sources import spread, stream_messages
 from fleetlake.sources.tables import table_path
 from fleetlake.streaming.ingest import read_latest, run_stream, run_stream_ingest, run_stream_latest
 
@@ -70,7 +70,7 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantined messages after streaming the whole feed, each ``seq`` once."""
     st = adding_store(spark, tables_dir, "stream-rejects")
     messages = stream_messages(spark, *_landing(spark, tables_dir))
-    run_stream(messages, lambda batch: add_rejects(st, M.classify(batch, table(spark, tables_dir, "devices"))), st.path("_checkpoint"))
+    run_stream(messages, lambda batch, _: add_rejects(st, M.classify(spread(batch), table(spark, tables_dir, "devices"))), st.path("_checkpoint"))
     return read_rejects(spark, st).drop(store.DAY)
 
 
@@ -78,8 +78,8 @@ def stream_registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry decisions of a stream that sees each device from its registration time on."""
     st = adding_store(spark, tables_dir, "stream-registry")
 
-    def each_batch(batch: DataFrame) -> None:
-        add_outcomes(st, M.classify(batch, table(spark, tables_dir, "devices"), registry_by_arrival=True))
+    def each_batch(batch: DataFrame, _: int) -> None:
+        add_outcomes(st, M.classify(spread(batch), table(spark, tables_dir, "devices"), registry_by_arrival=True))
 
     run_stream(stream_messages(spark, *_landing(spark, tables_dir)), each_batch, st.path("_checkpoint"))
     outcomes = read_outcomes(spark, st).where(~F.col("outcome").isin(*_BEFORE_REGISTRY))

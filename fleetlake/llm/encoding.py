@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A memo above this many pieces (some 60 MB) forgets its later half; frequent words come early.
-MEMO_ENTRIES = 300_000
+# A memo above this many pieces (some 100 MB) forgets its later half; frequent words come early.
+MEMO_ENTRIES = 450_000
 DOCS_PER_STEP = 256
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 IDS = np.dtype("<u4")

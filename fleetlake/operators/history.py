@@ -59,3 +59,46 @@ def device_restarts(heartbeats: DataFrame) -> DataFrame:
     return found.where(F.col("started_at") > F.col("previous.time")).select(
         "device_mac_addr", F.col("previous.time").alias("last_seen"), "started_at", F.col("time").alias("seen_again"), *[f"previous.{c}" for c in values]
     )
+
+
+def out_of_range_periods(readings: DataFrame, low: float, high: float) -> DataFrame:
+    """Longest runs of a device's readings with a temperature below ``low`` or above ``high``.
+
+    A run ends with the device's next permitted reading, so that reading's time names the run: the
+    runs are plain groups, which combine before their shuffle however long they are.  Readings
+    without a temperature and boot-clock ones are passed over.
+    """
+    known = F.col("temperature").isNotNull() & ~F.isnan("temperature") & (F.col("time") != F.lit(BOOT_CLOCK))
+    permitted = F.when(F.col("temperature").between(low, high), F.col("time"))
+    rows = readings.where(known).select("device_mac_addr", "time", "temperature", permitted.alias("permitted"), utc_day(F.col("time")).alias("day"))
+    days = rows.groupBy("device_mac_addr", "day").agg(F.min("permitted").alias("first"))
+    # Counted from the end, so that each minimum grows from the one before.
+    following = Window.partitionBy("device_mac_addr").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    edges = days.select("device_mac_addr", "day", F.min("first").over(following).alias("after"))
+    ahead = Window.partitionBy("device_mac_addr", "day").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+    outside = rows.withColumn("within", F.min("permitted").over(ahead)).where("permitted IS NULL").join(edges, ["device_mac_addr", "day"])
+    return (
+        outside.groupBy("device_mac_addr", F.coalesce("within", "after").alias("ended"))
+        .agg(F.min("time").alias("started"), F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("lowest"), F.max("temperature").alias("highest"))
+        .select("device_mac_addr", "started", "ended", "readings", "lowest", "highest")
+    )
+
+
+def sensor_bias(hourly: DataFrame, devices: DataFrame, least_devices: int = 3) -> DataFrame:
+    """Each sensor's average beside its site's, over the hours in which enough devices of the site sent.
+
+    The site's value in an hour is the median of its devices' averages.  ``hourly`` is an hourly
+    rollup; the boot-clock hour and averages that are no finite number are left out.
+    """
+    boot_hour = BOOT_CLOCK.replace(minute=0, second=0)
+    placed = devices.where("site_ref IS NOT NULL").groupBy("device_mac_addr").agg(F.min("site_ref").alias("site_ref"))
+    rows = hourly.where(F.col("bucket_start") != F.lit(boot_hour)).select(
+        "device_mac_addr", "bucket_start", F.col("avg_temperature").alias("temperature"), F.col("avg_humidity").alias("humidity")
+    )
+    rows = rows.unpivot(["device_mac_addr", "bucket_start"], ["temperature", "humidity"], "measure", "own")
+    rows = rows.where(F.abs("own") < float("inf")).join(placed, "device_mac_addr")  # NaN counts as greater than infinity
+    place = ["site_ref", "bucket_start", "measure"]
+    site = rows.groupBy(*place).agg(F.median("own").alias("site"), F.count(F.lit(1)).alias("devices")).where(F.col("devices") >= least_devices)
+    return rows.join(site, place).groupBy("device_mac_addr", "measure", "site_ref").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("own").alias("own_average"), F.avg("site").alias("site_average")
+    )

@@ -10,11 +10,25 @@ from pyspark.sql import functions as F
 from fleetlake import configure
 from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
-from fleetlake.plans.inputs import table
+from fleetlake.plans import store, upkeep
+from fleetlake.plans.feed_jobs import adding_store
+from fleetlake.plans.ingest import Store, ingest_batch, read_series
+from fleetlake.plans.inputs import judging_input, table
 from fleetlake.sources.tables import table_path
 
 STORED_TABLES = ["sites", "devices", "sensor_data", "device_heartbeats"]
 VIEW_NAMES = ["latest_sensor_readings", "device_health", "sensor_data_semi_hourly", "sensor_data_hourly"]
+# The column that tells how recent a table or view is.
+NEWEST = {
+    "sites": "created_at",
+    "devices": "created_at",
+    "sensor_data": "time",
+    "device_heartbeats": "time",
+    "latest_sensor_readings": "time",
+    "device_health": "last_heartbeat",
+    "sensor_data_semi_hourly": "bucket_start",
+    "sensor_data_hourly": "bucket_start",
+}
 # Units of readable sizes, each 1024 times the previous one.
 SIZE_UNITS = ["kB", "MB", "GB", "TB"]
 
@@ -32,6 +46,50 @@ def register_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) ->
     return STORED_TABLES + VIEW_NAMES
 
 
+def register_store_views(spark: SparkSession, st: Store, as_of: dt.datetime) -> list[str]:
+    """Register the same names over a maintained store; returns the names.
+
+    The series are those merged so far, and the rollups are shown as last refreshed, not
+    recomputed.  Nothing is copied.  A view lists its files when it is registered: after a later
+    ingest or refresh, ``REFRESH TABLE <name>`` in SQL or :func:`refresh_store_views` shows what is new,
+    and registering again also follows a new ``as_of`` or retention.
+    """
+    configure(spark)
+    readings, heartbeats = (store.select_series(read_series(spark, st, s), s) for s in ("sensor_data", "device_heartbeats"))
+    views = {name: table(spark, st.tables_dir, name) for name in ("sites", "devices")} | {
+        "sensor_data": readings,
+        "device_heartbeats": heartbeats,
+        "latest_sensor_readings": V.latest_readings(readings),
+        "device_health": V.device_health(heartbeats, as_of),
+    }
+    for name in upkeep.ROLLUPS:
+        views[name] = upkeep.read_rollup(spark, st, name).drop(store.DAY)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
+
+
+def refresh_store_views(spark: SparkSession) -> None:
+    """Let the registered names show what has been stored since."""
+    for name in STORED_TABLES + VIEW_NAMES:
+        spark.catalog.refreshTable(name)
+
+
+def maintained_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Rows and newest time under each name over a store with the feed merged and both rollups refreshed."""
+    st = adding_store(spark, tables_dir, "maintained-views")
+    for name in upkeep.ROLLUPS:
+        upkeep.backfill_rollup(spark, st, name)
+    ingest_batch(spark, st, *judging_input(spark, tables_dir))
+    for name in upkeep.ROLLUPS:
+        upkeep.refresh_rollup(spark, st, name, as_of)
+    counts = [
+        f"SELECT '{name}' AS name, count(*) AS row_count, max({NEWEST[name]}) AS newest FROM {name}"
+        for name in register_store_views(spark, st, as_of)
+    ]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def sql_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Register every table and view by name and count the rows SQL sees under each."""
     names = register_views(spark, tables_dir, as_of)

@@ -27,7 +27,9 @@ from fleetlake.plans.ingest import (
     add_rows,
     ingest_batch,
     read_rejects,
+    read_replayed,
     read_series,
+    replay_unknown,
     store_counts,
 )
 from fleetlake.plans.inputs import judging_input, table
@@ -76,6 +78,19 @@ def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_counts(spark, st)
 
 
+def replay_unknown_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of messages that came before their device was registered, once judged again.
+
+    The feed is ingested with each device known from its registration on; then the messages
+    of unknown devices are judged with the whole registry.
+    """
+    st = adding_store(spark, tables_dir, "replay-unknown")
+    messages, devices = judging_input(spark, tables_dir)
+    ingest_batch(spark, st, messages, devices, registry_by_arrival=True)
+    replay_unknown(spark, st, devices)
+    return read_replayed(spark, st)
+
+
 def upsert_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored readings after merging the feed's readings, which only adds files to touched days."""
     st = adding_store(spark, tables_dir, "upsert-readings")

@@ -12,6 +12,7 @@ from fleetlake.operators import history as H
 from fleetlake.operators import messages as M
 from fleetlake.operators import rollups as R
 from fleetlake.operators.merge import winners
+from fleetlake.operators.views import with_site
 from fleetlake.plans.feed_jobs import adding_store, judged_feed, merged_heartbeats, merged_readings
 from fleetlake.plans.ingest import add_accepted, stored_rows
 from fleetlake.plans.inputs import table
@@ -31,6 +32,18 @@ def device_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.device_restarts(merged_heartbeats(spark, tables_dir))
 
 
+def out_of_range_periods(spark: SparkSession, tables_dir: str, low: float, high: float) -> DataFrame:
+    """When each sensor's temperature was outside ``low`` to ``high``, with the device's site."""
+    periods = with_site(H.out_of_range_periods(merged_readings(spark, tables_dir), low, high), table(spark, tables_dir, "devices"))
+    return periods.select("device_mac_addr", "site_ref", "started", "ended", "readings", "lowest", "highest")
+
+
+def sensor_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor compared with the others at its site, hour by hour, after the feed is merged in."""
+    hourly = R.rollup_hourly(merged_readings(spark, tables_dir), unique=True)
+    return H.sensor_bias(hourly, table(spark, tables_dir, "devices"))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device, the merged readings that arrived too late for any rollup refresh."""
     lag = F.unix_micros("reception_time") - F.unix_micros("time")

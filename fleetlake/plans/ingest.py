@@ -1,9 +1,10 @@
 """Batch ingestion: judge a batch of landed messages and add it to the store.
 
-The store is a folder holding three day-partitioned tables:
+The store is a folder holding day-partitioned tables:
 
 * ``sensor_data`` and ``device_heartbeats``, partitioned by the UTC day of ``time``;
-* ``rejects``, the quarantined envelopes with their reason, partitioned by arrival day.
+* ``rejects``, the quarantined envelopes with their reason, partitioned by arrival day;
+* ``replayed``, what became of rejects that were judged again, partitioned likewise.
 
 Series are merged on reading: a batch appends its accepted rows, and :func:`read_series`
 picks the winner of each device and time.  A batch that stopped half-way or runs again adds
@@ -28,8 +29,17 @@ from fleetlake.sources import read_table
 
 # The first days kept by retention runs over a series; the latest day holds.
 RETAINED = "first_kept date"
+ACCEPTED, UNKNOWN = "accepted", "unknown_device"
 SERIES_KEYS = ["device_mac_addr", "time"]
 REJECTS_SCHEMA = StructType([*schemas.MESSAGES.fields, StructField("reason", StringType()), StructField(store.DAY, DateType())])
+REPLAYED_SCHEMA = StructType(
+    [
+        StructField("seq", schemas.MESSAGES["seq"].dataType),
+        StructField("device_mac_addr", StringType()),
+        StructField("outcome", StringType()),
+        StructField(store.DAY, DateType()),
+    ]
+)
 OUTCOMES_SCHEMA = StructType(
     [
         StructField("seq", schemas.MESSAGES["seq"].dataType),
@@ -94,8 +104,30 @@ def add_accepted(spark: SparkSession, st: Store, series: str, accepted: DataFram
     add_rows(spark, st, series, as_arrivals(accepted, schemas.SERIES_VALUES[series]))
 
 
+def _first_rejects(spark: SparkSession, st: Store) -> DataFrame:
+    """Every rejected envelope with the reason it was first rejected for."""
+    return store.read_days(spark, st.path("rejects"), REJECTS_SCHEMA)
+
+
 def read_rejects(spark: SparkSession, st: Store) -> DataFrame:
-    return store.read_days(spark, st.path("rejects"), REJECTS_SCHEMA).dropDuplicates(["seq"])
+    """The quarantine, each ``seq`` once: without recovered messages, and with the reason that holds now."""
+    rejects = _first_rejects(spark, st).dropDuplicates(["seq"])
+    if not store.exists(spark, st.path("replayed")):
+        return rejects
+    again = read_replayed(spark, st).select("seq", "outcome")
+    reason = F.coalesce("outcome", "reason").alias("reason")
+    columns = [reason if c == "reason" else F.col(c) for c in rejects.columns]
+    return rejects.join(again, "seq", "left").select(*columns).where(F.col("reason") != ACCEPTED)
+
+
+def read_replayed(spark: SparkSession, st: Store) -> DataFrame:
+    """``seq``, ``device_mac_addr`` and ``outcome`` of every reject that was judged again.
+
+    The outcome is final once the device is known, so it outranks ``unknown_device``.
+    """
+    rows = store.read_days(spark, st.path("replayed"), REPLAYED_SCHEMA)
+    best = F.max(F.struct((F.col("outcome") != UNKNOWN).alias("known"), "outcome", "device_mac_addr")).alias("best")
+    return rows.groupBy("seq").agg(best).select("seq", "best.device_mac_addr", "best.outcome")
 
 
 def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -122,41 +154,78 @@ def read_outcomes(spark: SparkSession, st: Store) -> DataFrame:
 
 def add_outcomes(st: Store, judged: DataFrame) -> None:
     """Keep the outcome of every message, partitioned by arrival day."""
-    outcome = F.coalesce(F.col("reason"), F.lit("accepted")).alias("outcome")
+    outcome = F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias("outcome")
     rows = judged.select("seq", "received_at", "message_type", "device_mac_addr", "registered", outcome)
     store.append_days(store.with_day(rows, "received_at"), st.path("outcomes"), ["seq"])
 
 
-def ingest_batch(
+def judge_batch(
     spark: SparkSession,
     st: Store,
     messages: DataFrame,
     devices: DataFrame,
     root: str = M.DEFAULT_ROOT,
     registry_by_arrival: bool = False,
-) -> None:
-    """Judge ``messages`` against ``devices`` once and add the outcome to the store.
+) -> DataFrame:
+    """``messages`` judged against ``devices``, kept for several reads until the caller unpersists them.
 
-    A message that an earlier batch rejected stays rejected when it is delivered again, even
-    if its device has been registered since.
+    A message that an earlier batch rejected is left out: it stays as it was judged when it is
+    delivered again, even if its device has been registered since.
     """
     if store.exists(spark, st.path("rejects")):
-        messages = without_seen(messages, read_rejects(spark, st))
-    judged = M.classify(messages, devices, root=root, registry_by_arrival=registry_by_arrival)
+        messages = without_seen(messages, _first_rejects(spark, st))
+    return _kept(M.classify(messages, devices, root=root, registry_by_arrival=registry_by_arrival))
+
+
+def _kept(judged: DataFrame) -> DataFrame:
     # Envelope bytes are kept only for rejects, the one output that needs them.
     rejected_only = F.col("reason").isNotNull()
-    judged = judged.select(
+    return judged.select(
         F.when(rejected_only, F.col("topic")).alias("topic"),
         F.when(rejected_only, F.col("payload")).alias("payload"),
         "received_at", "seq", "device_mac_addr", "branch", "reason", "time", "temperature", "humidity",
         "rssi", "free_heap", "uptime", "min_heap", "ntp_sync",
-    ).persist(StorageLevel.MEMORY_AND_DISK)  # read for both series and the rejects; lost blocks are judged again
+    ).persist(StorageLevel.MEMORY_AND_DISK)  # lost blocks are judged again
+
+
+def add_both(spark: SparkSession, st: Store, judged: DataFrame) -> None:
+    """Add the accepted ones of judged messages to both series."""
     add_accepted(spark, st, "sensor_data", M.accepted_readings(judged))
     add_accepted(spark, st, "device_heartbeats", M.accepted_heartbeats(judged))
+
+
+def ingest_batch(
+    spark: SparkSession,
+    st: Store,
+    messages: DataFrame,
+    devices: DataFrame,
+    root: str = M.DEFAULT_ROOT,
+    registry_by_arrival: bool = False,
+) -> None:
+    """Judge ``messages`` once, see :func:`judge_batch`, and add the outcome to the store."""
+    judged = judge_batch(spark, st, messages, devices, root, registry_by_arrival)
+    add_both(spark, st, judged)
     add_rejects(st, judged)  # last: a replay passes over what is in there
     judged.unpersist()
 
 
+def replay_unknown(spark: SparkSession, st: Store, devices: DataFrame, root: str = M.DEFAULT_ROOT) -> None:
+    """Judge the messages of unknown devices in the quarantine again, with the registry as it is now.
+
+    Recovered ones join the series under their own arrival time and number, so they displace no
+    later arrival, and leave the quarantine; others get the reason that now applies.
+    """
+    waiting = _first_rejects(spark, st).where(F.col("reason") == UNKNOWN).dropDuplicates(["seq"])
+    settled = read_replayed(spark, st).where(F.col("outcome") != UNKNOWN).select("seq")
+    messages = waiting.join(settled, "seq", "left_anti").select(*schemas.MESSAGES.names)
+    judged = _kept(M.classify(messages, devices, root=root))
+    add_both(spark, st, judged)
+    outcome = F.coalesce("reason", F.lit(ACCEPTED)).alias("outcome")
+    rows = judged.select("seq", "device_mac_addr", outcome, utc_day(F.col("received_at")).alias(store.DAY))
+    store.append_days(rows, st.path("replayed"), ["seq"])  # last: a replay that stopped is done again
+    judged.unpersist()
+
+
 def store_counts(spark: SparkSession, st: Store) -> DataFrame:
     """Rows of both stored series and distinct rejected ``seq`` values."""
     tables = {name: read_series(spark, st, name) for name in ("sensor_data", "device_heartbeats")} | {"rejects": read_rejects(spark, st)}

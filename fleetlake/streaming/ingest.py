@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake import configure, schemas
 from fleetlake.operators import messages as M
@@ -25,23 +26,29 @@ from fleetlake.sources import spread, stream_messages
 ACCEPTED = {"sensor_data": M.accepted_readings, "device_heartbeats": M.accepted_heartbeats}
 
 
-def run_stream(
+def start_stream(
     rows: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None, output_mode: str = "append"
-) -> None:
+) -> StreamingQuery:
     """Hand every micro-batch of a stream, with its number, to ``each_batch`` until no new file is left.
 
-    With ``interval`` (such as ``"30 seconds"``) keep running instead, and look for new files
-    that often.  Progress is kept in ``checkpoint``; running again resumes after the last
-    committed micro-batch.
+    With ``interval`` (such as ``"30 seconds"``) keep running instead until the query is stopped,
+    and look for new files that often.  Progress is kept in ``checkpoint``; starting again resumes
+    after the last committed micro-batch.
     """
-    query = (
+    return (
         rows.writeStream.foreachBatch(each_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+
+
+def run_stream(
+    rows: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None, output_mode: str = "append"
+) -> None:
+    """As :func:`start_stream`, but return when the stream has ended."""
+    start_stream(rows, each_batch, checkpoint, interval, output_mode).awaitTermination()
 
 
 def run_stream_ingest(
@@ -63,7 +70,7 @@ def run_stream_ingest(
     run_stream(messages, lambda batch, _: ingest_batch(spark, st, spread(batch), read_devices()), checkpoint, interval)
 
 
-def _latest(rows: DataFrame, series: str) -> DataFrame:
+def latest_rows(rows: DataFrame, series: str) -> DataFrame:
     """The latest row of each device: greatest time, then as messages win over stored rows and each other."""
     values = schemas.SERIES_VALUES[series]
     order = F.struct("time", F.col("seq").isNotNull().alias("sent"), "reception_time", "seq", *values)
@@ -89,7 +96,7 @@ def run_stream_latest(
     """
     configure(spark)
     judged = M.classify(stream_messages(spark, landing_dir, file_glob, max_files_per_trigger), devices)
-    changed = _latest(as_arrivals(ACCEPTED[series](judged), schemas.SERIES_VALUES[series]), series)
+    changed = latest_rows(as_arrivals(ACCEPTED[series](judged), schemas.SERIES_VALUES[series]), series)
     run_stream(changed, lambda batch, _: batch.write.mode("append").parquet(st.path(f"latest/{series}")), checkpoint, interval, "update")
 
 
@@ -98,4 +105,4 @@ def read_latest(spark: SparkSession, st: Store, series: str) -> DataFrame:
     rows, path = stored_rows(spark, st, series).drop(store.DAY), st.path(f"latest/{series}")
     if store.exists(spark, path):
         rows = rows.unionByName(spark.read.schema(rows.schema).parquet(path))
-    return _latest(rows, series)
+    return latest_rows(rows, series)

@@ -22,6 +22,7 @@ from fleetlake.plans.ingest import add_outcomes, add_rejects, read_outcomes, rea
 from fleetlake.plans.inputs import table
 from fleetlake.sources import spread, stream_messages
 from fleetlake.sources.tables import table_path
+from fleetlake.streaming import monitor
 from fleetlake.streaming.ingest import read_latest, run_stream, run_stream_ingest, run_stream_latest
 
 MESSAGE_FILES = "messages.parquet"
@@ -48,6 +49,18 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_counts(spark, st)
 
 
+def fleet_monitor(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
+    """The status board at ``as_of``, from a monitor that is stopped once it has taken in the whole feed."""
+    st = adding_store(spark, tables_dir, "fleet-monitor")
+    landing, glob = _landing(spark, tables_dir)
+    query = monitor.start_monitor(spark, st, landing, lambda: table(spark, tables_dir, "devices"), st.path("_checkpoint"), glob)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return monitor.fleet_status(spark, st, table(spark, tables_dir, "devices"), as_of)
+
+
 def _streamed_latest(spark: SparkSession, tables_dir: str, series: str) -> DataFrame:
     st = adding_store(spark, tables_dir, f"stream-latest-{series}")
     landing, glob = _landing(spark, tables_dir)

@@ -42,13 +42,6 @@ TEMPLATES = [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    (
-        "GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
@@ -61,20 +54,49 @@ TEMPLATES = [
         "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
         "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+        "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("all-rights-reserved", "All rights reserved."),
 ]
-
+# GNU licences: identifier, name in notices, versions.
+GNU = [("GPL", "General", ["2.0", "3.0"]), ("LGPL", "Lesser General", ["2.1", "3.0"]), ("AGPL", "Affero General", ["3.0"])]
+for short, kind, versions in GNU:
+    for version in versions:
+        spoken = version.removesuffix(".0")
+        TEMPLATES += [
+            (f"{short}-{version}", f"This work is licensed under the GNU {kind} Public License, version {spoken}."),
+            (
+                f"{short}-{version}-or-later",
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+                f"License as published by the Free Software Foundation, either version {spoken} of the License, or (at your option) any later version.",
+            ),
+        ]
+# Creative Commons licences: the conditions in their identifiers and in their names.
+for short, long in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    TEMPLATES += [
+        (f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."),
+        (f"CC-{short}-4.0", f"Licensed under a Creative Commons {long} 4.0 International License."),
+        (f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {long} 4.0 International License."),
+    ]
 
 WORD = re.compile(r"[^\W_]+")
 FOUND = "doc_id long, line int, n_lines int, license string, dice double"
@@ -98,16 +120,16 @@ class LicenseMatcher:
             for pair in pairs:
                 self.holders[pair].append(nth)
 
-    def best(self, words: list[str]) -> tuple[float, str] | None:
-        """The highest coefficient and its licence; ties go to the first name."""
+    def best(self, words: list[str]) -> tuple[float, str, int] | None:
+        """The highest coefficient, its licence and its gain (see :func:`gain`); ties go to the first name."""
         pairs = word_pairs(words)
         n, percent = len(pairs), self.percent
         # 2 min(a, b) / (a + b) bounds the coefficient from above.
         low = bisect.bisect_left(self.sizes, n * percent / (200 - percent))
         high = bisect.bisect_right(self.sizes, n * (200 - percent) / percent)
-        found = [(200 * len(pairs & wanted), size + n, name) for size, name, wanted in self.known[low:high]] if n else []
-        found = [(-shared / total, name) for shared, total, name in found if shared >= percent * total]
-        return (-min(found)[0] / 100, min(found)[1]) if found else None
+        found = [(len(pairs & wanted), size + n, name) for size, name, wanted in self.known[low:high]] if n else []
+        found = [(-2 * shared / total, name, gain(shared, total)) for shared, total, name in found if 200 * shared >= percent * total]
+        return (-min(found)[0], *min(found)[1:]) if found else None
 
     def places(self, pairs: list[tuple[str, str]]) -> dict[int, list[int]]:
         """Where the pairs of each template stand, for templates with enough of them in the text."""
@@ -117,8 +139,8 @@ class LicenseMatcher:
                 found[nth].append(at)
         return {nth: own for nth, own in found.items() if len({pairs[at] for at in own}) >= self.least[nth]}
 
-    def best_from(self, pairs: list[tuple[str, str]], nth: int, own: list[int], k: int, limit: int) -> tuple[float, int] | None:
-        """Coefficient (negative) and number of words of the best passage from the ``k``-th place on.
+    def best_from(self, pairs: list[tuple[str, str]], nth: int, own: list[int], k: int, limit: int) -> tuple[int, float, int] | None:
+        """Gain and coefficient (both negative) and number of words of the best passage from the ``k``-th place on.
 
         It ends before word ``limit`` with a pair of the template.  The shorter of passage and template
         has at least the wanted percentage of the other's words.
@@ -138,13 +160,15 @@ class LicenseMatcher:
             inside.add(pairs[own[i]])
             at, n = own[i] + 1, own[i] + 2 - first
             if 100 * n >= self.percent * length and 200 * shared >= self.percent * (size + len(inside)):
-                found.append((-2 * shared / (size + len(inside)), n))
-        return min(found, default=None)
+                total = size + len(inside)
+                found.append((-2 * shared / total, n, -gain(shared, total)))
+        return (min(found)[2], *min(found)[:2]) if found else None
 
     def scan(self, text: str) -> Iterator[tuple[int, int, str, float]]:
         """First line, number of lines, licence and coefficient of each passage that matches.
 
-        Of passages that overlap, the best one counts; of equal ones the shortest, then first.
+        Of passages that overlap, the one with the greatest gain counts, so a licence that continues
+        another one's text is told from it; then the best, the shortest and the first.
         Lines, paragraphs and the whole text come before passages that begin or end elsewhere.
         """
         lines = [WORD.findall(line) for line in text.lower().split("\n")]
@@ -160,9 +184,9 @@ class LicenseMatcher:
         found = []
         for start, end in spans:
             if best := self.best(words[begins[start] : begins[end]]):
-                found.append((-best[0], end - start, start, best[1]))
+                found.append((-best[2], -best[0], end - start, start, best[1]))
         taken = bytearray(len(words))
-        for less, n, start, name in sorted(found):
+        for _, less, n, start, name in sorted(found):
             first, end = begins[start], begins[start + n]
             if taken.find(1, first, end) < 0:
                 taken[first:end] = b"\1" * (end - first)
@@ -175,7 +199,7 @@ class LicenseMatcher:
                     queue.append((*best, first, self.known[nth][1], nth, k))
         heapq.heapify(queue)
         while queue:
-            less, n, first, name, nth, k = heapq.heappop(queue)
+            _, less, n, first, name, nth, k = heapq.heappop(queue)
             other = taken.find(1, first, first + n)
             if other < 0:
                 taken[first : first + n] = b"\1" * n
@@ -185,6 +209,11 @@ class LicenseMatcher:
                 heapq.heappush(queue, (*best, first, name, nth, k))
 
 
+def gain(shared: int, total: int) -> int:
+    """Word pairs that a passage shares with a template, less those that only one of them has."""
+    return 3 * shared - total
+
+
 def word_pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 

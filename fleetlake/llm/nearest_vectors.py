@@ -3,7 +3,7 @@
 A fast pseudo-rotation (three rounds of random signs and a Hadamard transform) turns each
 unit vector; its hash is the signed axis it lies nearest to.  Several rotations give several
 tables.  A query looks into its best few axes of each table and compares itself with what it
-finds there.  Buckets are cut into blocks of bounded size, so no task holds a large bucket.
+finds there.  Both sides of a bucket are cut into blocks of bounded size, so no task holds a large one.
 Queries that find too few that way are compared with all vectors.
 """
 
@@ -22,6 +22,7 @@ from fleetlake.llm.common import staged
 
 TABLES, PROBES = 6, 16
 BLOCK = 2_000
+ROUNDING = 14  # decimals of a cosine beyond which its matrix product is not exact
 VECTOR = "array<double>"
 
 
@@ -63,12 +64,13 @@ def _hash(batches: Iterator[pa.RecordBatch], tables: int, probes: int) -> Iterat
 
 
 def _best(own: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest rows of one block."""
+    """Each query's ``k`` nearest rows of one block; equal cosines go to the smaller ids."""
     if own.empty or others.empty:
         return pd.DataFrame({"query": [], "node": []}).astype("int64")
+    others = others.sort_values("other")
     q, v = np.stack(own["vector"]), np.stack(others["of_other"])
     q, v = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (q, v))
-    near = np.argsort(-(q @ v.T), axis=1, kind="stable")[:, :k]
+    near = np.argsort(-(q @ v.T).round(ROUNDING), axis=1, kind="stable")[:, :k]
     return pd.DataFrame({"query": np.repeat(own["node"].to_numpy(), near.shape[1]), "node": others["other"].to_numpy()[near.reshape(-1)]})
 
 
@@ -109,8 +111,8 @@ def nearest_vectors(
     """``query_id, rank, vec_id, score``: the ``k`` nearest found by cosine for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are the rows whose id is divisible
-    by ``every``.  Each gets ``k`` answers, or all others if there are fewer.  Equal vectors are searched once and share one entry, of which the
-    smallest ids answer.  Vectors that are null, zero, or hold null or non-finite
+    by ``every``.  Each gets ``k`` answers, or all others if there are fewer.  Equal vectors
+    are searched once and share one entry, of which the smallest ids answer.  Vectors that are null, zero, or hold null or non-finite
     components take no part, nor do null ids; only vectors of one length are compared.
     Rows that repeat an id and its vector count once.
     """
@@ -135,15 +137,23 @@ def nearest_vectors(
     hashed = staged(spark, only.mapInArrow(partial(_hash, tables=tables, probes=probes), f"node long, vector {VECTOR}, buckets array<int>"), "buckets")
     home = F.explode(F.transform(F.sequence(F.lit(0), F.lit(tables - 1)), lambda t: F.get("buckets", t * probes)))
     indexed = hashed.select(F.col("node").alias("other"), F.col("vector").alias("of_other"), home.alias("bucket"))
-    blocks = indexed.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    stored = indexed.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks")).cast("int"))
     asking = hashed.join(queries.select("node").distinct(), "node").select("node", "vector", F.explode("buckets").alias("bucket"))
-    asking = asking.join(blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    places = ["bucket", "block"]
+
+    def cuts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("bucket").count().select("bucket", F.ceil(F.col("count") / block).cast("int").alias(name))
+
+    def every_one(name: str):
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    grid = staged(spark, cuts(indexed, "blocks").join(cuts(asking, "parts"), "bucket"), "grid")  # buckets that are asked for
+    stored = indexed.join(grid, "bucket").withColumn("block", F.pmod(F.xxhash64("other"), F.col("blocks"))).withColumn("part", every_one("parts"))
+    asking = asking.join(grid, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn("block", every_one("blocks"))
+    places = ["bucket", F.col("block").cast("int").alias("block"), F.col("part").cast("int").alias("part")]
+    keys = ["bucket", "block", "part"]
     found = (
         asking.select(*places, "node", "vector")
-        .groupBy(*places)
-        .cogroup(stored.select(*places, "other", "of_other").groupBy(*places))
+        .groupBy(*keys)
+        .cogroup(stored.select(*places, "other", "of_other").groupBy(*keys))
         .applyInPandas(lambda own, others: _best(own, others, k + 1), "query long, node long")
         .distinct()
     )

@@ -125,7 +125,29 @@ ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
     rows = licenses.find_licenses(table(texts)).collect()
     found = sorted((r["doc_id"], r["line"], r["n_lines"], r["license"]) for r in rows)
     reserved = "all-rights-reserved"
-    assert found == [(1, 0, 1, "MIT"), (2, 0, 1, reserved), (3, 2, 9, "BSD-2-Clause"), (4, 1, 2, "MIT"), (4, 2, 1, reserved), *[(6, 0, 1, reserved)] * 3]
+    assert found == [(1, 0, 1, "MIT"), (2, 0, 1, reserved), (3, 2, 9, "BSD-2-Clause"), (4, 1, 2, "MIT"), (4, 2, 1, reserved), (5, 0, 1, "CC-BY-NC-SA-4.0"), *[(6, 0, 1, reserved)] * 3]
+
+
+def test_relatives_of_a_license_get_their_own_name(table):
+    gnu = """This {0} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {1} Public License
+as published by the Free Software Foundation; either version {2}
+of the License, or (at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful."""
+    bsd = dict(licenses.TEMPLATES)["BSD-3-Clause"].replace("the copyright holder", "Acme Ltd.")  # made up for the test
+    after = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    texts = {
+        "GPL-2.0-or-later": gnu.format("program", "General", "2"),
+        "GPL-3.0-or-later": gnu.format("program", "General", "3"),
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser General", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero General", "3"),
+        "CC-BY-ND-4.0": "The photographs are licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "BSD-3-Clause": "Acme tools\n\n" + bsd.replace(": Redis", ":\n\nRedis").replace(". Neither", ".\n\nNeither") + after,
+        "BSD-2-Clause": "Acme tools\n\n" + bsd[: bsd.index(" Neither")] + after,
+    }
+    rows = licenses.find_licenses(table(dict(enumerate(texts.values())))).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == list(enumerate(texts))
 
 
 def test_license_search_equals_comparing_with_every_template(table):
@@ -142,7 +164,27 @@ def test_license_search_equals_comparing_with_every_template(table):
         scores = [(-2 * len(own & pairs(t)) / (len(own) + len(pairs(t))), n) for n, t in licenses.TEMPLATES if own]
         if scores and min(scores)[0] <= -0.8:
             wanted[i] = (min(scores)[1], round(-min(scores)[0], 9))
-    assert {r["doc_id"]: (r["license"], round(r["dice"], 9)) for r in licenses.find_licenses(table(texts)).collect()} == wanted
+
+    def inside(text):
+        """Licences that some passage matches which begins and ends with pairs of the template."""
+        words, names = licenses.WORD.findall(text.lower()), set()
+        for name, t in licenses.TEMPLATES:
+            known, length = pairs(t), len(licenses.WORD.findall(t.lower()))
+            ends = [k for k, pair in enumerate(zip(words, words[1:])) if pair in known]
+            for first in ends:
+                for last in ends:
+                    n = last + 2 - first
+                    if last >= first and 100 * n >= 80 * length and 80 * n <= 100 * length:
+                        own = licenses.word_pairs(words[first : last + 2])
+                        if 200 * len(own & known) >= 80 * (len(own) + len(known)):
+                            names.add(name)
+        return names
+
+    found = {r["doc_id"]: (r["license"], round(r["dice"], 9)) for r in licenses.find_licenses(table(texts)).collect()}
+    assert {i: found.get(i) for i in wanted} == wanted
+    for i in texts.keys() - wanted.keys():
+        names = inside(texts[i])
+        assert found[i][0] in names if i in found else not names
 
 
 @pytest.fixture(scope="module")

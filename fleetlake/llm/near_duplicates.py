@@ -7,8 +7,10 @@ a band are candidates, and links are confirmed on the full sets.
 
 Equal sets form one class at once.  In each band every class is compared with one leader,
 so a group of copies costs as many comparisons as it has members.  What the leaders leave
-unconnected inside a band is compared with other leaders, as long as many pairs are open,
-and then pair by pair.  A pair is passed over only if its odd sketches prove it too
+unconnected inside a band is compared with other leaders, as long as that halves the open
+pairs each time.  The last few are compared pair by pair.  Where many stay open, as among
+pages of one template, only sets that share one of their rarest shingles are compared,
+which similar sets always do.  A pair is passed over only if its odd sketches prove it too
 different: they hold, for each of 1024 slots, whether an odd number of the set's shingles
 falls there, so two sets differ in at least as many shingles as their sketches do in bits.
 No link between candidates is lost.
@@ -21,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import bind, documents, staged, words
@@ -121,6 +123,35 @@ def _maybe_similar(one: str, other: str, percent: int) -> Column:
     return differing * (100 + percent) <= (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")) * (100 - percent)
 
 
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``u, v`` of different components that may be similar; none that is similar is missing.
+
+    ``sets`` has ``node, component, hashes``.  All sets list their shingles in one order, rarest
+    first.  The first one that two similar sets share stands early in both lists, and even
+    earlier in the shorter one, so only those beginnings are joined.  What a template gives to
+    all its pages comes late in every list and never meets.
+    """
+    listed = sets.select("node", "component", F.size("hashes").alias("n"), F.explode("hashes").alias("shingle"))
+    rarest_first = Window.partitionBy("node").orderBy("held", "shingle")
+    ranked = listed.join(listed.groupBy("shingle").agg(F.count("*").alias("held")), "shingle")
+    early = ranked.withColumn("place", F.row_number().over(rarest_first)).where(f"place <= n * {100 - percent} div 100 + 1")
+
+    # Members of a shingle's largest component meet all others, but not each other.
+    sizes = early.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("largest"), F.count("*").alias("parts"))
+    early = early.join(largest.where("parts > 1"), "shingle").withColumn("inside", F.col("component") == F.col("largest.component"))
+    very_early = early.where(f"place <= n * {100 - percent} div {100 + percent} + 1")
+    x = very_early.withColumn("side", F.explode(F.expr("IF(inside, array(1), array(0, 1))"))).alias("x")
+    y = early.withColumn("side", F.expr("IF(inside, 0, 1)")).alias("y")
+
+    meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.side") == F.col("y.side"))
+    shorter_first = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1  # shingles they can still share
+    enough = left * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+    apart = F.col("x.component") != F.col("y.component")
+    return x.join(y, meet & apart & shorter_first & enough).selectExpr("x.node AS u", "y.node AS v").distinct()
+
+
 def _similar(spark: SparkSession, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u, v`` whose full sets are similar enough."""
     one, other = (sets.select(F.col("node").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "uv")
@@ -178,10 +209,11 @@ def near_duplicates(
         state = mixed.agg(F.count("*").alias("bands"), F.sum(F.col("n") * F.col("n")).alias("pairs"), F.sum("n").alias("rows")).first()
         if not state["bands"]:
             break
-        last = turn > 0 and (state["pairs"] <= 16 * state["rows"] or state["pairs"] == open_before)
+        few = turn > 0 and state["pairs"] <= 16 * state["rows"]
+        slow = turn > 0 and 2 * state["pairs"] > open_before
         open_before = state["pairs"]
         x, y = sketches.alias("x"), sketches.alias("y")
-        if last:
+        if few:
             rest = in_band.join(mixed.select("band"), "band")
             rest = rest.join(rest.groupBy("node").agg(F.collect_set("band").alias("own")), "node").join(sketches, "node")
             x, y = rest.alias("x"), rest.alias("y")
@@ -190,14 +222,18 @@ def near_duplicates(
             pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _maybe_similar("x", "y", percent) & once)
             pairs = pairs.selectExpr("x.node AS u", "y.node AS v")
         else:
-            led = in_band.join(mixed.select("band", "lead"), "band").where(F.col("component") != F.col("lead.component"))
-            led = led.selectExpr("lead.node AS u", "node AS v").distinct()
-            pairs = led.join(x, F.col("u") == F.col("x.node")).join(y, F.col("v") == F.col("y.node"))
+            if slow:
+                rest = in_band.join(mixed.select("band"), "band").select("node", "component").distinct()
+                met = staged(spark, pairs_by_rare_shingles(rest.join(sets, "node"), percent), "met")
+            else:
+                led = in_band.join(mixed.select("band", "lead"), "band").where(F.col("component") != F.col("lead.component"))
+                met = led.selectExpr("lead.node AS u", "node AS v").distinct()
+            pairs = met.join(x, F.col("u") == F.col("x.node")).join(y, F.col("v") == F.col("y.node"))
             pairs = pairs.where(_maybe_similar("x", "y", percent)).select("u", "v")
         new = staged(spark, _similar(spark, pairs, sets, percent), "similar")
         links = links.unionByName(new)
         components = staged(spark, connected_components(spark, links), "components")
-        if last:
+        if few or slow:
             break
         in_band = in_band.drop("component").join(components.withColumnRenamed("component", "c"), "node", "left")
         in_band = staged(spark, in_band.withColumn("component", F.coalesce("c", "node")).drop("c"), "shared-bands")

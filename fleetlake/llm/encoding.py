@@ -52,7 +52,6 @@ class StretchEncoder:
         self.letters = {ord(x): self._pre_token(x) for x in letters}
         self.space = self._pre_token(" a")[: -len(self._pre_token("a"))]
         self.marks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}  # as the model is given them, in lower case if the file says so
         # Ids of each piece after a space; one that begins with a line end has no space before it.
         self.memo: dict[str, bytes] = {}
 
@@ -70,7 +69,7 @@ class StretchEncoder:
             firsts.append(first)
             rows.append(rest)
         if len(self.memo) > MEMO_ENTRIES:
-            self.memo, self.words = halved(self.memo), {}
+            self.memo = halved(self.memo)
         self._learn(set().union(*rows).difference(self.memo))
         return [first + b"".join(map(self.memo.__getitem__, row)) for first, row in zip(self._whole(firsts), rows)]
 
@@ -90,12 +89,13 @@ class StretchEncoder:
         word = body.rstrip(punctuation)
         if not word.isalpha() or max(word) >= FIRST_OTHER_LETTER or TWO_IN_LOWER_CASE in word:
             return None
-        given = ("" if line_end else self.space) + word.translate(self.letters)
-        ids = self.words.get(given)
+        marks = body[len(word) :]
+        plain = piece[: len(piece) - len(marks)]  # kept for all its forms
+        ids = self.memo.get(plain)
         if ids is None:
-            tokens = [token.id for token in self.model.tokenize(given)]
-            ids = self.words[given] = pack(f"<{len(tokens)}I", *tokens)
-        return self._mark("\n" if line_end else "") + ids + self._mark(body[len(word) :])
+            tokens = [token.id for token in self.model.tokenize(("" if line_end else self.space) + word.translate(self.letters))]
+            ids = self.memo[plain] = self._mark("\n" if line_end else "") + pack(f"<{len(tokens)}I", *tokens)
+        return ids + self._mark(marks)
 
     def _mark(self, text: str) -> bytes:
         if text not in self.marks:

@@ -11,12 +11,21 @@ from fleetlake.config import job_workspace
 
 # Words are runs of anything but ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python at most 1000 rows at a time: whole texts are large, and both sides hold a batch in memory."""
+    rows = int(spark.conf.get(ARROW_ROWS))
+    if not 0 < rows <= TEXTS_PER_BATCH:  # zero or less means no limit
+        spark.conf.set(ARROW_ROWS, str(TEXTS_PER_BATCH))
+
+
 def words(text: Column) -> Column:
     """The words of a text; none for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), lambda w: w != "")

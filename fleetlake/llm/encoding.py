@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.common import bound_batches
+
 # A memo above this many pieces (some 100 MB) forgets its later half; frequent words come early.
 MEMO_ENTRIES = 450_000
 DOCS_PER_STEP = 256
@@ -136,6 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     Returns ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers).  A null or empty
     text gives the end id alone; repeated rows are encoded each.
     """
+    bound_batches(docs.sparkSession)
     end = np.array([end_id], dtype=IDS).tobytes()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(partial(_encode, path=tokenizer_path, end=end), "doc_id long, ids binary")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import documents
+from fleetlake.llm.common import bound_batches, documents
 
 BUCKETS = 1 << 18
 # Rated documents used for fitting, chosen by a hash of their id; all of them if there are fewer.
@@ -137,6 +137,7 @@ def fit_graded_model(docs: DataFrame, ratings: DataFrame, top: int, sample: int
 
 def tail_probabilities(spark: SparkSession, model: GradedModel, text: Column) -> Column:
     """``P(grade >= k)`` for k = 1..K as an array column."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # one megabyte, whatever the corpus
 
     @F.pandas_udf("array<double>")

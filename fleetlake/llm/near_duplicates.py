@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import bind, documents, staged, words
+from fleetlake.llm.common import bind, bound_batches, documents, staged, words
 from fleetlake.llm.components import connected_components
 
 BANDS, ROWS = 32, 6  # a pair at similarity 0.8 shares no band with probability 0.00006
@@ -177,6 +177,7 @@ def near_duplicates(
     that repeat an id with an equal text are all kept or none; a null id is never kept when
     a document with an id is in its group.
     """
+    bound_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     hashed = texts.select("doc_id", shingles(F.col("text"), shingle_size).alias("hashes"))
     signed = staged(spark, hashed.mapInArrow(partial(_sign, bands=bands, rows=rows), SIGNATURE), "signatures")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import documents, staged
+from fleetlake.llm.common import bound_batches, documents, staged
 from fleetlake.llm.plain_words import steps
 
 # One pseudo-random number for every byte value.
@@ -111,6 +111,7 @@ def _cut(text: Column, later: Column, min_bytes: int) -> Column:
 
 def _with_cuts(spark: SparkSession, docs: DataFrame, min_bytes: int) -> DataFrame:
     """``row``, each whole row of ``docs``, and ``cut``: its text and what was removed, or null."""
+    bound_batches(spark)
     text = F.col("text").cast("string")
     without_id = F.shiftrightunsigned(F.xxhash64(text), 2) + (1 << 62)  # after all usual ids
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), without_id).alias("key"), text.alias("text"))

@@ -12,8 +12,11 @@ import pytest
 from fleetlake.plans import feed_jobs, message_checks, series_jobs
 from tests import message_rules as rules
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
+from tests.helpers import ts
 
 BOOT_CLOCK = "1970-01-01 01:00:02"
+# The instant the reference SQL looks back from; late messages of the feed fall before it.
+FEED_START = ts("2024-03-25T00:00:00")
 COUNTERS = {"rssi": -999, "free_heap": 0, "uptime": 0, "min_heap": 0}
 
 
@@ -155,8 +158,10 @@ def test_last_write_wins(spark, sf0001):
         (feed_jobs.messages_to_latest_readings, series_jobs.LATEST_READINGS_SQL),
         (feed_jobs.messages_to_rollup_30min, series_jobs.ROLLUP_30MIN_SQL),
         (feed_jobs.messages_to_rollup_hourly, series_jobs.ROLLUP_HOURLY_SQL),
+        (partial(feed_jobs.messages_to_counts_24h, as_of=FEED_START), series_jobs.DEVICE_COUNTS_24H_SQL),
+        (partial(feed_jobs.ingest_to_recent_hourly, as_of=FEED_START), series_jobs.RECENT_HOURLY_SQL),
     ],
-    ids=["latest", "30min", "hourly"],
+    ids=["latest", "30min", "hourly", "counts", "recent"],
 )
 def test_dashboards_over_the_merged_feed(spark, sf0001, job, sql):
     stored = pq.read_table(f"{sf0001}/sensor_data.parquet")

@@ -92,13 +92,15 @@ def sensor_bias(hourly: DataFrame, devices: DataFrame, least_devices: int = 3) -
     """
     boot_hour = BOOT_CLOCK.replace(minute=0, second=0)
     placed = devices.where("site_ref IS NOT NULL").groupBy("device_mac_addr").agg(F.min("site_ref").alias("site_ref"))
-    rows = hourly.where(F.col("bucket_start") != F.lit(boot_hour)).select(
-        "device_mac_addr", "bucket_start", F.col("avg_temperature").alias("temperature"), F.col("avg_humidity").alias("humidity")
-    )
-    rows = rows.unpivot(["device_mac_addr", "bucket_start"], ["temperature", "humidity"], "measure", "own")
-    rows = rows.where(F.abs("own") < float("inf")).join(placed, "device_mac_addr")  # NaN counts as greater than infinity
-    place = ["site_ref", "bucket_start", "measure"]
-    site = rows.groupBy(*place).agg(F.median("own").alias("site"), F.count(F.lit(1)).alias("devices")).where(F.col("devices") >= least_devices)
-    return rows.join(site, place).groupBy("device_mac_addr", "measure", "site_ref").agg(
+    measures = ["temperature", "humidity"]
+    finite = [F.when(F.abs(f"avg_{m}") < float("inf"), F.col(f"avg_{m}")).alias(m) for m in measures]  # NaN counts as greater than infinity
+    rows = hourly.where(F.col("bucket_start") != F.lit(boot_hour)).select("device_mac_addr", "bucket_start", *finite).join(placed, "device_mac_addr")
+    # A window hands each row its site's value, so the rollup is computed once.
+    there = Window.partitionBy("site_ref", "bucket_start")
+    for m in measures:
+        rows = rows.withColumns({f"site_{m}": F.median(m).over(there), f"devices_{m}": F.count(m).over(there)})
+    each = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("own"), F.col(f"site_{m}").alias("site"), F.col(f"devices_{m}").alias("devices")) for m in measures]
+    compared = rows.select("device_mac_addr", "site_ref", F.inline(F.array(*each))).where(F.col("own").isNotNull() & (F.col("devices") >= least_devices))
+    return compared.groupBy("device_mac_addr", "measure", "site_ref").agg(
         F.count(F.lit(1)).alias("hours"), F.avg("own").alias("own_average"), F.avg("site").alias("site_average")
     )

@@ -9,7 +9,7 @@ from fleetlake.operators import rollups as R
 from fleetlake.operators import views as V
 from fleetlake.operators.messages import accepted_readings, classify
 from fleetlake.operators.merge import merge_series
-from fleetlake.plans import store
+from fleetlake.plans import history_jobs, store
 from fleetlake.plans.ingest import Store, add_rows, read_series
 from fleetlake.schemas import READING_VALUES
 from fleetlake.sources import read_table
@@ -54,3 +54,7 @@ def test_merge_combines_before_its_one_shuffle(spark, sf001):
     text = plan(merge_series(read_table(spark, sf001, "sensor_data"), accepted_readings(judged), READING_VALUES)).split("InMemoryRelation")[0]
     assert exchanges(text) == 1 and "partial_max" in text.split("Exchange")[1]
     judged.unpersist()
+
+
+def test_sensor_bias_judges_each_message_once(spark, sf001):
+    assert len(re.findall(r"ReadSchema: struct<topic:string,payload", plan(history_jobs.sensor_bias(spark, sf001)))) == 1

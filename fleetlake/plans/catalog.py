@@ -78,11 +78,9 @@ def refresh_store_views(spark: SparkSession) -> None:
 def maintained_views(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Rows and newest time under each name over a store with the feed merged and both rollups refreshed."""
     st = adding_store(spark, tables_dir, "maintained-views")
-    for name in upkeep.ROLLUPS:
-        upkeep.backfill_rollup(spark, st, name)
+    upkeep.backfill_rollups(spark, st)
     ingest_batch(spark, st, *judging_input(spark, tables_dir))
-    for name in upkeep.ROLLUPS:
-        upkeep.refresh_rollup(spark, st, name, as_of)
+    upkeep.refresh_rollups(spark, st, as_of)
     counts = [
         f"SELECT '{name}' AS name, count(*) AS row_count, max({NEWEST[name]}) AS newest FROM {name}"
         for name in register_store_views(spark, st, as_of)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,34 +42,59 @@ def _rollup_schema_columns(name: str) -> list[str]:
     return R.HOURLY_COLUMNS if ROLLUPS[name][1] else R.SEMI_HOURLY_COLUMNS
 
 
-def _rollup_rows(spark: SparkSession, st: Store, name: str) -> DataFrame:
+def _rollup_rows(readings: DataFrame, name: str) -> DataFrame:
     width, count_all = ROLLUPS[name]
-    rows = R.rollup(read_series(spark, st, "sensor_data"), width, count_all, unique=True)
+    rows = R.rollup(readings, width, count_all, unique=True)
     return rows.withColumn(store.DAY, utc_day(F.col("bucket_start")))
 
 
 def read_rollup(spark: SparkSession, st: Store, name: str) -> DataFrame:
-    rows = store.read_days(spark, st.path(name), _rollup_rows(spark, st, name).schema)
+    no_readings = spark.createDataFrame([], store.stored_schema("sensor_data"))
+    rows = store.read_days(spark, st.path(name), _rollup_rows(no_readings, name).schema)
     return rows.where(F.col("bucket_start").isNotNull())  # see refresh_rollup
 
 
-def backfill_rollup(spark: SparkSession, st: Store, name: str) -> bool:
+def _kept_readings(readings: DataFrame) -> DataFrame:
+    """What rollups need of merged readings, kept for several of them until the caller unpersists it."""
+    return readings.select(store.DAY, "time", "device_mac_addr", "temperature", "humidity").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def backfill_rollups(spark: SparkSession, st: Store) -> None:
+    """Backfill every rollup, see :func:`backfill_rollup`; the stored readings are merged once for all."""
+    readings = _kept_readings(read_series(spark, st, "sensor_data"))
+    for name in ROLLUPS:
+        backfill_rollup(spark, st, name, readings)
+    readings.unpersist()
+
+
+def refresh_rollups(spark: SparkSession, st: Store, as_of) -> None:
+    """Refresh every rollup, see :func:`refresh_rollup`; the readings of their windows are merged once for all."""
+    starts, ends = zip(*(R.refresh_window(as_of, width) for width, _ in ROLLUPS.values()))
+    readings = _kept_readings(store.time_range(read_series(spark, st, "sensor_data"), min(starts), max(ends)))
+    for name in ROLLUPS:
+        refresh_rollup(spark, st, name, as_of, readings)
+    readings.unpersist()
+
+
+def backfill_rollup(spark: SparkSession, st: Store, name: str, readings: DataFrame | None = None) -> bool:
     """Write rollup ``name`` from all stored readings unless it already exists.
 
-    Returns whether it was written.  Spark marks a finished write, so what an interrupted
+    ``readings`` are the merged readings of the store, if the caller has them at hand.  Returns whether it was written.  Spark marks a finished write, so what an interrupted
     run left behind is written anew.
     """
     if store.exists(spark, f"{st.path(name)}/_SUCCESS"):
         return False
-    store.write_days(_rollup_rows(spark, st, name), st.path(name), ["device_mac_addr", "bucket_start"], whole=True)
+    readings = readings if readings is not None else read_series(spark, st, "sensor_data")
+    store.write_days(_rollup_rows(readings, name), st.path(name), ["device_mac_addr", "bucket_start"], whole=True)
     return True
 
 
-def refresh_rollup(spark: SparkSession, st: Store, name: str, as_of) -> None:
+def refresh_rollup(spark: SparkSession, st: Store, name: str, as_of, readings: DataFrame | None = None) -> None:
     """Recompute the buckets of rollup ``name`` starting in the refresh window at ``as_of``.
 
     Buckets in the window come from the stored readings and vanish when no reading is
-    left; the other buckets of the touched days are carried over unchanged.
+    left; the other buckets of the touched days are carried over unchanged.  ``readings`` are
+    the merged readings of the window, or more, if the caller has them at hand.
     """
     width, count_all = ROLLUPS[name]
     lo, hi = R.refresh_window(as_of, width)
@@ -76,8 +102,8 @@ def refresh_rollup(spark: SparkSession, st: Store, name: str, as_of) -> None:
         return
     last = hi - dt.timedelta(microseconds=1)
     days = [lo.date() + dt.timedelta(days=i) for i in range((last.date() - lo.date()).days + 1)]
-    readings = store.time_range(read_series(spark, st, "sensor_data"), lo, hi)
-    fresh = R.rollup(readings, width, count_all, unique=True)
+    readings = readings if readings is not None else read_series(spark, st, "sensor_data")
+    fresh = R.rollup(store.time_range(readings, lo, hi), width, count_all, unique=True)
     prior = read_rollup(spark, st, name).where(F.col(store.DAY).isin(days))
     kept = prior.where((F.col("bucket_start") < F.lit(lo)) | (F.col("bucket_start") >= F.lit(hi))).drop(store.DAY)
     out = kept.unionByName(fresh).withColumn(store.DAY, utc_day(F.col("bucket_start")))
@@ -180,9 +206,8 @@ def refresh_hourly(spark: SparkSession, tables_dir: str, as_of: dt.datetime) ->
 def scheduled_upkeep(spark: SparkSession, tables_dir: str, as_of: dt.datetime) -> DataFrame:
     """Backfill, refresh both rollups at ``as_of``, then expire old readings and heartbeats."""
     st = laid_out_store(spark, tables_dir, "upkeep")
-    for name in ROLLUPS:
-        backfill_rollup(spark, st, name)
-        refresh_rollup(spark, st, name, as_of)
+    backfill_rollups(spark, st)
+    refresh_rollups(spark, st, as_of)
     retain(spark, st, "sensor_data", as_of, READING_RETENTION_MONTHS)
     retain(spark, st, "device_heartbeats", as_of, HEARTBEAT_RETENTION_MONTHS)
     counts = [

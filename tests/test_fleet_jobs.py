@@ -8,6 +8,7 @@ import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.operators import history as H
 from fleetlake.plans import catalog, feed_jobs, history_jobs, upkeep
@@ -132,6 +133,27 @@ def test_names_over_a_store_show_merged_series_and_stored_rollups(spark, data_ro
     assert ordered(spark.table("sensor_data_hourly")) == ordered(upkeep.refresh_hourly(spark, folder, AS_OF))
 
 
+def test_readings_are_merged_once_for_all_rollups(spark, monkeypatch):
+    merged = spark.sparkContext.accumulator(0)
+
+    @F.udf("float")
+    def counted(value):
+        merged.add(1)
+        return value
+
+    def counting(*args):
+        return read_series(*args).withColumn("temperature", counted("temperature"))
+
+    monkeypatch.setattr(upkeep, "read_series", counting)
+    # Readings made up for the test: one before the refresh window, two in it, and one that the feed adds.
+    stored = [(ts(t), mac(10), 20.0, 50.0, ts(t)) for t in ("2024-03-01T10:00:00", "2024-03-30T10:10:00", "2024-03-30T10:40:00")]
+    feed = [(f"fleet/sensor/{mac(10)}/data", reading(mac(10), timestamp="2024-03-31T10:00:00Z"), ts("2024-03-31T10:00:01"), 1)]
+    folder = tables(spark, sensor_data=stored, messages=feed, **registry())
+    rows = {r["name"]: r["row_count"] for r in catalog.maintained_views(spark, folder, AS_OF).collect()}
+    assert (rows["sensor_data_semi_hourly"], rows["sensor_data_hourly"]) == (4, 3)
+    assert merged.value == 3 + 3  # all for the backfill, the window's for the refresh
+
+
 def test_later_ingests_and_refreshes_show_under_the_same_names(spark, tmp_path):
     base = registry()
 
